@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firstlight.functions.ids import decode_packed_id
-from firstlight.functions.lines import NUMBERED, UNNUMBERED, id_field
-from firstlight.functions.times import utc_year
+from firstlight.functions.lines import NUMBERED, UNNUMBERED, date_field, id_field
+from firstlight.functions.times import event_seconds, utc_year
 from firstlight.operators.aggregates import count_by_weekday, first_observations, summarize_counts
 from firstlight.operators.catalog import DISCOVERY_COLUMNS, join_catalog, with_catalog_id
 from firstlight.operators.decode import malformed_lines, usable_lines, valid_date_lines
@@ -131,6 +131,12 @@ def weekday_profile(lines: DataFrame, layout: str = NUMBERED) -> tuple[DataFrame
     return histogram, summarize_counts(histogram)
 
 
+def invalid_date_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose date field does not decode, with ``reason = 'bad_date'``."""
+    ts = event_seconds(date_field("value"))
+    return lines.where(ts.isNull()).withColumn("reason", F.lit("bad_date"))
+
+
 def year_buckets(lines: DataFrame, first_year: int = 2000, last_year: int | None = None) -> DataFrame:
     """Lines with a valid date and their bucket ``key``.
 
