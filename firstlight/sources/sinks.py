@@ -30,18 +30,32 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.options(**_CSV_OPTIONS).mode(mode).csv(path)
 
 
+# Stands for a quoted empty field while reading; Spark would otherwise read
+# it as null, like the unquoted empty field that stands for null.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headerless CSV written by :func:`write_csv` with an explicit schema.
 
-    ``multiLine`` keeps quoted fields with line breaks intact.
+    ``multiLine`` keeps quoted fields with line breaks intact. An unquoted
+    empty field is null and a quoted one (``""``) the empty string.
     """
-    return (
+    df = (
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(f.name)
+        cols.append(c)
+    return df.select(*cols)
 
 
 def write_buckets(df: DataFrame, path: str, key: str = "key", mode: str = "errorifexists") -> None:

@@ -1,0 +1,91 @@
+"""Each query against an independent DuckDB statement of what it returns.
+
+The statements decode lines with DuckDB's own string, regex and date
+functions, so they cannot share a decoding bug with the Spark expressions.
+They run on the sf0.01 snapshot and on the odd copy (nulls, repeated rows,
+repeated keys).
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from firstlight.plans import activity, archive, catalog, crosscheck, decoding, discovery, incremental, streams
+from tests.conftest import duck_for
+from tests.helpers import collect, multiset
+
+CASES = {
+    "discovery_numbered": (discovery.discovery_numbered, discovery.DISCOVERY_NUMBERED_SQL),
+    "discovery_unnumbered": (discovery.discovery_unnumbered, discovery.DISCOVERY_UNNUMBERED_SQL),
+    "discovery_unnumbered_dated": (discovery.discovery_unnumbered_dated, discovery.DISCOVERY_UNNUMBERED_DATED_SQL),
+    "first_observations": (discovery.first_observations, discovery.FIRST_OBSERVATIONS_SQL),
+    "discovery_reconcile": (discovery.discovery_reconcile, discovery.DISCOVERY_RECONCILE_SQL),
+    "discovery_csv_round_trip": (discovery.discovery_csv_round_trip, discovery.DISCOVERY_NUMBERED_SQL),
+    "weekday_histogram": (discovery.weekday_histogram, discovery.WEEKDAY_HISTOGRAM_SQL),
+    "weekday_histogram_unnumbered": (discovery.weekday_histogram_unnumbered, discovery.WEEKDAY_HISTOGRAM_UNNUMBERED_SQL),
+    "weekday_summary": (discovery.weekday_summary, discovery.WEEKDAY_SUMMARY_SQL),
+    "discoveries_per_year": (discovery.discoveries_per_year, discovery.DISCOVERIES_PER_YEAR_SQL),
+    "discovery_depth_by_year": (discovery.discovery_depth_by_year, discovery.DISCOVERY_DEPTH_BY_YEAR_SQL),
+    "first_observation_line": (discovery.first_observation_line, discovery.FIRST_OBSERVATION_LINE_SQL),
+    "discovery_marker_check": (discovery.discovery_marker_check, discovery.DISCOVERY_MARKER_CHECK_SQL),
+    "first_obs_revisions": (discovery.first_obs_revisions, discovery.FIRST_OBS_REVISIONS_SQL),
+    "precovery_objects": (discovery.precovery_objects, discovery.PRECOVERY_OBJECTS_SQL),
+    "observation_scan": (decoding.observation_scan, decoding.OBSERVATION_SCAN_SQL),
+    "slice_observations": (decoding.slice_observations, decoding.SLICE_OBSERVATIONS_SQL),
+    "normalize_ids": (decoding.normalize_ids, decoding.NORMALIZE_IDS_SQL),
+    "event_time": (decoding.event_time, decoding.EVENT_TIME_SQL),
+    "date_parts": (decoding.date_parts, decoding.DATE_PARTS_SQL),
+    "malformed_lines": (decoding.malformed_lines, decoding.MALFORMED_LINES_SQL),
+    "line_error_summary": (decoding.line_error_summary, decoding.LINE_ERROR_SUMMARY_SQL),
+    "catalog_id": (catalog.catalog_id, catalog.CATALOG_ID_SQL),
+    "arc_start_year": (catalog.arc_start_year, catalog.ARC_START_YEAR_SQL),
+    "catalog_validation": (catalog.catalog_validation, catalog.CATALOG_VALIDATION_SQL),
+    "duplicate_catalog_ids": (catalog.duplicate_catalog_ids, catalog.DUPLICATE_CATALOG_IDS_SQL),
+    "catalog_packed_ids": (catalog.catalog_packed_ids, catalog.CATALOG_PACKED_IDS_SQL),
+    "catalog_scan": (catalog.catalog_scan, catalog.CATALOG_SCAN_SQL),
+    "catalog_upsert": (catalog.catalog_upsert, catalog.CATALOG_UPSERT_SQL),
+    "orbit_versions": (catalog.orbit_versions, catalog.ORBIT_VERSIONS_SQL),
+    "station_discoveries": (activity.station_discoveries, activity.STATION_DISCOVERIES_SQL),
+    "top_stations": (activity.top_stations, activity.TOP_STATIONS_SQL),
+    "top_observed_objects": (activity.top_observed_objects, activity.TOP_OBSERVED_OBJECTS_SQL),
+    "nightly_tracklets": (activity.nightly_tracklets, activity.NIGHTLY_TRACKLETS_SQL),
+    "station_activity": (activity.station_activity, activity.STATION_ACTIVITY_SQL),
+    "observations_per_year": (activity.observations_per_year, activity.OBSERVATIONS_PER_YEAR_SQL),
+    "object_observation_stats": (activity.object_observation_stats, activity.OBJECT_OBSERVATION_STATS_SQL),
+    "longest_observation_gap": (activity.longest_observation_gap, activity.LONGEST_OBSERVATION_GAP_SQL),
+    "obs_type_by_year": (activity.obs_type_by_year, activity.OBS_TYPE_BY_YEAR_SQL),
+    "late_observations": (activity.late_observations, activity.LATE_OBSERVATIONS_SQL),
+    "unmatched_observed_ids": (crosscheck.unmatched_observed_ids, crosscheck.UNMATCHED_OBSERVED_IDS_SQL),
+    "unobserved_catalog_records": (crosscheck.unobserved_catalog_records, crosscheck.UNOBSERVED_CATALOG_RECORDS_SQL),
+    "misfiled_lines": (crosscheck.misfiled_lines, crosscheck.MISFILED_LINES_SQL),
+    "observation_count_check": (crosscheck.observation_count_check, crosscheck.OBSERVATION_COUNT_CHECK_SQL),
+    "last_obs_check": (crosscheck.last_obs_check, crosscheck.LAST_OBS_CHECK_SQL),
+    "arc_start_check": (crosscheck.arc_start_check, crosscheck.ARC_START_CHECK_SQL),
+    "first_obs_any_designation": (crosscheck.first_obs_any_designation, crosscheck.FIRST_OBS_ANY_DESIGNATION_SQL),
+    "split_by_year": (archive.split_by_year, archive.SPLIT_BY_YEAR_SQL),
+    "select_bucket": (archive.select_bucket, archive.SELECT_BUCKET_SQL),
+    "decoded_archive": (archive.decoded_archive, archive.DECODED_ARCHIVE_SQL),
+    "deduplicated_log": (archive.deduplicated_log, archive.DEDUPLICATED_LOG_SQL),
+    "duplicate_lines": (archive.duplicate_lines, archive.DUPLICATE_LINES_SQL),
+    "delivery_report": (archive.delivery_report, archive.DELIVERY_REPORT_SQL),
+    "delivery_ingest": (archive.delivery_ingest, archive.DELIVERY_INGEST_SQL),
+    "incremental_discovery_merge": (incremental.incremental_discovery_merge, incremental.INCREMENTAL_DISCOVERY_MERGE_SQL),
+    "streaming_first_observation": (streams.streaming_first_observation, discovery.FIRST_OBSERVATIONS_SQL),
+    "streaming_year_split": (streams.streaming_year_split, archive.SPLIT_BY_YEAR_SQL),
+    "streaming_discovery_table": (streams.streaming_discovery_table, discovery.DISCOVERY_NUMBERED_SQL),
+    "streaming_nightly_counts": (streams.streaming_nightly_counts, streams.STREAMING_NIGHTLY_COUNTS_SQL),
+}
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_statement(spark, name, snapshot):
+    import os
+
+    from tests.conftest import data_dir
+
+    folder = os.path.join(data_dir(), snapshot)
+    query, sql = CASES[name]
+    got = multiset(collect(query(spark, folder)))
+    expected = multiset(duck_for(folder).execute(sql).fetchall())
+    assert got == expected
