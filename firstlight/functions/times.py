@@ -23,10 +23,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def days_in_month(year: Column, month: Column) -> Column:
+    """Length of a month of the proleptic Gregorian calendar."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
 def calendar_day(date_text: Column | str) -> Column:
-    """The date of a valid field (proleptic Gregorian), else null."""
+    """The date of a valid field (proleptic Gregorian), else null.
+
+    The field is checked by pattern and its month and day by integer
+    comparison before ``make_date`` builds the date; integer checks keep the
+    decoding inside generated code, unlike parsing with a date formatter.
+    """
     d = _col(date_text)
-    return F.when(d.rlike(DATE_PATTERN), F.try_to_date(F.substring(d, 1, 10), "yyyy MM dd"))
+    year = F.substring(d, 1, 4).try_cast("int")
+    month = F.substring(d, 6, 2).try_cast("int")
+    day = F.substring(d, 9, 2).try_cast("int")
+    valid = (
+        d.rlike(DATE_PATTERN)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= days_in_month(year, month))
+    )
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def fraction_seconds(date_text: Column | str) -> Column:
