@@ -1,0 +1,70 @@
+"""The operator set in one namespace, for ``DataFrame.transform`` pipelines.
+
+Scans and sinks, projections and predicates, the catalog join, the
+aggregations, the preview and the four jobs, under the names a pipeline
+uses. Each name is the function defined in its home module.
+"""
+
+from firstlight.operators.aggregates import count_by_weekday, first_observations, reconcile, summarize_counts
+from firstlight.operators.catalog import join_catalog, preview, with_arc_start_year, with_catalog_id
+from firstlight.operators.decode import (
+    malformed_lines,
+    normalize_ids,
+    slice_observations,
+    with_event_time,
+    with_iso_time,
+    with_weekday,
+    with_year,
+)
+from firstlight.plans.jobs import (
+    discovery_table,
+    run_discovery,
+    run_unnumbered_discovery,
+    select_bucket,
+    split_by_year,
+    unnumbered_discovery_table,
+    weekday_profile,
+    with_year_bucket,
+)
+from firstlight.sources.catalog import read_catalog, read_catalog_json
+from firstlight.sources.logs import read_log, read_log_text
+from firstlight.sources.sinks import materialize, read_buckets, read_csv, write_buckets, write_csv, write_table
+
+read_observations = read_log_text
+
+__all__ = [
+    "count_by_weekday",
+    "discovery_table",
+    "first_observations",
+    "join_catalog",
+    "malformed_lines",
+    "materialize",
+    "normalize_ids",
+    "preview",
+    "read_buckets",
+    "read_catalog",
+    "read_catalog_json",
+    "read_csv",
+    "read_log",
+    "read_log_text",
+    "read_observations",
+    "reconcile",
+    "run_discovery",
+    "run_unnumbered_discovery",
+    "select_bucket",
+    "slice_observations",
+    "split_by_year",
+    "summarize_counts",
+    "unnumbered_discovery_table",
+    "weekday_profile",
+    "with_arc_start_year",
+    "with_catalog_id",
+    "with_event_time",
+    "with_iso_time",
+    "with_weekday",
+    "with_year",
+    "with_year_bucket",
+    "write_buckets",
+    "write_csv",
+    "write_table",
+]

@@ -95,9 +95,14 @@ def with_year(df: DataFrame, ts_col: str = "ts", out: str = "year") -> DataFrame
     return df.withColumn(out, utc_year(ts_col))
 
 
-def decode_lines(lines: DataFrame, layout: str | None = None) -> DataFrame:
-    """Slice and decode every line: adds packed_id, date_text, id and ts (nulls where invalid)."""
-    return with_event_time(normalize_ids(slice_observations(lines, layout)))
+def decode_lines(lines: DataFrame, layout: str | None = None, on_error: str = "null") -> DataFrame:
+    """Slice and decode every line: adds packed_id, date_text, id and ts.
+
+    Invalid fields give nulls, or with ``on_error="fail"`` an error naming
+    the text.
+    """
+    sliced = slice_observations(lines, layout)
+    return with_event_time(normalize_ids(sliced, on_error=on_error), on_error=on_error)
 
 
 def with_reason(lines: DataFrame, layout: str | None = None) -> DataFrame:

@@ -8,6 +8,10 @@
 * :func:`weekday_profile` - discoveries per UTC weekday and their summary.
 * :func:`split_by_year` - re-partition a log into one folder per year bucket
   in a single pass.
+
+Each job takes ``on_error``: ``"null"`` leaves undecodable lines out (they
+are what :func:`malformed_lines` quarantines), ``"fail"`` stops the job at
+the first one and names its text.
 """
 
 from __future__ import annotations
@@ -23,7 +27,13 @@ from firstlight.functions.lines import NUMBERED, UNNUMBERED, date_field, id_fiel
 from firstlight.functions.times import event_seconds, utc_year
 from firstlight.operators.aggregates import count_by_weekday, first_observations, summarize_counts
 from firstlight.operators.catalog import DISCOVERY_COLUMNS, join_catalog, with_catalog_id
-from firstlight.operators.decode import malformed_lines, usable_lines, valid_date_lines
+from firstlight.operators.decode import (
+    decode_lines,
+    malformed_lines,
+    usable_lines,
+    valid_date_lines,
+    with_event_time,
+)
 from firstlight.sources.catalog import CATALOG_COLUMNS
 from firstlight.sources.sinks import read_buckets, read_csv, write_buckets, write_csv, write_table
 
@@ -35,22 +45,33 @@ def discovery_schema(date_col: str = "FirstObs") -> T.StructType:
     return T.StructType(fields)
 
 
-def observed_first_times(lines: DataFrame, layout: str) -> DataFrame:
+def observed_first_times(lines: DataFrame, layout: str, on_error: str = "null") -> DataFrame:
     """``id, first_ts`` over the lines of one layout whose id and date decode.
 
-    Grouping is on the packed id; the readable id is decoded once per object.
+    With ``on_error="null"`` undecodable lines are left out; grouping is on
+    the packed id and the readable id is decoded once per object. With
+    ``on_error="fail"`` the first undecodable line stops the job and its
+    text is named in the error.
     """
+    if on_error == "fail":
+        decoded = decode_lines(lines, layout, on_error="fail")
+        return first_observations(decoded, keys=("id",))
     usable = usable_lines(lines, layout)
     first = first_observations(usable, keys=("packed_id",))
     return first.select(decode_packed_id("packed_id").alias("id"), "first_ts")
 
 
 def discovery_table(
-    lines: DataFrame, catalog: DataFrame, layout: str, date_col: str = "FirstObs"
+    lines: DataFrame, catalog: DataFrame, layout: str, date_col: str = "FirstObs", on_error: str = "null"
 ) -> DataFrame:
     """First observation of each object joined to its orbit record (lazy)."""
     keyed = with_catalog_id(catalog.select(*[c for c in CATALOG_COLUMNS if c in catalog.columns]))
-    return join_catalog(observed_first_times(lines, layout), keyed, date_col=date_col)
+    return join_catalog(observed_first_times(lines, layout, on_error), keyed, date_col=date_col)
+
+
+def unnumbered_discovery_table(catalog: DataFrame, lines: DataFrame, on_error: str = "null") -> DataFrame:
+    """The unnumbered discovery table, catalog first, with the time column named ``date``."""
+    return discovery_table(lines, catalog, UNNUMBERED, date_col="date", on_error=on_error)
 
 
 @dataclass(frozen=True)
@@ -73,6 +94,7 @@ def run_discovery(
     quarantine_path: str | None = None,
     mode: str = "errorifexists",
     date_col: str = "FirstObs",
+    on_error: str = "null",
 ) -> DiscoveryRun:
     """Run the discovery job and write its table as headerless CSV.
 
@@ -80,14 +102,15 @@ def run_discovery(
     Undecodable lines go, with their reason, to ``quarantine_path`` when
     given. The first-observation table is checkpointed to the shared folder
     once and then feeds both the join and the report, so the log is scanned
-    a single time for the result.
+    a single time for the result. ``on_error="fail"`` stops at the first
+    undecodable line instead.
     """
     if layout not in (NUMBERED, UNNUMBERED):
         raise ValueError(f"unknown layout {layout!r}")
     if quarantine_path is not None:
         bad = malformed_lines(lines, layout).select(F.lit(layout).alias("layout"), *lines.columns, "reason")
         write_table(bad, quarantine_path, mode=mode)
-    first = observed_first_times(lines, layout).checkpoint()
+    first = observed_first_times(lines, layout, on_error).checkpoint()
     keyed = with_catalog_id(catalog.select(*[c for c in CATALOG_COLUMNS if c in catalog.columns]))
     result = join_catalog(first, keyed, date_col=date_col)
     write_csv(result, output_path, mode=mode)
@@ -108,26 +131,37 @@ def run_unnumbered_discovery(
     output_path: str,
     quarantine_path: str | None = None,
     mode: str = "errorifexists",
+    on_error: str = "null",
 ) -> DiscoveryRun:
     """The unnumbered discovery job: catalog first, then the log; time column ``date``."""
     return run_discovery(
-        spark, lines, catalog, UNNUMBERED, output_path, quarantine_path, mode=mode, date_col="date"
+        spark, lines, catalog, UNNUMBERED, output_path, quarantine_path, mode=mode, date_col="date",
+        on_error=on_error,
     )
 
 
-def first_times_by_text(lines: DataFrame, layout: str) -> DataFrame:
+def _dated(lines: DataFrame, on_error: str) -> DataFrame:
+    if on_error == "fail":
+        return with_event_time(lines.withColumn("date_text", date_field("value")), on_error="fail")
+    return valid_date_lines(lines)
+
+
+def first_times_by_text(lines: DataFrame, layout: str, on_error: str = "null") -> DataFrame:
     """Earliest valid time per raw id text (not decoded): ``object, first_ts``."""
-    dated = valid_date_lines(lines).withColumn("object", id_field("value", layout))
+    dated = _dated(lines, on_error).withColumn("object", id_field("value", layout))
     return first_observations(dated, keys=("object",))
 
 
-def weekday_profile(lines: DataFrame, layout: str = NUMBERED) -> tuple[DataFrame, DataFrame]:
+def weekday_profile(
+    lines: DataFrame, layout: str = NUMBERED, on_error: str = "null"
+) -> tuple[DataFrame, DataFrame]:
     """Discoveries per UTC weekday and a numeric summary of those counts.
 
     An object is the exact text of its id field, not decoded; lines with an
-    invalid date are left out (see :func:`malformed_lines` for them).
+    invalid date are left out (see :func:`invalid_date_lines` for them) or,
+    with ``on_error="fail"``, stop the job.
     """
-    histogram = count_by_weekday(first_times_by_text(lines, layout))
+    histogram = count_by_weekday(first_times_by_text(lines, layout, on_error))
     return histogram, summarize_counts(histogram)
 
 
@@ -137,17 +171,29 @@ def invalid_date_lines(lines: DataFrame) -> DataFrame:
     return lines.where(ts.isNull()).withColumn("reason", F.lit("bad_date"))
 
 
-def year_buckets(lines: DataFrame, first_year: int = 2000, last_year: int | None = None) -> DataFrame:
+def with_year_bucket(df: DataFrame, first_year: int = 2000, year_col: str = "year", out: str = "key") -> DataFrame:
+    """Add the bucket key: 1 for years before ``first_year``, else the year."""
+    key = F.when(F.col(year_col) < first_year, F.lit(1)).otherwise(F.col(year_col))
+    return df.withColumn(out, key.cast("int"))
+
+
+def select_bucket(buckets: DataFrame, key: int) -> DataFrame:
+    """The raw lines of one bucket of a keyed DataFrame."""
+    return buckets.where(F.col("key") == key).select("value")
+
+
+def year_buckets(
+    lines: DataFrame, first_year: int = 2000, last_year: int | None = None, on_error: str = "null"
+) -> DataFrame:
     """Lines with a valid date and their bucket ``key``.
 
     ``key`` is 1 for UTC years before ``first_year``, else the year. With
     ``last_year``, later years are left out.
     """
-    dated = valid_date_lines(lines).withColumn("year", utc_year("ts"))
+    dated = _dated(lines, on_error).withColumn("year", utc_year("ts"))
     if last_year is not None:
         dated = dated.where(F.col("year") <= last_year)
-    key = F.when(F.col("year") < first_year, F.lit(1)).otherwise(F.col("year"))
-    return dated.withColumn("key", key.cast("int"))
+    return with_year_bucket(dated, first_year)
 
 
 def split_by_year(
@@ -157,6 +203,7 @@ def split_by_year(
     first_year: int = 2000,
     last_year: int | None = None,
     mode: str = "errorifexists",
+    on_error: str = "null",
 ) -> DataFrame:
     """Write every validly dated line, byte for byte, into ``key=`` folders.
 
@@ -164,5 +211,5 @@ def split_by_year(
     bucket holding every year before ``first_year`` does not become one
     task. Returns ``key, lines`` counted from what was written.
     """
-    write_buckets(year_buckets(lines, first_year, last_year).select("value", "key"), path, mode=mode)
+    write_buckets(year_buckets(lines, first_year, last_year, on_error).select("value", "key"), path, mode=mode)
     return read_buckets(spark, path).groupBy("key").agg(F.count(F.lit(1)).alias("lines"))

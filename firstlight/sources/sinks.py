@@ -103,3 +103,18 @@ def write_table(
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
+    """Keep an intermediate table for several actions.
+
+    ``reliable=False`` caches it in executor memory and disk (recomputed
+    from its lineage if an executor is lost); ``reliable=True`` writes it to
+    the session's checkpoint folder and cuts the lineage, for long plans or
+    iterative jobs.
+    """
+    from pyspark import StorageLevel
+
+    if reliable:
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -158,3 +158,31 @@ def test_csv_round_trip_keeps_awkward_names(spark, scratch):
     write_csv(df, path)
     back = read_csv(spark, path, schema).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
+
+
+def test_jobs_stop_on_bad_input_when_asked(spark, fixture_files, scratch):
+    # A made-up log with one impossible date among good lines.
+    rows = [(_line(x),) for x in NUMBERED_LOG] + [(_line("00003          2001 02 29.00000"),)]
+    lines = spark.createDataFrame(rows, "value string")
+    catalog = read_catalog_json(spark, fixture_files["catalog"])
+    with pytest.raises(Exception, match="undecodable date: '2001 02 29.00000'"):
+        jobs.discovery_table(lines, catalog, "numbered", on_error="fail").collect()
+    with pytest.raises(Exception, match="undecodable date"):
+        jobs.weekday_profile(lines, "numbered", on_error="fail")[0].collect()
+    with pytest.raises(Exception, match="undecodable date"):
+        jobs.split_by_year(spark, lines, os.path.join(scratch, "s"), on_error="fail")
+    assert jobs.discovery_table(lines, catalog, "numbered").count() == 4
+
+
+def test_materialize_keeps_rows(spark, fixture_files):
+    from firstlight.sources.sinks import materialize
+
+    lines = read_log_text(spark, fixture_files["numbered"])
+    assert materialize(lines).count() == len(NUMBERED_LOG)
+    assert materialize(lines, reliable=True).count() == len(NUMBERED_LOG)
+
+
+def test_select_bucket_operator(spark, fixture_files):
+    buckets = jobs.year_buckets(read_log_text(spark, fixture_files["numbered"]))
+    assert jobs.select_bucket(buckets, 2000).count() == 2
+    assert jobs.select_bucket(buckets, 1).count() == 5
