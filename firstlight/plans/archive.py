@@ -81,30 +81,47 @@ def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 ARCHIVE_COLUMNS = ["layout", "value", "batch_id", "received_at"]
 
 
+def _loaded_deliveries(spark: SparkSession, archive_root: str, committed: list[int]) -> DataFrame:
+    """Delivery ids of every committed increment (one small row per delivery)."""
+    paths = [f"{archive_root.rstrip('/')}/deliveries/v={v}" for v in committed]
+    if not paths:
+        return spark.createDataFrame([], "batch_id BIGINT")
+    return spark.read.schema("batch_id BIGINT").parquet(*paths)
+
+
 def ingest_deliveries(spark: SparkSession, logs: DataFrame, archive_root: str) -> list[int]:
     """Load deliveries into an append-only archive once each, one receipt year per commit.
 
-    Increments are the UTC receipt years of ``logs`` in order. Each
-    increment drops deliveries (``batch_id``) the archive already holds,
-    keeps one copy of each whole row, and is appended as one committed
-    version holding just those rows. A stopped run resumes after the last
-    committed increment; re-running one that is already in adds nothing,
-    because its deliveries are then all loaded. Returns the increments
-    appended by this call.
+    The input is first staged once, partitioned by UTC receipt year, in a
+    fresh folder under the shared checkpoint folder; each increment then
+    reads only its own partition. An increment drops deliveries
+    (``batch_id``) the archive already holds, keeps one copy of each whole
+    row, and is appended as one committed version holding just those rows,
+    together with the list of delivery ids it loaded, so later increments
+    check against a table of deliveries rather than of lines. A stopped run
+    resumes after the last committed increment; re-running one that is
+    already in adds nothing. Returns the increments appended by this call.
     """
+    staging = fresh_folder(spark, "ingest-staging")
     receipt_year = utc_year(epoch_seconds("received_at"))
-    staged = logs.select(*ARCHIVE_COLUMNS).withColumn("receipt_year", receipt_year)
+    logs.select(*ARCHIVE_COLUMNS).withColumn("receipt_year", receipt_year).write.partitionBy(
+        "receipt_year"
+    ).parquet(staging)
+    staged = spark.read.parquet(staging)
     years = [r["receipt_year"] for r in staged.select("receipt_year").distinct().orderBy("receipt_year").collect()]
     committed = versions.committed_versions(spark, archive_root)
-    schema = logs.select(*ARCHIVE_COLUMNS).schema
     appended = []
     for year in years:
         if committed and year <= committed[-1]:
             continue
-        loaded = versions.read_appended(spark, archive_root, schema, committed).select("batch_id").distinct()
-        increment = staged.where(F.col("receipt_year") == year).drop("receipt_year")
+        loaded = _loaded_deliveries(spark, archive_root, committed)
+        increment = staged.where(F.col("receipt_year") == year).select(*ARCHIVE_COLUMNS)
         new_rows = increment.join(loaded, on="batch_id", how="left_anti").distinct()
-        versions.write_version(new_rows.select(*ARCHIVE_COLUMNS), archive_root, year)
+        data_path = versions.version_path(archive_root, year)
+        new_rows.write.mode("overwrite").parquet(data_path)
+        delivered = spark.read.parquet(data_path).select("batch_id").distinct()
+        delivered.write.mode("overwrite").parquet(f"{archive_root.rstrip('/')}/deliveries/v={year}")
+        versions.commit_version(spark, archive_root, year)
         committed.append(year)
         appended.append(year)
     return appended

@@ -43,12 +43,16 @@ def version_path(root: str, version: int) -> str:
     return f"{_root(root)}/data/v={version}"
 
 
+def commit_version(spark: SparkSession, root: str, version: int) -> None:
+    """Write the commit record of a version whose data is already written."""
+    marker = spark.range(1).select(F.lit(version).cast("long").alias("version"))
+    marker.coalesce(1).write.mode("overwrite").json(f"{_root(root)}/commits/v={version}")
+
+
 def write_version(df: DataFrame, root: str, version: int) -> None:
     """Write ``df`` as version ``version`` (rewriting an uncommitted attempt), then commit it."""
-    spark = df.sparkSession
     df.write.mode("overwrite").parquet(version_path(root, version))
-    marker = spark.range(1).select(F.lit(version).cast("long").alias("version"))
-    marker.coalesce(1).write.mode("overwrite").json(f"{_root(root)}/commits/v={version}")
+    commit_version(df.sparkSession, root, version)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
