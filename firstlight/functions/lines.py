@@ -17,6 +17,8 @@ LAYOUTS = (NUMBERED, UNNUMBERED)
 ID_FIELDS = {NUMBERED: (1, 5), UNNUMBERED: (6, 7)}
 # The observation date "YYYY MM DD.ddddd" sits in columns 16-31.
 DATE_FIELD = (16, 16)
+# Characters before the date field, for slicing its parts straight from a line.
+DATE_OFFSET = DATE_FIELD[0] - 1
 # Station code, columns 78-80; a line of fewer than 80 characters has none.
 STATION_FIELD = (78, 3)
 LINE_WIDTH = 80

@@ -33,43 +33,69 @@ def days_in_month(year: Column, month: Column) -> Column:
     )
 
 
-def calendar_day(date_text: Column | str) -> Column:
-    """The date of a valid field (proleptic Gregorian), else null.
+def _slices(src: Column | str, offset: int) -> dict[str, Column]:
+    """Parts of a date field starting ``offset`` characters into ``src``.
 
-    The field is checked by pattern and its month and day by integer
-    comparison before ``make_date`` builds the date; integer checks keep the
-    decoding inside generated code, unlike parsing with a date formatter.
+    With ``offset=0`` the source is the date text itself; an observation line
+    holds it at offset 15. Parts are cut from the source directly rather
+    than from a copy of the field, which saves a string copy per part.
     """
-    d = _col(date_text)
-    year = F.substring(d, 1, 4).try_cast("int")
-    month = F.substring(d, 6, 2).try_cast("int")
-    day = F.substring(d, 9, 2).try_cast("int")
-    valid = (
-        d.rlike(DATE_PATTERN)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= days_in_month(year, month))
-    )
-    return F.when(valid, F.make_date(year, month, day))
+    c = _col(src)
+    return {
+        "field": c if offset == 0 else F.substring(c, offset + 1, 16),
+        "year": F.substring(c, offset + 1, 4).try_cast("int"),
+        "month": F.substring(c, offset + 6, 2).try_cast("int"),
+        "day": F.substring(c, offset + 9, 2).try_cast("int"),
+        "fraction": F.substring(c, offset + 12, 5),
+    }
+
+
+def is_valid_date(src: Column | str, offset: int = 0) -> Column:
+    """True when the date field matches the pattern and names a real calendar day."""
+    p = _slices(src, offset)
+    real_day = F.try_make_timestamp_ntz(p["year"], p["month"], p["day"], F.lit(0), F.lit(0), F.lit(0))
+    return F.coalesce(p["field"].rlike(DATE_PATTERN) & real_day.isNotNull(), F.lit(False))
+
+
+def calendar_day(src: Column | str, offset: int = 0) -> Column:
+    """The date of a valid field (proleptic Gregorian), else null."""
+    p = _slices(src, offset)
+    return F.when(is_valid_date(src, offset), F.make_date(p["year"], p["month"], p["day"]))
+
+
+def _fraction_seconds(fraction: Column) -> Column:
+    digits = F.translate(F.rpad(fraction, 5, " "), " ", "0")
+    f = digits.try_cast("long")
+    return F.floor((f * 864 + 500) / 1000)
 
 
-def fraction_seconds(date_text: Column | str) -> Column:
+def fraction_seconds(src: Column | str, offset: int = 0) -> Column:
     """Seconds after midnight: round(0.864 * f) with f the five-digit fraction.
 
     The fraction is right-padded to five places and blanks count as zeros,
     so ``.5`` is noon. ``(f * 864 + 500) div 1000`` rounds half up exactly and
     never reaches 86400.
     """
-    d = _col(date_text)
-    digits = F.translate(F.rpad(F.substring(d, 12, 5), 5, " "), " ", "0")
-    f = digits.try_cast("long")
-    return F.floor((f * 864 + 500) / 1000)
+    return _fraction_seconds(_slices(src, offset)["fraction"])
+
+
+def valid_event_seconds(src: Column | str, offset: int = 0) -> Column:
+    """Epoch seconds of a field already known to satisfy :func:`is_valid_date`.
+
+    For use after a filter on :func:`is_valid_date`: the validity test is
+    not repeated, so a plan that filters and then projects evaluates it once.
+    """
+    p = _slices(src, offset)
+    day = F.make_date(p["year"], p["month"], p["day"])
+    return F.unix_date(day).cast("long") * SECONDS_PER_DAY + _fraction_seconds(p["fraction"])
 
 
-def event_seconds(date_text: Column | str) -> Column:
-    """Epoch seconds (UTC) of a date field; null when the field is invalid."""
-    day = calendar_day(date_text)
-    return F.unix_date(day).cast("long") * SECONDS_PER_DAY + fraction_seconds(date_text)
+def event_seconds(src: Column | str, offset: int = 0) -> Column:
+    """Epoch seconds (UTC) of a date field; null when the field is invalid.
+
+    ``src`` is the date text, or a whole line with ``offset=15``.
+    """
+    return F.when(is_valid_date(src, offset), valid_event_seconds(src, offset))
 
 
 def epoch_day(ts: Column | str) -> Column:

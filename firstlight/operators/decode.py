@@ -19,8 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.functions.ids import decode_packed_id, is_packed_id
-from firstlight.functions.lines import LAYOUTS, date_field, id_field
-from firstlight.functions.times import event_seconds, iso_text, utc_weekday, utc_year
+from firstlight.functions.lines import DATE_OFFSET, LAYOUTS, date_field, id_field
+from firstlight.functions.times import (
+    event_seconds,
+    is_valid_date,
+    iso_text,
+    utc_weekday,
+    utc_year,
+    valid_event_seconds,
+)
 
 ON_ERROR = ("null", "fail")
 BAD_ID = "bad_id"
@@ -109,10 +116,11 @@ def with_reason(lines: DataFrame, layout: str | None = None) -> DataFrame:
     """Add ``reason``: ``bad_id``, else ``bad_date``, else null for a usable line."""
     lay = _layout_arg(lines, layout)
     packed = id_field("value", lay)
-    ts = event_seconds(date_field("value"))
     return lines.withColumn(
         "reason",
-        F.when(~is_packed_id(packed) | packed.isNull(), F.lit(BAD_ID)).when(ts.isNull(), F.lit(BAD_DATE)),
+        F.when(~is_packed_id(packed) | packed.isNull(), F.lit(BAD_ID)).when(
+            ~is_valid_date("value", DATE_OFFSET), F.lit(BAD_DATE)
+        ),
     )
 
 
@@ -132,8 +140,9 @@ def usable_lines(lines: DataFrame, layout: str | None = None, readable: bool = F
     """
     lay = _layout_arg(lines, layout)
     packed = id_field("value", lay)
-    out = lines.withColumn("packed_id", packed).withColumn("ts", event_seconds(date_field("value")))
-    out = out.where(is_packed_id(F.col("packed_id")) & F.col("ts").isNotNull())
+    # Filter on the validity tests first, then compute the time once.
+    out = lines.where(is_packed_id(packed) & is_valid_date("value", DATE_OFFSET))
+    out = out.withColumn("packed_id", packed).withColumn("ts", valid_event_seconds("value", DATE_OFFSET))
     if readable:
         out = out.withColumn("id", decode_packed_id("packed_id"))
     return out
@@ -146,4 +155,6 @@ def with_readable_id(df: DataFrame, packed: str = "packed_id", out: str = "id")
 
 def valid_date_lines(lines: DataFrame) -> DataFrame:
     """Lines with a valid date, with ``ts``; ids are not looked at."""
-    return lines.withColumn("ts", event_seconds(date_field("value"))).where(F.col("ts").isNotNull())
+    return lines.where(is_valid_date("value", DATE_OFFSET)).withColumn(
+        "ts", valid_event_seconds("value", DATE_OFFSET)
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.functions.lines import date_field
+from firstlight.functions.lines import DATE_OFFSET, date_field
 from firstlight.functions.times import event_seconds, iso_text, utc_weekday, utc_year
 from firstlight.operators import decode
 from firstlight.plans.sql import DECODED_LINES
@@ -39,7 +39,7 @@ def normalize_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Epoch seconds of every numbered line's date (null when invalid), line by line."""
     lines = ArchiveTables(spark, tables_dir).numbered()
-    return lines.select("value", event_seconds(date_field("value")).alias("ts"))
+    return lines.select("value", event_seconds("value", DATE_OFFSET).alias("ts"))
 
 
 def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:

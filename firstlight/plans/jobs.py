@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firstlight.functions.ids import decode_packed_id
-from firstlight.functions.lines import NUMBERED, UNNUMBERED, date_field, id_field
-from firstlight.functions.times import event_seconds, utc_year
+from firstlight.functions.lines import DATE_OFFSET, NUMBERED, UNNUMBERED, date_field, id_field
+from firstlight.functions.times import is_valid_date, utc_year
 from firstlight.operators.aggregates import count_by_weekday, first_observations, summarize_counts
 from firstlight.operators.catalog import DISCOVERY_COLUMNS, join_catalog, with_catalog_id
 from firstlight.operators.decode import (
@@ -167,8 +167,7 @@ def weekday_profile(
 
 def invalid_date_lines(lines: DataFrame) -> DataFrame:
     """Lines whose date field does not decode, with ``reason = 'bad_date'``."""
-    ts = event_seconds(date_field("value"))
-    return lines.where(ts.isNull()).withColumn("reason", F.lit("bad_date"))
+    return lines.where(~is_valid_date("value", DATE_OFFSET)).withColumn("reason", F.lit("bad_date"))
 
 
 def with_year_bucket(df: DataFrame, first_year: int = 2000, year_col: str = "year", out: str = "key") -> DataFrame:

@@ -186,3 +186,28 @@ def test_select_bucket_operator(spark, fixture_files):
     buckets = jobs.year_buckets(read_log_text(spark, fixture_files["numbered"]))
     assert jobs.select_bucket(buckets, 2000).count() == 2
     assert jobs.select_bucket(buckets, 1).count() == 5
+
+
+def test_truncated_json_catalog_is_an_error(spark, scratch):
+    path = os.path.join(scratch, "cut.json")
+    with open(path, "w") as f:
+        f.write(json.dumps(CATALOG)[:-40])
+    with pytest.raises(Exception):
+        read_catalog_json(spark, path).collect()
+
+
+def test_absent_catalog_fields_read_as_null(spark, fixture_files):
+    catalog = read_catalog_json(spark, fixture_files["catalog"])
+    keyless = catalog.where("Name = 'Keyless'").first()
+    assert keyless["Number"] is None and keyless["Orbit_type"] is None and keyless["Other_desigs"] is None
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    from firstlight.sources.tables import ArchiveTables
+
+    t = ArchiveTables(spark, sf0001)
+    base = sorted(map(tuple, jobs.discovery_table(t.numbered(), t.catalog(), "numbered").collect()))
+    for n in (1, 7):
+        lines = t.numbered().repartition(n)
+        again = sorted(map(tuple, jobs.discovery_table(lines, t.catalog().repartition(n), "numbered").collect()))
+        assert again == base
