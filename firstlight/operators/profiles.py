@@ -100,6 +100,47 @@ def longest_gaps(usable: DataFrame) -> DataFrame:
     )
 
 
+def tracklet_motion(usable: DataFrame) -> DataFrame:
+    """Apparent motion across each tracklet (object, station, UTC night).
+
+    The earliest and latest positioned lines of a tracklet give the arc in
+    arcseconds and the rate in arcseconds per minute; tracklets with fewer
+    than two distinct times have no row. Deleted observations (type ``X``)
+    and lines without a valid position are left out. Both ends come from
+    ``min``/``max`` over ``(ts, value, ra, dec)`` structs, partial
+    aggregates like every other per-object profile; the line text breaks
+    ties between lines of the same time.
+    """
+    from firstlight.functions.positions import dec_degrees, ra_degrees, separation_arcsec
+
+    positioned = (
+        with_station(usable)
+        .where(obs_type("value") != F.lit("X"))
+        .withColumn("ra", ra_degrees("value"))
+        .withColumn("dec", dec_degrees("value"))
+        .where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
+    )
+    ends = positioned.groupBy("layout", "packed_id", "station", utc_date("ts").alias("night")).agg(
+        F.min(F.struct("ts", "value", "ra", "dec")).alias("a"),
+        F.max(F.struct("ts", "value", "ra", "dec")).alias("b"),
+        F.count_distinct("ts").alias("times"),
+    )
+    ends = ends.where(F.col("times") >= 2)
+    arc = separation_arcsec(F.col("a.ra"), F.col("a.dec"), F.col("b.ra"), F.col("b.dec"))
+    minutes = (F.col("b.ts") - F.col("a.ts")) / 60
+    return ends.select(
+        "layout",
+        decode_packed_id("packed_id").alias("id"),
+        "station",
+        "night",
+        "times",
+        F.col("a.ts").alias("first_ts"),
+        F.col("b.ts").alias("last_ts"),
+        arc.alias("arc_arcsec"),
+        (arc / minutes).alias("rate_arcsec_per_min"),
+    )
+
+
 def top_n(df: DataFrame, n: int, order: list) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered 1..n as ``rank``.
 

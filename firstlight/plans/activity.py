@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstlight.functions.ids import decode_packed_id
@@ -86,6 +86,29 @@ def obs_type_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.obs_type_by_year(_usable(spark, tables_dir))
 
 
+def tracklet_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apparent motion rate of every tracklet with two or more observation times."""
+    return profiles.tracklet_motion(_usable(spark, tables_dir))
+
+
+def discovery_share_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's share of first observations per decade, both logs.
+
+    From the earliest line of every object: per decade of its time and its
+    station (null being a station), the count and its share of the decade.
+    The decade totals come from a window over the aggregated rows, whose
+    size per decade is bounded by the number of station codes.
+    """
+    firsts = first_observation_line(spark, tables_dir)
+    decade = (F.floor(utc_year("first_ts") / 10) * 10).cast("int")
+    counts = firsts.groupBy(decade.alias("decade"), "station").agg(F.count(F.lit(1)).alias("discoveries"))
+    total = F.sum("discoveries").over(Window.partitionBy("decade"))
+    shares = counts.withColumn("share", F.col("discoveries") / total)
+    return shares.join(_station_names(spark, tables_dir), on="station", how="left").select(
+        "decade", "station", "name", "discoveries", "share"
+    )
+
+
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_SKETCH_RSD = 0.01
 
@@ -232,3 +255,22 @@ SELECT layout, id, ts, received_at,
        CAST(floor((epoch(received_at) - ts) / 86400.0) AS BIGINT) AS delay_days, value
 FROM usable WHERE CAST(epoch(received_at) AS BIGINT) - ts > 365 * 86400
 """
+
+DISCOVERY_SHARE_BY_DECADE_SQL = f"""
+WITH {DECODED_LINES},
+first AS (SELECT layout, id, min(ts) AS first_ts FROM usable GROUP BY layout, id),
+pick AS (
+    SELECT f.layout, f.id, f.first_ts, min(u.value) AS value
+    FROM first f JOIN usable u ON u.layout = f.layout AND u.id = f.id AND u.ts = f.first_ts
+    GROUP BY 1, 2, 3
+),
+counts AS (
+    SELECT CAST(floor(year(DATE '1970-01-01' + CAST(floor(first_ts / 86400.0) AS INTEGER)) / 10) * 10 AS INTEGER)
+               AS decade,
+           CASE WHEN length(value) >= 80 THEN substr(value, 78, 3) END AS station, count(*) AS discoveries
+    FROM pick GROUP BY 1, 2
+)
+SELECT c.decade, c.station, s.name, c.discoveries,
+       c.discoveries / sum(c.discoveries) OVER (PARTITION BY c.decade) AS share
+FROM counts c LEFT JOIN stations s ON s.code = c.station
+"""
