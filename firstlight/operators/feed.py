@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firstlight.functions.catalog import catalog_key
+from firstlight.operators.sequence import with_neighbour
 from firstlight.sources.catalog import CATALOG_COLUMNS, CATALOG_FIELDS, CATALOG_SCHEMA
 
 _CORRUPT = "_corrupt_record"
@@ -102,6 +103,9 @@ def as_merged_catalog(catalog: DataFrame) -> DataFrame:
     )
 
 
+VERSION_ORDER = ["published_at", "feed_file", "line_no"]
+
+
 def orbit_versions(accepted: DataFrame) -> DataFrame:
     """One row per published version of each object's orbit, with its validity interval.
 
@@ -109,23 +113,22 @@ def orbit_versions(accepted: DataFrame) -> DataFrame:
     to the previous one in all catalog columns (nulls equal) is a repeat,
     not a version. ``valid_to`` is the next version's ``valid_from``.
 
-    The windows partition by object key; their size is the number of times
-    one object was republished, which grows with publication history, not
-    with the observation logs.
+    Previous and next records come from :func:`with_neighbour`, which
+    range-partitions on the whole order, so an object republished very many
+    times is spread over several tasks rather than held in one window.
     """
     keyed = accepted.withColumn("id", catalog_key()).where(F.col("id").isNotNull())
-    order = Window.partitionBy("id").orderBy("published_at", "feed_file", "line_no")
-    rec = F.struct(*CATALOG_COLUMNS)
-    prev = F.lag(rec).over(order)
-    changed = prev.isNull() | ~(rec.eqNullSafe(prev))
-    versions = keyed.withColumn("_new", changed).where(F.col("_new"))
-    valid_to = F.lead("published_at").over(order)
-    return versions.select(
+    keyed = keyed.withColumn("_record", F.struct(*CATALOG_COLUMNS))
+    with_prev = with_neighbour(keyed, ["id"], VERSION_ORDER, ["_record"], "_before")
+    changed = F.col("_before").isNull() | ~F.col("_record").eqNullSafe(F.col("_before._record"))
+    versions = with_prev.where(changed).drop("_before")
+    with_next = with_neighbour(versions, ["id"], VERSION_ORDER, ["published_at"], "_after", following=True)
+    return with_next.select(
         "id",
         "feed_file",
         "line_no",
         F.col("published_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
+        F.col("_after.published_at").alias("valid_to"),
         "a",
         "e",
         "i",
