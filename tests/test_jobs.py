@@ -211,3 +211,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         lines = t.numbered().repartition(n)
         again = sorted(map(tuple, jobs.discovery_table(lines, t.catalog().repartition(n), "numbered").collect()))
         assert again == base
+
+
+def test_command_line_jobs(spark, fixture_files, scratch, capsys):
+    from firstlight.__main__ import main
+
+    out = os.path.join(scratch, "cli")
+    assert main(["discovery", "--log", fixture_files["numbered"], "--catalog", fixture_files["catalog"],
+                 "--out", out]) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"observed": 6, "records": 8, "joined": 4}
+    assert main(["weekday", "--log", fixture_files["numbered"]]) == 0
+    printed = [json.loads(x) for x in capsys.readouterr().out.strip().splitlines()]
+    assert printed[-1]["count"] == 5
+    assert main(["split", "--log", fixture_files["numbered"], "--out", os.path.join(scratch, "years")]) == 0
+    keys = {json.loads(x)["key"] for x in capsys.readouterr().out.strip().splitlines()}
+    assert keys == {1, 2000, 2017, 2019}
