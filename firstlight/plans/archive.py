@@ -13,7 +13,6 @@ from firstlight.operators.decode import malformed_lines
 from firstlight.plans import jobs
 from firstlight.plans.sql import DECODED_LINES
 from firstlight.sources import versions
-from firstlight.sources.logs import with_layout
 from firstlight.sources.sinks import read_buckets, write_table
 from firstlight.sources.tables import ArchiveTables
 from firstlight.workspace import fresh_folder

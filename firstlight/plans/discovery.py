@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.functions.ids import decode_packed_id
-from firstlight.functions.lines import NUMBERED, UNNUMBERED
+from firstlight.functions.ids import decode_packed_id, is_provisional, provisional_year
+from firstlight.functions.lines import NUMBERED, UNNUMBERED, discovery_mark, station_field
 from firstlight.functions.times import utc_year
 from firstlight.operators.aggregates import first_observations as first_obs_op
 from firstlight.operators.aggregates import reconcile
-from firstlight.operators.catalog import with_catalog_id
 from firstlight.operators.decode import usable_lines
 from firstlight.plans import jobs
 from firstlight.plans.sql import CATALOG_KEYED, DECODED_LINES
@@ -131,8 +130,6 @@ def first_observation_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     to ``(layout, value) -> least received_at`` (all copies share id and
     time), then each object keeps the least ``(ts, value)`` pair.
     """
-    from firstlight.functions.lines import station_field
-
     t = ArchiveTables(spark, tables_dir)
     per_text = (
         usable_lines(t.logs())
@@ -154,8 +151,6 @@ def first_observation_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discovery_marker_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Does the observers' discovery asterisk sit on each object's earliest line?"""
-    from firstlight.functions.lines import discovery_mark
-
     t = ArchiveTables(spark, tables_dir)
     marked = discovery_mark("value")
     agg = (
@@ -200,8 +195,6 @@ def first_obs_revisions(spark: SparkSession, tables_dir: str, cutoff: str = REVI
 
 def precovery_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provisional designations first observed in a year before their designation year."""
-    from firstlight.functions.ids import is_provisional, provisional_year
-
     t = ArchiveTables(spark, tables_dir)
     lines = usable_lines(t.unnumbered(), UNNUMBERED).where(is_provisional(F.col("packed_id")))
     first = first_obs_op(lines, keys=("packed_id",))

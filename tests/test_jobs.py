@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from firstlight.plans import jobs
 from firstlight.sources.catalog import read_catalog_json
