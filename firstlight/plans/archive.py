@@ -80,14 +80,6 @@ def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 ARCHIVE_COLUMNS = ["layout", "value", "batch_id", "received_at"]
 
 
-def _loaded_deliveries(spark: SparkSession, archive_root: str, committed: list[int]) -> DataFrame:
-    """Delivery ids of every committed increment (one small row per delivery)."""
-    paths = [f"{archive_root.rstrip('/')}/deliveries/v={v}" for v in committed]
-    if not paths:
-        return spark.createDataFrame([], "batch_id BIGINT")
-    return spark.read.schema("batch_id BIGINT").parquet(*paths)
-
-
 def ingest_deliveries(spark: SparkSession, logs: DataFrame, archive_root: str) -> list[int]:
     """Load deliveries into an append-only archive once each, one receipt year per commit.
 
@@ -108,30 +100,41 @@ def ingest_deliveries(spark: SparkSession, logs: DataFrame, archive_root: str) -
     ).parquet(staging)
     staged = spark.read.parquet(staging)
     years = [r["receipt_year"] for r in staged.select("receipt_year").distinct().orderBy("receipt_year").collect()]
-    committed = versions.committed_versions(spark, archive_root)
+    committed = versions.committed_paths(spark, archive_root)
     appended = []
     for year in years:
-        if committed and year <= committed[-1]:
+        if committed and year <= max(committed):
             continue
-        loaded = _loaded_deliveries(spark, archive_root, committed)
         increment = staged.where(F.col("receipt_year") == year).select(*ARCHIVE_COLUMNS)
-        new_rows = increment.join(loaded, on="batch_id", how="left_anti").distinct()
-        data_path = versions.version_path(archive_root, year)
-        new_rows.write.mode("overwrite").parquet(data_path)
-        delivered = spark.read.parquet(data_path).select("batch_id").distinct()
-        delivered.write.mode("overwrite").parquet(f"{archive_root.rstrip('/')}/deliveries/v={year}")
-        versions.commit_version(spark, archive_root, year)
-        committed.append(year)
+        if committed:
+            loaded = spark.read.schema("batch_id BIGINT").parquet(
+                *[f"{committed[v]}/deliveries" for v in sorted(committed)]
+            )
+            increment = increment.join(loaded, on="batch_id", how="left_anti")
+        path = versions.attempt_path(archive_root, year)
+        increment.distinct().write.parquet(f"{path}/rows")
+        spark.read.parquet(f"{path}/rows").select("batch_id").distinct().write.parquet(f"{path}/deliveries")
+        versions.commit_version(spark, archive_root, year, path)
+        committed[year] = path
         appended.append(year)
     return appended
 
 
+def read_ingested(spark: SparkSession, archive_root: str) -> DataFrame:
+    """Every row the ingest has committed: ``layout, value, batch_id, received_at``."""
+    committed = versions.committed_paths(spark, archive_root)
+    schema = "layout STRING, value STRING, batch_id BIGINT, received_at TIMESTAMP"
+    if not committed:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{committed[v]}/rows" for v in sorted(committed)])
+
+
 def delivery_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest both logs delivery by delivery into an archive and return the archive."""
     t = ArchiveTables(spark, tables_dir)
     root = fresh_folder(spark, "delivery-archive")
     ingest_deliveries(spark, t.logs(), root)
-    return versions.read_appended(spark, root, t.logs().select(*ARCHIVE_COLUMNS).schema)
+    return read_ingested(spark, root)
 
 
 _VALID_DATE = f"""

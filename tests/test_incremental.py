@@ -6,7 +6,7 @@ import os
 
 
 from firstlight.plans import discovery
-from firstlight.plans.archive import ARCHIVE_COLUMNS, ingest_deliveries
+from firstlight.plans.archive import ingest_deliveries, read_ingested
 from firstlight.plans.incremental import first_times_by_receipt_year, merge_yearly_increments
 from firstlight.sources import versions
 from firstlight.sources.tables import ArchiveTables
@@ -42,8 +42,7 @@ def test_ingest_loads_each_delivery_once_across_restarts(spark, sf001, scratch):
     rest = ingest_deliveries(spark, logs, root)
     assert rest and min(rest) > 2005
     assert ingest_deliveries(spark, logs, root) == []
-    schema = logs.select(*ARCHIVE_COLUMNS).schema
-    got = versions.read_appended(spark, root, schema).collect()
+    got = read_ingested(spark, root).collect()
     assert multiset(got) == multiset(logs.distinct().collect())
 
 
@@ -63,5 +62,5 @@ def test_redelivered_batch_is_skipped(spark, scratch):
     df = spark.createDataFrame(rows, "layout string, value string, batch_id bigint, received_at timestamp")
     root = os.path.join(scratch, "archive")
     ingest_deliveries(spark, df, root)
-    got = versions.read_appended(spark, root, df.schema).select("value", "batch_id").collect()
+    got = read_ingested(spark, root).select("value", "batch_id").collect()
     assert sorted(map(tuple, got)) == [("line a", 7), ("line a", 8), ("line b", 7)]
