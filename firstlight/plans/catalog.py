@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from firstlight.operators import catalog as cat
 from firstlight.operators import feed as feed_ops
 from firstlight.operators import graph, orbits
 from firstlight.plans.sql import CATALOG_KEYED
+from firstlight.sources import versions
 from firstlight.sources.catalog import CATALOG_COLUMNS
 from firstlight.sources.sinks import write_table
 from firstlight.sources.tables import ArchiveTables
@@ -111,22 +114,43 @@ def catalog_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.accepted
 
 
+def merge_feed_into_catalog(spark: SparkSession, feed: DataFrame, table_root: str) -> int:
+    """Apply a feed to a versioned merged catalog; returns the version it committed.
+
+    The current version (or nothing, for a new table) is merged with the
+    feed's accepted records and committed as the next version in one step,
+    so readers see either the old catalog or the new one. Rejected feed rows
+    go to ``<table_root>/rejected/v=<n>``.
+    """
+    current = versions.latest_version(spark, table_root)
+    if current is None:
+        raise ValueError(f"no catalog version under {table_root}; start it with start_merged_catalog")
+    parsed = feed_ops.parse_feed(feed)
+    nxt = current + 1
+    write_table(parsed.rejected, f"{table_root.rstrip('/')}/rejected/v={nxt}-{uuid.uuid4().hex}")
+    merged = feed_ops.upsert_catalog(versions.read_version(spark, table_root, current), parsed.accepted)
+    versions.write_version(merged, table_root, nxt)
+    return nxt
+
+
+def start_merged_catalog(catalog: DataFrame, table_root: str) -> None:
+    """Commit a plain catalog as version 0 of a merged catalog table."""
+    versions.write_version(feed_ops.as_merged_catalog(catalog), table_root, 0)
+
+
 def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed into the catalog, write the merged catalog, and return it.
+    """Merge the feed into the catalog as a new table version and return it.
 
-    The merged catalog is written as a new table folder in one job commit;
-    the feed is then applied a second time to what was written, which must
-    and does change nothing (the returned rows are that second result).
+    The feed is applied twice: the second application, to the version the
+    first one committed, changes nothing, and the returned rows are that
+    second version.
     """
     t = ArchiveTables(spark, tables_dir)
-    parsed = feed_ops.parse_feed(t.feed())
     root = fresh_folder(spark, "catalog-upsert")
-    write_table(parsed.rejected, f"{root}/rejected")
-    merged = feed_ops.upsert_catalog(feed_ops.as_merged_catalog(t.catalog()), parsed.accepted)
-    write_table(merged, f"{root}/v1")
-    again = feed_ops.upsert_catalog(spark.read.parquet(f"{root}/v1"), parsed.accepted)
-    write_table(again, f"{root}/v2")
-    return spark.read.parquet(f"{root}/v2")
+    start_merged_catalog(t.catalog(), root)
+    merge_feed_into_catalog(spark, t.feed(), root)
+    merge_feed_into_catalog(spark, t.feed(), root)
+    return versions.read_latest(spark, root)
 
 
 def orbit_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -178,9 +178,11 @@ def run_nightly_counts(
 def station_hour_counts(logs: DataFrame, delay: str = "2 days") -> DataFrame:
     """Streaming lines per station and hour of observation, closed after a watermark.
 
-    The event time is the observation time. Lines older than the watermark
-    (the latest observation time seen, less ``delay``) are dropped; an hour
-    is emitted once the watermark passes its end.
+    The event time is the observation time and the watermark trails the
+    latest observation time seen by ``delay``. An hour is emitted, once,
+    when the watermark passes its end; a line arriving in a later
+    micro-batch with a time before the previous batch's watermark is
+    dropped as too late.
     """
     usable = usable_lines(logs).withColumn("station", station_field("value")).where(F.col("station").isNotNull())
     timed = usable.withColumn("observed_at", F.timestamp_seconds("ts"))

@@ -171,3 +171,19 @@ def test_sample_is_a_seeded_sub_multiset(spark, sf001):
     counts = full.groupBy(*full.columns).count()
     sampled = a.groupBy(*a.columns).count().withColumnRenamed("count", "s")
     assert sampled.join(counts, on=full.columns, how="left").where("count IS NULL OR s > count").count() == 0
+
+
+def test_merged_catalog_versions(spark, sf001, scratch):
+    import os
+
+    from firstlight.sources import versions
+
+    t = ArchiveTables(spark, sf001)
+    root = os.path.join(scratch, "merged")
+    catalog.start_merged_catalog(t.catalog(), root)
+    assert catalog.merge_feed_into_catalog(spark, t.feed(), root) == 1
+    assert catalog.merge_feed_into_catalog(spark, t.feed(), root) == 2
+    v1 = sorted(map(repr, versions.read_version(spark, root, 1).collect()))
+    v2 = sorted(map(repr, versions.read_version(spark, root, 2).collect()))
+    assert v1 == v2
+    assert versions.read_version(spark, root, 0).count() == t.catalog().count()

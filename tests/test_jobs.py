@@ -225,3 +225,19 @@ def test_command_line_jobs(spark, fixture_files, scratch, capsys):
     assert main(["split", "--log", fixture_files["numbered"], "--out", os.path.join(scratch, "years")]) == 0
     keys = {json.loads(x)["key"] for x in capsys.readouterr().out.strip().splitlines()}
     assert keys == {1, 2000, 2017, 2019}
+
+
+def test_archive_rewrite_replaces_only_its_partitions(spark, sf0001, scratch):
+    from firstlight.operators.archive import decoded_archive
+    from firstlight.sources.sinks import write_table
+    from firstlight.sources.tables import ArchiveTables
+
+    logs = ArchiveTables(spark, sf0001).logs()
+    path = os.path.join(scratch, "archive")
+    table = decoded_archive(logs)
+    write_table(table, path, partition_by=("layout", "year"), replace_partitions=True)
+    first = spark.read.parquet(path).count()
+    # Rewriting one year replaces that year's partition and keeps the others.
+    write_table(table.where("year = 2000"), path, partition_by=("layout", "year"), replace_partitions=True)
+    write_table(table.where("year = 2000"), path, partition_by=("layout", "year"), replace_partitions=True)
+    assert spark.read.parquet(path).count() == first

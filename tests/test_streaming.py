@@ -84,3 +84,32 @@ def test_station_hours_drop_only_late_lines(spark, sf001, scratch):
     all_lines = usable_lines(t.numbered(), NUMBERED).where(station_field("value").isNotNull()).count()
     assert 0 < total <= all_lines
     assert emitted.groupBy("station", "hour_start").count().where("count > 1").count() == 0
+
+
+def test_watermark_drops_lines_that_arrive_too_late(spark, scratch):
+    import datetime
+
+    from firstlight.sources.logs import LOG_SCHEMA as SCHEMA
+
+    received = datetime.datetime(2020, 1, 1, tzinfo=datetime.timezone.utc)
+
+    def line(day: str, station: str) -> str:
+        return f"00433         C{day} 10 33 31.21 -42 05 04.6          19.6 c      {station}"
+
+    # Made-up deliveries, one micro-batch each. Late rows are judged against
+    # the watermark of the batch before, so the third delivery is the late one.
+    first = [(line("2020 01 10.50000", "G96"), 1, received), (line("2020 01 20.50000", "G96"), 1, received)]
+    second = [(line("2020 01 25.50000", "G96"), 2, received)]
+    late = [(line("2020 01 10.50000", "G96"), 3, received)]
+    landing = os.path.join(scratch, "landing")
+    for name, rows in [("a", first), ("b", second), ("c", late)]:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+    stream = (
+        spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing + "/*/*.parquet")
+        .select(F.lit(NUMBERED).alias("layout"), "*")
+    )
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    sjobs.run_station_hour_counts(stream, out, ckpt, delay="1 day")
+    counts = {(r["hour_start"].day, r["lines"]) for r in spark.read.parquet(out).collect()}
+    # The 10 January hour was closed before its late copy arrived, which is dropped.
+    assert (10, 1) in counts and (10, 2) not in counts and (20, 1) in counts
