@@ -140,6 +140,35 @@ def tracklet_motion(usable: DataFrame) -> DataFrame:
     )
 
 
+def arc_growth(usable: DataFrame) -> DataFrame:
+    """Per object and UTC receipt year: the observed arc over everything received so far.
+
+    Lines fold to one row per object and receipt year (least and greatest
+    time, line count), then running minimum and maximum over the receipt
+    years of each object give the arc known at the end of each year. The
+    window per object holds one row per receipt year, so its size is
+    bounded by the calendar however many lines an object has.
+    """
+    received = usable.withColumn("receipt_year", utc_year(F.unix_seconds("received_at")))
+    per_year = received.groupBy("layout", "packed_id", "receipt_year").agg(
+        F.min("ts").alias("year_first"), F.max("ts").alias("year_last"), F.count(F.lit(1)).alias("new_lines")
+    )
+    so_far = Window.partitionBy("layout", "packed_id").orderBy("receipt_year").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    first_ts = F.min("year_first").over(so_far)
+    last_ts = F.max("year_last").over(so_far)
+    return per_year.select(
+        "layout",
+        decode_packed_id("packed_id").alias("id"),
+        F.col("receipt_year").cast("int").alias("receipt_year"),
+        "new_lines",
+        first_ts.alias("first_ts"),
+        last_ts.alias("last_ts"),
+        (epoch_day(last_ts) - epoch_day(first_ts)).cast("int").alias("arc_days"),
+    )
+
+
 def top_n(df: DataFrame, n: int, order: list) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered 1..n as ``rank``.
 

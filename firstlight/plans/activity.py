@@ -91,6 +91,11 @@ def tracklet_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.tracklet_motion(_usable(spark, tables_dir))
 
 
+def object_arc_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each object's observed arc grew with every receipt year, both logs."""
+    return profiles.arc_growth(_usable(spark, tables_dir))
+
+
 def discovery_share_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's share of first observations per decade, both logs.
 
@@ -274,3 +279,22 @@ SELECT c.decade, c.station, s.name, c.discoveries,
        c.discoveries / sum(c.discoveries) OVER (PARTITION BY c.decade) AS share
 FROM counts c LEFT JOIN stations s ON s.code = c.station
 """
+
+OBJECT_ARC_GROWTH_SQL = f"""
+WITH {DECODED_LINES},
+per_year AS (
+    SELECT layout, id,
+           CAST(year(make_timestamp(CAST(epoch(received_at) AS BIGINT) * 1000000)) AS INTEGER) AS receipt_year,
+           min(ts) AS year_first, max(ts) AS year_last, count(*) AS new_lines
+    FROM usable GROUP BY 1, 2, 3
+),
+running AS (
+    SELECT layout, id, receipt_year, new_lines,
+           min(year_first) OVER w AS first_ts, max(year_last) OVER w AS last_ts
+    FROM per_year
+    WINDOW w AS (PARTITION BY layout, id ORDER BY receipt_year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT layout, id, receipt_year, new_lines, first_ts, last_ts,
+       CAST(floor(last_ts / 86400.0) - floor(first_ts / 86400.0) AS INTEGER) AS arc_days
+FROM running
+"""
