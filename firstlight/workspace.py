@@ -18,20 +18,27 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where there is none (a remote session)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
     base = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    sc = spark.sparkContext
-    if not base:
+    sc = _context(spark)
+    if not base and sc is not None:
         base = sc.getCheckpointDir()
     if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors"
-            )
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="firstlight-")
         spark.conf.set(CHECKPOINT_DIR_CONF, base)
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base.rstrip("/")
 
