@@ -91,3 +91,15 @@ def test_query_matches_statement(spark, name, snapshot):
     got = multiset(collect(query(spark, folder)))
     expected = multiset(duck_for(folder).execute(sql).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_catalog_preview_ranks_and_keys(spark, snapshot):
+    import os
+
+    from tests.conftest import data_dir
+
+    folder = os.path.join(data_dir(), snapshot)
+    got = [(r["rank"], r["id"]) for r in catalog.catalog_preview(spark, folder).orderBy("rank").collect()]
+    expected = [(r[0], r[1]) for r in duck_for(folder).execute(catalog.CATALOG_PREVIEW_SQL).fetchall()]
+    assert got == expected
