@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,8 @@ def catalog_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.preview(c, 5).select("rank", "id", "Name", "Principal_desig", "a", "e", "i")
 
 
+_log = logging.getLogger(__name__)
+
 VALIDATION_CHECKS = ["no_key", "bad_number", "duplicate_key", "no_elements", "bad_elements", "no_orbit_type"]
 # A well-formed permanent number: digits without a leading zero, in parentheses.
 NUMBER_PATTERN = r"^\([1-9][0-9]*\)\z"
@@ -173,8 +176,17 @@ def orbit_element_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orbit_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted dynamical class of every record that lacks one."""
+    """Predicted dynamical class of every record that lacks one.
+
+    The model's accuracy on the held-out fifth of the labeled records is
+    logged and written as a one-row report table beside the predictions.
+    """
     result = orbits.classify_orbit_types(ArchiveTables(spark, tables_dir).catalog())
+    _log.info("orbit class model: %.4f accuracy on %d held-out records", result.holdout_accuracy, result.holdout_rows)
+    report = spark.createDataFrame(
+        [(result.holdout_rows, result.holdout_accuracy)], "holdout_records BIGINT, accuracy DOUBLE"
+    )
+    write_table(report, fresh_folder(spark, "orbit-class-model") + "/holdout_report")
     return result.predictions
 
 

@@ -13,41 +13,44 @@ from firstlight.operators.aggregates import reconcile
 from firstlight.operators.decode import usable_lines
 from firstlight.plans import jobs
 from firstlight.plans.sql import CATALOG_KEYED, DECODED_LINES
-from firstlight.sources.sinks import read_csv, write_csv
+from firstlight.sources.sinks import read_csv, write_csv, write_table
 from firstlight.sources.tables import ArchiveTables
 from firstlight.workspace import fresh_folder
 
 
-def _discovery_run(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
+def _discovery_run(spark: SparkSession, tables_dir: str, layout: str, date_col: str) -> DataFrame:
+    """Run a discovery job into a fresh folder and return the CSV it wrote.
+
+    The job also writes its quarantine beside the table and counts observed
+    ids, catalog records and joined rows.
+    """
     t = ArchiveTables(spark, tables_dir)
     run_dir = fresh_folder(spark, f"discovery-{layout}")
     lines = t.log(layout)
-    if layout == NUMBERED:
-        run = jobs.run_discovery(
-            spark, lines, t.catalog(), layout, f"{run_dir}/table", f"{run_dir}/quarantine"
-        )
-    else:
+    if date_col == "date":
         run = jobs.run_unnumbered_discovery(
             spark, t.catalog(), lines, f"{run_dir}/table", f"{run_dir}/quarantine"
         )
-    date_col = "FirstObs" if layout == NUMBERED else "date"
+    else:
+        run = jobs.run_discovery(
+            spark, lines, t.catalog(), layout, f"{run_dir}/table", f"{run_dir}/quarantine", date_col=date_col
+        )
     return read_csv(spark, run.output_path, jobs.discovery_schema(date_col))
 
 
 def discovery_numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the numbered discovery job and return the table it wrote."""
-    return _discovery_run(spark, tables_dir, NUMBERED)
+    return _discovery_run(spark, tables_dir, NUMBERED, "FirstObs")
 
 
 def discovery_unnumbered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The discovery table of the unnumbered log (time column ``FirstObs``)."""
-    t = ArchiveTables(spark, tables_dir)
-    return jobs.discovery_table(t.unnumbered(), t.catalog(), UNNUMBERED)
+    """Run the discovery job on the unnumbered log (time column ``FirstObs``) and return its table."""
+    return _discovery_run(spark, tables_dir, UNNUMBERED, "FirstObs")
 
 
 def discovery_unnumbered_dated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the unnumbered job (catalog first, column ``date``) and return what it wrote."""
-    return _discovery_run(spark, tables_dir, UNNUMBERED)
+    return _discovery_run(spark, tables_dir, UNNUMBERED, "date")
 
 
 def first_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +76,12 @@ def discovery_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekday_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numbered objects (raw id text) per UTC weekday of first observation."""
+    """Numbered objects (raw id text) per UTC weekday of first observation.
+
+    Lines with invalid dates are written to a quarantine table first.
+    """
     t = ArchiveTables(spark, tables_dir)
+    write_table(jobs.invalid_date_lines(t.numbered()), fresh_folder(spark, "weekday-quarantine") + "/lines")
     histogram, _ = jobs.weekday_profile(t.numbered(), NUMBERED)
     return histogram
 
