@@ -86,7 +86,8 @@ def ingest_deliveries(spark: SparkSession, logs: DataFrame, archive_root: str) -
     The input is first staged once, partitioned by UTC receipt year, in a
     fresh folder under the shared checkpoint folder; each increment then
     reads only its own partition. An increment drops deliveries
-    (``batch_id``) the archive already holds, keeps one copy of each whole
+    (``batch_id``) the archive already holds, keeps only the first arrival
+    of a delivery that comes twice within it, keeps one copy of each whole
     row, and is appended as one committed version holding just those rows,
     together with the list of delivery ids it loaded, so later increments
     check against a table of deliveries rather than of lines. A stopped run
@@ -106,6 +107,9 @@ def ingest_deliveries(spark: SparkSession, logs: DataFrame, archive_root: str) -
         if committed and year <= max(committed):
             continue
         increment = staged.where(F.col("receipt_year") == year).select(*ARCHIVE_COLUMNS)
+        # A delivery that arrives again within the increment keeps its first arrival only.
+        first_arrival = increment.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+        increment = increment.join(first_arrival, on=["batch_id", "received_at"], how="left_semi")
         if committed:
             loaded = spark.read.schema("batch_id BIGINT").parquet(
                 *[f"{committed[v]}/deliveries" for v in sorted(committed)]
@@ -196,11 +200,14 @@ FROM logs GROUP BY layout, value HAVING count(*) >= 2
 """
 
 DELIVERY_INGEST_SQL = """
-SELECT DISTINCT * FROM (
+WITH logs AS (
     SELECT 'numbered' AS layout, value, batch_id, received_at FROM numbered_obs
     UNION ALL
     SELECT 'unnumbered' AS layout, value, batch_id, received_at FROM unnumbered_obs
-)
+),
+first_arrival AS (SELECT batch_id, min(received_at) AS received_at FROM logs GROUP BY batch_id)
+SELECT DISTINCT l.layout, l.value, l.batch_id, l.received_at
+FROM logs l JOIN first_arrival f ON f.batch_id = l.batch_id AND f.received_at = l.received_at
 """
 
 DELIVERY_REPORT_SQL = f"""

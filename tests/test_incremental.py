@@ -49,13 +49,17 @@ def test_ingest_loads_each_delivery_once_across_restarts(spark, sf001, scratch):
 def test_redelivered_batch_is_skipped(spark, scratch):
     import datetime
 
-    # Made-up deliveries: batch 7 arrives again a year later and must not be loaded twice.
+    # Made-up deliveries: batch 7 arrives again later the same year and a year
+    # later; batch 9 twice within one delivery. Each delivery is loaded once.
     t1 = datetime.datetime(2001, 5, 1, tzinfo=datetime.timezone.utc)
+    t1b = datetime.datetime(2001, 9, 1, tzinfo=datetime.timezone.utc)
     t2 = datetime.datetime(2002, 5, 1, tzinfo=datetime.timezone.utc)
     rows = [
         ("numbered", "line a", 7, t1),
         ("numbered", "line a", 7, t1),
         ("numbered", "line b", 7, t1),
+        ("numbered", "line b", 7, t1b),
+        ("numbered", "line c", 7, t1b),
         ("numbered", "line a", 8, t2),
         ("numbered", "line b", 7, t2),
     ]
