@@ -84,10 +84,10 @@ def ingest_deliveries(spark: SparkSession, logs: DataFrame, archive_root: str) -
     """Load deliveries into an append-only archive once each, one receipt year per commit.
 
     The input is first staged once, partitioned by UTC receipt year, in a
-    fresh folder under the shared checkpoint folder; each increment then
+    fresh folder under the shared checkpoint folder, keeping only the first
+    arrival of a delivery that comes more than once; each increment then
     reads only its own partition. An increment drops deliveries
-    (``batch_id``) the archive already holds, keeps only the first arrival
-    of a delivery that comes twice within it, keeps one copy of each whole
+    (``batch_id``) the archive already holds, keeps one copy of each whole
     row, and is appended as one committed version holding just those rows,
     together with the list of delivery ids it loaded, so later increments
     check against a table of deliveries rather than of lines. A stopped run
@@ -96,9 +96,11 @@ def ingest_deliveries(spark: SparkSession, logs: DataFrame, archive_root: str) -
     """
     staging = fresh_folder(spark, "ingest-staging")
     receipt_year = utc_year(epoch_seconds("received_at"))
-    logs.select(*ARCHIVE_COLUMNS).withColumn("receipt_year", receipt_year).write.partitionBy(
-        "receipt_year"
-    ).parquet(staging)
+    rows = logs.select(*ARCHIVE_COLUMNS)
+    # A delivery that arrives more than once keeps its first arrival only.
+    first_arrival = rows.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+    rows = rows.join(first_arrival, on=["batch_id", "received_at"], how="left_semi")
+    rows.withColumn("receipt_year", receipt_year).write.partitionBy("receipt_year").parquet(staging)
     staged = spark.read.parquet(staging)
     years = [r["receipt_year"] for r in staged.select("receipt_year").distinct().orderBy("receipt_year").collect()]
     committed = versions.committed_paths(spark, archive_root)
@@ -107,9 +109,6 @@ def ingest_deliveries(spark: SparkSession, logs: DataFrame, archive_root: str) -
         if committed and year <= max(committed):
             continue
         increment = staged.where(F.col("receipt_year") == year).select(*ARCHIVE_COLUMNS)
-        # A delivery that arrives again within the increment keeps its first arrival only.
-        first_arrival = increment.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
-        increment = increment.join(first_arrival, on=["batch_id", "received_at"], how="left_semi")
         if committed:
             loaded = spark.read.schema("batch_id BIGINT").parquet(
                 *[f"{committed[v]}/deliveries" for v in sorted(committed)]
