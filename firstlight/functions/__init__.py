@@ -1,7 +1,7 @@
 """Column expressions shared by every operator."""
 
 from firstlight.functions.catalog import catalog_key
-from firstlight.functions.ids import decode_packed_id, is_packed_id, pack_id
+from firstlight.functions.ids import decode_packed_id, is_packed_id, pack_id, packed_kind
 from firstlight.functions.lines import (
     date_field,
     discovery_mark,
@@ -9,8 +9,12 @@ from firstlight.functions.lines import (
     obs_type,
     station_field,
 )
+from firstlight.functions.positions import dec_degrees, ra_degrees, separation_arcsec
 from firstlight.functions.times import (
+    calendar_day,
     event_seconds,
+    fraction_seconds,
+    is_valid_date,
     iso_text,
     utc_date,
     utc_weekday,
@@ -18,16 +22,23 @@ from firstlight.functions.times import (
 )
 
 __all__ = [
+    "calendar_day",
     "catalog_key",
     "date_field",
+    "dec_degrees",
     "decode_packed_id",
     "discovery_mark",
     "event_seconds",
+    "fraction_seconds",
     "id_field",
     "is_packed_id",
+    "is_valid_date",
     "iso_text",
     "obs_type",
     "pack_id",
+    "packed_kind",
+    "ra_degrees",
+    "separation_arcsec",
     "station_field",
     "utc_date",
     "utc_weekday",

@@ -23,16 +23,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def days_in_month(year: Column, month: Column) -> Column:
-    """Length of a month of the proleptic Gregorian calendar."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-
-
 def _slices(src: Column | str, offset: int) -> dict[str, Column]:
     """Parts of a date field starting ``offset`` characters into ``src``.
 

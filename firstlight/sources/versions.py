@@ -91,17 +91,3 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if not paths:
         raise ValueError(f"no committed version under {root}")
     return spark.read.parquet(paths[max(paths)])
-
-
-def read_appended(spark: SparkSession, root: str, schema, committed: dict[int, str] | None = None) -> DataFrame:
-    """An append-only table: the union of every committed version folder.
-
-    Each version then holds one increment's new rows rather than a full
-    copy, so an append writes only what it adds. ``committed`` saves the
-    listing when the caller already knows the committed folders.
-    """
-    if committed is None:
-        committed = committed_paths(spark, root)
-    if not committed:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[committed[v] for v in sorted(committed)])

@@ -210,9 +210,3 @@ def run_station_hour_counts(
         .option("checkpointLocation", checkpoint)
     )
     return _run(_trigger(writer, available_now).start(path), wait)
-
-
-def read_stream_output(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read what a file sink committed (its log lists the files)."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)

@@ -83,3 +83,10 @@ def test_pack_then_decode_round_trips(spark, ids):
     df = spark.createDataFrame([(i,) for i in ids], "id string")
     back = df.select("id", decode_packed_id(pack_id("id")).alias("back")).collect()
     assert [r["back"] for r in back] == [r["id"] for r in back]
+
+
+def test_packed_kind(spark):
+    from firstlight.functions.ids import packed_kind
+
+    df = spark.createDataFrame([("00433",), ("K10B05C",), ("PLS2040",), ("~0000",)], "p string")
+    assert [r[0] for r in df.select(packed_kind("p")).collect()] == ["numbered", "provisional", "survey", None]

@@ -58,3 +58,13 @@ def test_every_fraction_rounds_like_the_fraction_of_a_day(spark):
     df = df.selectExpr("concat('1970 01 01.', f) AS date_text", "id").select(event_seconds("date_text").alias("ts"), "id")
     bad = df.where("ts <> cast(floor(id * 0.864 + 0.5) as long) OR ts >= 86400").count()
     assert bad == 0
+
+
+def test_calendar_day_of_a_field(spark):
+    import datetime
+
+    from firstlight.functions.times import calendar_day
+
+    df = spark.createDataFrame([("2000 02 29.5",), ("2001 02 29.5",), ("1801 01 01.82630",)], "d string")
+    got = [r[0] for r in df.select(calendar_day("d")).collect()]
+    assert got == [datetime.date(2000, 2, 29), None, datetime.date(1801, 1, 1)]
