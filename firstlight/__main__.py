@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstlight.functions.lines import LAYOUTS
 from firstlight.plans import jobs
-from firstlight.sources.catalog import read_catalog, read_catalog_json
+from firstlight.sources.catalog import read_catalog
 from firstlight.sources.logs import read_log, read_log_text
 
 
@@ -30,9 +30,7 @@ def _log(spark: SparkSession, args) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, args) -> DataFrame:
-    if args.catalog_format == "json":
-        return read_catalog_json(spark, args.catalog, multi_line=not args.json_lines)
-    return read_catalog(spark, args.catalog)
+    return read_catalog(spark, args.catalog, multi_line=not args.json_lines, format=args.catalog_format)
 
 
 def _mode(args) -> str:

@@ -43,9 +43,21 @@ CATALOG_COLUMNS = [name for name, _ in CATALOG_FIELDS]
 CATALOG_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in CATALOG_FIELDS])
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read a typed (Parquet) orbit catalog with the catalog schema."""
-    return spark.read.schema(CATALOG_SCHEMA).parquet(path)
+def read_catalog(
+    spark: SparkSession, path: str, multi_line: bool = True, format: str | None = None
+) -> DataFrame:
+    """Read an orbit catalog with the catalog schema, as Parquet or JSON.
+
+    ``format`` is ``"parquet"`` or ``"json"``; without it a path ending in
+    ``.parquet`` is read as Parquet and anything else as JSON (see
+    :func:`read_catalog_json` for ``multi_line``).
+    """
+    fmt = format or ("parquet" if path.rstrip("/").endswith(".parquet") else "json")
+    if fmt == "parquet":
+        return spark.read.schema(CATALOG_SCHEMA).parquet(path)
+    if fmt == "json":
+        return read_catalog_json(spark, path, multi_line=multi_line)
+    raise ValueError(f"unknown catalog format {format!r}")
 
 
 def read_catalog_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

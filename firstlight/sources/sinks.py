@@ -26,9 +26,9 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as headerless CSV in column order."""
-    df.write.options(**_CSV_OPTIONS).mode(mode).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = False) -> None:
+    """Write ``df`` as CSV in column order, headerless unless ``header``."""
+    df.write.options(**_CSV_OPTIONS).option("header", str(header).lower()).mode(mode).csv(path)
 
 
 # Stands for a quoted empty field while reading; Spark would otherwise read

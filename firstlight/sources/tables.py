@@ -63,7 +63,7 @@ class ArchiveTables:
         return self.spark.readStream.schema(LOG_SCHEMA).parquet(self.path(f"{layout}_obs") + "*")
 
     def catalog(self) -> DataFrame:
-        return read_catalog(self.spark, self.path("orbit_catalog"))
+        return read_catalog(self.spark, self.path("orbit_catalog"), format="parquet")
 
     def feed(self) -> DataFrame:
         return self.spark.read.schema(FEED_SCHEMA).parquet(self.path("catalog_feed"))

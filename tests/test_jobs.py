@@ -241,3 +241,18 @@ def test_archive_rewrite_replaces_only_its_partitions(spark, sf0001, scratch):
     write_table(table.where("year = 2000"), path, partition_by=("layout", "year"), replace_partitions=True)
     write_table(table.where("year = 2000"), path, partition_by=("layout", "year"), replace_partitions=True)
     assert spark.read.parquet(path).count() == first
+
+
+def test_catalog_reader_picks_the_format(spark, fixture_files, sf0001):
+    from firstlight.sources.catalog import read_catalog
+
+    assert read_catalog(spark, fixture_files["catalog"]).count() == len(CATALOG)
+    assert read_catalog(spark, f"{sf0001}/orbit_catalog.parquet").count() > 0
+
+
+def test_csv_with_header(spark, scratch):
+    from firstlight.sources.sinks import write_csv
+
+    path = os.path.join(scratch, "h")
+    write_csv(spark.createDataFrame([("1", 2.5)], "id string, a double"), path, header=True)
+    assert spark.read.option("header", "true").csv(path).columns == ["id", "a"]
