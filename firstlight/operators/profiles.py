@@ -169,6 +169,29 @@ def arc_growth(usable: DataFrame) -> DataFrame:
     )
 
 
+def station_precision(usable: DataFrame) -> DataFrame:
+    """Per station and UTC year: how many decimals its times and right ascensions carry.
+
+    The time's decimals are the non-blank characters after the day's
+    decimal point (columns 27-32, the sixth decimal included); the right
+    ascension's are those after the seconds' point (columns 42-44), counted
+    on lines whose right ascension is valid. Averages and the maximum show
+    how a station's astrometry sharpened over the years.
+    """
+    lines = with_station(usable).where(F.col("station").isNotNull() & ra_degrees("value").isNotNull())
+    time_decimals = F.length(F.rtrim(F.substring("value", 27, 6)))
+    ra_decimals = F.when(
+        F.substring("value", 41, 1) == F.lit("."), F.length(F.rtrim(F.substring("value", 42, 3)))
+    ).otherwise(F.lit(0))
+    return lines.groupBy("station", utc_year("ts").alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg(time_decimals).alias("mean_time_decimals"),
+        F.max(time_decimals).cast("int").alias("max_time_decimals"),
+        F.avg(ra_decimals).alias("mean_ra_decimals"),
+        F.max(ra_decimals).cast("int").alias("max_ra_decimals"),
+    )
+
+
 def top_n(df: DataFrame, n: int, order: list) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered 1..n as ``rank``.
 

@@ -96,6 +96,11 @@ def object_arc_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.arc_growth(_usable(spark, tables_dir))
 
 
+def station_precision_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decimals given in time and right ascension per station and UTC year, both logs."""
+    return profiles.station_precision(_usable(spark, tables_dir))
+
+
 def discovery_share_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's share of first observations per decade, both logs.
 
@@ -298,3 +303,21 @@ SELECT layout, id, receipt_year, new_lines, first_ts, last_ts,
        CAST(floor(last_ts / 86400.0) - floor(first_ts / 86400.0) AS INTEGER) AS arc_days
 FROM running
 """
+
+STATION_PRECISION_BY_YEAR_SQL = f"""
+WITH {DECODED_LINES},
+lines AS (
+    SELECT substr(value, 78, 3) AS station, {_YEAR} AS year,
+           length(rtrim(substr(value, 27, 6))) AS time_decimals,
+           CASE WHEN substr(value, 41, 1) = '.' THEN length(rtrim(substr(value, 42, 3))) ELSE 0 END AS ra_decimals
+    FROM usable
+    WHERE length(value) >= 80
+      AND regexp_full_match(substr(value, 33, 12), '[0-9]{{2}} [0-9]{{2}} [0-9]{{2}}(\\.[0-9]+)? *')
+      AND CAST(substr(value, 33, 2) AS INTEGER) < 24 AND CAST(substr(value, 36, 2) AS INTEGER) < 60
+      AND CAST(trim(substr(value, 39, 6)) AS DOUBLE) < 60
+)
+SELECT station, year, count(*) AS lines, avg(time_decimals) AS mean_time_decimals,
+       max(time_decimals) AS max_time_decimals, avg(ra_decimals) AS mean_ra_decimals,
+       max(ra_decimals) AS max_ra_decimals
+FROM lines GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ from firstlight.functions.ids import pack_id
 from firstlight.operators import catalog as cat
 from firstlight.operators import feed as feed_ops
 from firstlight.operators import graph, orbits
-from firstlight.plans.sql import CATALOG_KEYED
+from firstlight.plans.sql import CATALOG_KEYED, FEED_ACCEPTED
 from firstlight.sources import versions
 from firstlight.sources.catalog import CATALOG_COLUMNS
 from firstlight.sources.sinks import write_table
@@ -234,66 +234,13 @@ SELECT CAST(row_number() OVER (ORDER BY id ASC NULLS LAST) AS INTEGER) AS rank,
 FROM keyed ORDER BY id ASC NULLS LAST LIMIT 5
 """
 
-_FEED_TYPED = r"""
-feed AS (
-    SELECT *, CASE WHEN json_valid(record) THEN CAST(record AS JSON) END AS j FROM catalog_feed
-),
-typed AS (
-    SELECT *,
-        json_type(j) = 'OBJECT' AS is_object,
-        list_bool_and([coalesce(json_type(j, '$.' || f), 'NULL') IN ('VARCHAR', 'NULL')
-            FOR f IN ['Number', 'Name', 'Principal_desig', 'Arc_years', 'U', 'Last_obs', 'Orbit_type']]) AS strings_ok,
-        list_bool_and([coalesce(json_type(j, '$.' || f), 'NULL') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'NULL')
-            FOR f IN ['Epoch', 'M', 'Peri', 'Node', 'i', 'e', 'n', 'a', 'H', 'G', 'rms',
-                      'Perihelion_dist', 'Aphelion_dist', 'Orbital_period']]) AS doubles_ok,
-        list_bool_and([coalesce(json_type(j, '$.' || f), 'NULL') IN ('UBIGINT', 'BIGINT', 'NULL')
-                       AND coalesce(TRY_CAST(json_extract(j, '$.' || f) AS BIGINT) BETWEEN -2147483648 AND 2147483647,
-                                    json_type(j, '$.' || f) = 'NULL' OR json_type(j, '$.' || f) IS NULL)
-            FOR f IN ['Num_obs', 'Num_opps', 'Arc_length']]) AS ints_ok,
-        coalesce(json_type(j, '$.Other_desigs'), 'NULL') = 'NULL'
-            OR (json_type(j, '$.Other_desigs') = 'ARRAY'
-                AND list_bool_and([coalesce(json_type(x), 'NULL') IN ('VARCHAR', 'NULL')
-                                   FOR x IN CAST(json_extract(j, '$.Other_desigs') AS JSON[])])) AS desigs_ok
-    FROM feed
-),
-accepted AS (
-    SELECT feed_file, line_no, published_at,
-        json_extract_string(j, '$.Number') AS Number,
-        json_extract_string(j, '$.Name') AS Name,
-        json_extract_string(j, '$.Principal_desig') AS Principal_desig,
-        CAST(json_extract(j, '$.Other_desigs') AS VARCHAR[]) AS Other_desigs,
-        CAST(json_extract(j, '$.Epoch') AS DOUBLE) AS Epoch,
-        CAST(json_extract(j, '$.M') AS DOUBLE) AS M,
-        CAST(json_extract(j, '$.Peri') AS DOUBLE) AS Peri,
-        CAST(json_extract(j, '$.Node') AS DOUBLE) AS Node,
-        CAST(json_extract(j, '$.i') AS DOUBLE) AS i,
-        CAST(json_extract(j, '$.e') AS DOUBLE) AS e,
-        CAST(json_extract(j, '$.n') AS DOUBLE) AS n,
-        CAST(json_extract(j, '$.a') AS DOUBLE) AS a,
-        CAST(json_extract(j, '$.H') AS DOUBLE) AS H,
-        CAST(json_extract(j, '$.G') AS DOUBLE) AS G,
-        CAST(json_extract(j, '$.Num_obs') AS INTEGER) AS Num_obs,
-        CAST(json_extract(j, '$.Num_opps') AS INTEGER) AS Num_opps,
-        json_extract_string(j, '$.Arc_years') AS Arc_years,
-        CAST(json_extract(j, '$.Arc_length') AS INTEGER) AS Arc_length,
-        CAST(json_extract(j, '$.rms') AS DOUBLE) AS rms,
-        json_extract_string(j, '$.U') AS U,
-        json_extract_string(j, '$.Last_obs') AS Last_obs,
-        CAST(json_extract(j, '$.Perihelion_dist') AS DOUBLE) AS Perihelion_dist,
-        CAST(json_extract(j, '$.Aphelion_dist') AS DOUBLE) AS Aphelion_dist,
-        CAST(json_extract(j, '$.Orbital_period') AS DOUBLE) AS Orbital_period,
-        json_extract_string(j, '$.Orbit_type') AS Orbit_type
-    FROM typed
-    WHERE is_object AND strings_ok AND doubles_ok AND ints_ok AND desigs_ok
-)"""
-
 CATALOG_SCAN_SQL = f"""
-WITH {_FEED_TYPED}
+WITH {FEED_ACCEPTED}
 SELECT * FROM accepted
 """
 
 ORBIT_VERSIONS_SQL = f"""
-WITH {_FEED_TYPED},
+WITH {FEED_ACCEPTED},
 keyed AS (
     SELECT *, CASE WHEN Number IS NOT NULL THEN substr(Number, 2, greatest(length(Number) - 2, 0))
                    ELSE Principal_desig END AS id
@@ -318,7 +265,7 @@ FROM versions
 """
 
 CATALOG_UPSERT_SQL = f"""
-WITH {_FEED_TYPED},
+WITH {FEED_ACCEPTED},
 feed_keyed AS (
     SELECT *, CASE WHEN Number IS NOT NULL THEN substr(Number, 2, greatest(length(Number) - 2, 0))
                    ELSE Principal_desig END AS id
