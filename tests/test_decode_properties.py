@@ -60,7 +60,7 @@ _date = st.builds(
 )
 
 
-@settings(max_examples=2, deadline=None, suppress_health_check=[HealthCheck.large_base_example, HealthCheck.too_slow, HealthCheck.data_too_large])
+@settings(max_examples=2, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.large_base_example, HealthCheck.too_slow, HealthCheck.data_too_large])
 @given(st.lists(st.tuples(_ids, _date, st.booleans()), min_size=300, max_size=300))
 def test_unnumbered_layout_matches_python(spark, rows):
     lines = []
@@ -76,7 +76,7 @@ def test_unnumbered_layout_matches_python(spark, rows):
         assert r["ts"] == py_ts(v[15:31]), v
 
 
-@settings(max_examples=2, deadline=None, suppress_health_check=[HealthCheck.large_base_example, HealthCheck.too_slow, HealthCheck.data_too_large])
+@settings(max_examples=2, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.large_base_example, HealthCheck.too_slow, HealthCheck.data_too_large])
 @given(st.lists(st.tuples(_ids, _date), min_size=300, max_size=300))
 def test_numbered_layout_matches_python(spark, rows):
     lines = [((pid + " " * 5)[:5] if len(pid) <= 5 else pid[:5]) + " " * 10 + date for pid, date in rows]

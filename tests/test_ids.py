@@ -77,7 +77,7 @@ _survey = st.builds(lambda n, s: f"{n:04d} {s}", st.integers(0, 9999), st.sample
 _number = st.integers(1, 619999).map(str)
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=1, deadline=None, derandomize=True)
 @given(st.lists(st.one_of(_provisional, _survey, _number), min_size=200, max_size=200))
 def test_pack_then_decode_round_trips(spark, ids):
     df = spark.createDataFrame([(i,) for i in ids], "id string")
