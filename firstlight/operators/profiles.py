@@ -192,6 +192,34 @@ def station_precision(usable: DataFrame) -> DataFrame:
     )
 
 
+def station_followup(usable: DataFrame) -> DataFrame:
+    """Per station: how soon after an object's first observation anywhere it observed it.
+
+    Lines fold to each object's first time, and to each object's first time
+    at each station; the two object-level tables are joined and the delays
+    in whole days summarised per station: objects observed, objects it saw
+    first (delay 0, ties shared), mean and greatest delay. All aggregates
+    are decomposable, so a station observing a quarter of all objects costs
+    one partial row per task.
+    """
+    first = usable.groupBy("layout", "packed_id").agg(F.min("ts").alias("first_ts"))
+    at_station = (
+        with_station(usable)
+        .where(F.col("station").isNotNull())
+        .groupBy("layout", "packed_id", "station")
+        .agg(F.min("ts").alias("station_ts"))
+    )
+    delays = at_station.join(first, on=["layout", "packed_id"]).withColumn(
+        "delay_days", F.floor((F.col("station_ts") - F.col("first_ts")) / 86400).cast("long")
+    )
+    return delays.groupBy("station").agg(
+        F.count(F.lit(1)).alias("objects"),
+        F.sum((F.col("station_ts") == F.col("first_ts")).cast("long")).alias("first_observer"),
+        F.avg("delay_days").alias("mean_delay_days"),
+        F.max("delay_days").alias("max_delay_days"),
+    )
+
+
 def top_n(df: DataFrame, n: int, order: list) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered 1..n as ``rank``.
 

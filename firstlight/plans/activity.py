@@ -101,6 +101,11 @@ def station_precision_by_year(spark: SparkSession, tables_dir: str) -> DataFrame
     return profiles.station_precision(_usable(spark, tables_dir))
 
 
+def station_followup_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How quickly each station followed up objects after their first observation anywhere."""
+    return profiles.station_followup(_usable(spark, tables_dir))
+
+
 def discovery_share_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's share of first observations per decade, both logs.
 
@@ -321,3 +326,20 @@ SELECT station, year, count(*) AS lines, avg(time_decimals) AS mean_time_decimal
        max(ra_decimals) AS max_ra_decimals
 FROM lines GROUP BY 1, 2
 """
+
+STATION_FOLLOWUP_DELAY_SQL = f"""
+WITH {DECODED_LINES},
+first AS (SELECT layout, id, min(ts) AS first_ts FROM usable GROUP BY 1, 2),
+at_station AS (
+    SELECT layout, id, {_STATION} AS station, min(ts) AS station_ts
+    FROM usable WHERE length(value) >= 80 GROUP BY 1, 2, 3
+),
+delays AS (
+    SELECT s.station, s.station_ts, f.first_ts,
+           CAST(floor((s.station_ts - f.first_ts) / 86400.0) AS BIGINT) AS delay_days
+    FROM at_station s JOIN first f ON f.layout = s.layout AND f.id = s.id
+)
+SELECT station, count(*) AS objects, count(*) FILTER (WHERE station_ts = first_ts) AS first_observer,
+       avg(delay_days) AS mean_delay_days, max(delay_days) AS max_delay_days
+FROM delays GROUP BY station
+"""
