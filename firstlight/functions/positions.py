@@ -14,38 +14,60 @@ from pyspark.sql import functions as F
 
 RA_FIELD = (33, 12)
 DEC_FIELD = (45, 12)
-RA_PATTERN = r"^[0-9]{2} [0-9]{2} [0-9]{2}(\.[0-9]+)? *\z"
-DEC_PATTERN = r"^[+-][0-9]{2} [0-9]{2} [0-9]{2}(\.[0-9]+)? *\z"
+# Valid fields, ranges included: hours 00-23, minutes and seconds 00-59,
+# declination degrees 00-89 (or exactly 90 00 00).
+RA_PATTERN = r"^([01][0-9]|2[0-3]) [0-5][0-9] [0-5][0-9](\.[0-9]+)? *\z"
+DEC_PATTERN = r"^[+-]([0-8][0-9] [0-5][0-9] [0-5][0-9](\.[0-9]+)?|90 00 00(\.0+)?) *\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ra_degrees(value: Column | str = "value") -> Column:
-    """Right ascension in degrees, or null when the field is not a valid ``HH MM SS.s``."""
-    v = _col(value)
-    start, width = RA_FIELD
-    field = F.substring(v, start, width)
+def _field(value: Column | str, spec: tuple[int, int]) -> Column:
+    start, width = spec
+    return F.substring(_col(value), start, width)
+
+
+def has_ra(value: Column | str = "value") -> Column:
+    """True when the right ascension field is valid."""
+    return F.coalesce(_field(value, RA_FIELD).rlike(RA_PATTERN), F.lit(False))
+
+
+def has_position(value: Column | str = "value") -> Column:
+    """True when both the right ascension and the declination fields are valid."""
+    return F.coalesce(
+        _field(value, RA_FIELD).rlike(RA_PATTERN) & _field(value, DEC_FIELD).rlike(DEC_PATTERN), F.lit(False)
+    )
+
+
+def valid_ra_degrees(value: Column | str = "value") -> Column:
+    """Right ascension in degrees of a line already known to satisfy :func:`has_position`."""
+    field = _field(value, RA_FIELD)
     h = F.substring(field, 1, 2).try_cast("double")
     m = F.substring(field, 4, 2).try_cast("double")
     s = F.trim(F.substring(field, 7, 6)).try_cast("double")
-    ok = field.rlike(RA_PATTERN) & (h < 24) & (m < 60) & (s < 60)
-    return F.when(ok, (h + m / 60 + s / 3600) * 15)
+    return (h + m / 60 + s / 3600) * 15
 
 
-def dec_degrees(value: Column | str = "value") -> Column:
-    """Declination in degrees, or null when the field is not a valid ``sDD MM SS.s``."""
-    v = _col(value)
-    start, width = DEC_FIELD
-    field = F.substring(v, start, width)
+def valid_dec_degrees(value: Column | str = "value") -> Column:
+    """Declination in degrees of a line already known to satisfy :func:`has_position`."""
+    field = _field(value, DEC_FIELD)
     sign = F.when(F.substring(field, 1, 1) == F.lit("-"), F.lit(-1.0)).otherwise(F.lit(1.0))
     d = F.substring(field, 2, 2).try_cast("double")
     m = F.substring(field, 5, 2).try_cast("double")
     s = F.trim(F.substring(field, 8, 5)).try_cast("double")
-    degrees = d + m / 60 + s / 3600
-    ok = field.rlike(DEC_PATTERN) & (m < 60) & (s < 60) & (degrees <= 90)
-    return F.when(ok, sign * degrees)
+    return sign * (d + m / 60 + s / 3600)
+
+
+def ra_degrees(value: Column | str = "value") -> Column:
+    """Right ascension in degrees, or null when the field is not a valid ``HH MM SS.s``."""
+    return F.when(_field(value, RA_FIELD).rlike(RA_PATTERN), valid_ra_degrees(value))
+
+
+def dec_degrees(value: Column | str = "value") -> Column:
+    """Declination in degrees, or null when the field is not a valid ``sDD MM SS.s``."""
+    return F.when(_field(value, DEC_FIELD).rlike(DEC_PATTERN), valid_dec_degrees(value))
 
 
 def separation_arcsec(ra1: Column, dec1: Column, ra2: Column, dec2: Column) -> Column:

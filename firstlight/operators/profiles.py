@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from firstlight.functions.ids import decode_packed_id
 from firstlight.functions.lines import obs_type, station_field
-from firstlight.functions.positions import dec_degrees, ra_degrees, separation_arcsec
+from firstlight.functions.positions import (
+    has_position,
+    has_ra,
+    separation_arcsec,
+    valid_dec_degrees,
+    valid_ra_degrees,
+)
 from firstlight.functions.times import epoch_day, utc_date, utc_year
 
 
@@ -107,25 +113,30 @@ def tracklet_motion(usable: DataFrame) -> DataFrame:
     The earliest and latest positioned lines of a tracklet give the arc in
     arcseconds and the rate in arcseconds per minute; tracklets with fewer
     than two distinct times have no row. Deleted observations (type ``X``)
-    and lines without a valid position are left out. Both ends come from
-    ``min``/``max`` over ``(ts, value, ra, dec)`` structs, partial
-    aggregates like every other per-object profile; the line text breaks
-    ties between lines of the same time.
+    and lines without a valid position are left out. Lines at the same time
+    fold first (the smallest position at that time for the start, the
+    greatest for the end), then each tracklet keeps its first and last
+    time: two partial aggregates over narrow rows.
     """
+    keys = ["layout", "packed_id", "station", "night"]
+    # Filter on the pattern tests first, then parse each position once.
     positioned = (
         with_station(usable)
-        .where(obs_type("value") != F.lit("X"))
-        .withColumn("ra", ra_degrees("value"))
-        .withColumn("dec", dec_degrees("value"))
-        .where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
+        .where((obs_type("value") != F.lit("X")) & has_position("value"))
+        .withColumn("ra", valid_ra_degrees("value"))
+        .withColumn("dec", valid_dec_degrees("value"))
+        .withColumn("night", utc_date("ts"))
     )
-    ends = positioned.groupBy("layout", "packed_id", "station", utc_date("ts").alias("night")).agg(
-        F.min(F.struct("ts", "value", "ra", "dec")).alias("a"),
-        F.max(F.struct("ts", "value", "ra", "dec")).alias("b"),
-        F.count_distinct("ts").alias("times"),
+    per_time = positioned.groupBy(*keys, "ts").agg(
+        F.min(F.struct("ra", "dec")).alias("lo"), F.max(F.struct("ra", "dec")).alias("hi")
+    )
+    ends = per_time.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("times"),
+        F.min(F.struct("ts", "lo")).alias("a"),
+        F.max(F.struct("ts", "hi")).alias("b"),
     )
     ends = ends.where(F.col("times") >= 2)
-    arc = separation_arcsec(F.col("a.ra"), F.col("a.dec"), F.col("b.ra"), F.col("b.dec"))
+    arc = separation_arcsec(F.col("a.lo.ra"), F.col("a.lo.dec"), F.col("b.hi.ra"), F.col("b.hi.dec"))
     minutes = (F.col("b.ts") - F.col("a.ts")) / 60
     return ends.select(
         "layout",
@@ -178,7 +189,7 @@ def station_precision(usable: DataFrame) -> DataFrame:
     on lines whose right ascension is valid. Averages and the maximum show
     how a station's astrometry sharpened over the years.
     """
-    lines = with_station(usable).where(F.col("station").isNotNull() & ra_degrees("value").isNotNull())
+    lines = with_station(usable).where(F.col("station").isNotNull() & has_ra("value"))
     time_decimals = F.length(F.rtrim(F.substring("value", 27, 6)))
     ra_decimals = F.when(
         F.substring("value", 41, 1) == F.lit("."), F.length(F.rtrim(F.substring("value", 42, 3)))

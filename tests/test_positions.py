@@ -67,8 +67,9 @@ def test_tracklet_motion_matches_python(spark, sf001):
     for key, g in lines.groupby(["layout", "id", "station", "night"], dropna=False):
         if g.ts.nunique() < 2:
             continue
-        g = g.sort_values(["ts", "value"])
-        a, b = g.iloc[0], g.iloc[-1]
+        start = g[g.ts == g.ts.min()].sort_values(["ra", "dec"]).iloc[0]
+        end = g[g.ts == g.ts.max()].sort_values(["ra", "dec"]).iloc[-1]
+        a, b = start, end
         d1, d2 = math.radians(a.dec), math.radians(b.dec)
         hav = math.sin((d2 - d1) / 2) ** 2 + math.cos(d1) * math.cos(d2) * math.sin(math.radians(b.ra - a.ra) / 2) ** 2
         arc = math.degrees(2 * math.asin(math.sqrt(min(hav, 1.0)))) * 3600
