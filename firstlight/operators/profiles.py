@@ -231,6 +231,49 @@ def station_followup(usable: DataFrame) -> DataFrame:
     )
 
 
+def observing_sessions(usable: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """Runs of observed UTC nights per object, broken where nights are more than ``max_gap_days`` apart.
+
+    Lines fold to one row per object and night (lines that night), then a
+    window over each object's nights numbers the sessions; the window holds
+    one row per observed night, a size bounded by the calendar. Stations per
+    session are counted from a separate partial aggregate over (object,
+    night, station), joined on the object-level session table.
+    """
+    day = epoch_day("ts")
+    nights = usable.groupBy("layout", "packed_id", day.alias("day")).agg(F.count(F.lit(1)).alias("lines"))
+    order = Window.partitionBy("layout", "packed_id").orderBy("day")
+    starts = (F.col("day") - F.lag("day").over(order) > max_gap_days) | F.lag("day").over(order).isNull()
+    numbered = nights.withColumn("session", F.sum(starts.cast("int")).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ))
+    sessions = numbered.groupBy("layout", "packed_id", "session").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("nights"),
+        F.sum("lines").alias("lines"),
+    )
+    station_days = (
+        with_station(usable)
+        .where(F.col("station").isNotNull())
+        .select("layout", "packed_id", day.alias("day"), "station")
+        .distinct()
+    )
+    per_station = station_days.join(numbered.select("layout", "packed_id", "day", "session"), on=["layout", "packed_id", "day"])
+    stations = per_station.groupBy("layout", "packed_id", "session").agg(F.count_distinct("station").alias("stations"))
+    out = sessions.join(stations, on=["layout", "packed_id", "session"], how="left")
+    return out.select(
+        "layout",
+        decode_packed_id("packed_id").alias("id"),
+        F.col("session").cast("int").alias("session"),
+        F.date_from_unix_date("first_day").alias("first_night"),
+        F.date_from_unix_date("last_day").alias("last_night"),
+        "nights",
+        "lines",
+        F.coalesce(F.col("stations"), F.lit(0)).cast("long").alias("stations"),
+    )
+
+
 def top_n(df: DataFrame, n: int, order: list) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered 1..n as ``rank``.
 

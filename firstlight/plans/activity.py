@@ -106,6 +106,14 @@ def station_followup_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.station_followup(_usable(spark, tables_dir))
 
 
+SESSION_GAP_DAYS = 30
+
+
+def observing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow-up sessions of each object: runs of nights at most 30 days apart."""
+    return profiles.observing_sessions(_usable(spark, tables_dir), SESSION_GAP_DAYS)
+
+
 def discovery_share_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's share of first observations per decade, both logs.
 
@@ -343,3 +351,28 @@ SELECT station, count(*) AS objects, count(*) FILTER (WHERE station_ts = first_t
        avg(delay_days) AS mean_delay_days, max(delay_days) AS max_delay_days
 FROM delays GROUP BY station
 """
+
+OBSERVING_SESSIONS_SQL = f"""
+WITH {DECODED_LINES},
+nights AS (SELECT layout, id, {_DAY} AS day, count(*) AS lines FROM usable GROUP BY 1, 2, 3),
+marked AS (
+    SELECT *, CASE WHEN lag(day) OVER w IS NULL OR day - lag(day) OVER w > 30 THEN 1 ELSE 0 END AS starts
+    FROM nights WINDOW w AS (PARTITION BY layout, id ORDER BY day)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY layout, id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              AS session
+    FROM marked
+),
+station_days AS (
+    SELECT DISTINCT layout, id, {_DAY} AS day, {_STATION} AS station FROM usable WHERE length(value) >= 80
+)
+SELECT n.layout, n.id, CAST(n.session AS INTEGER) AS session,
+       DATE '1970-01-01' + CAST(min(n.day) AS INTEGER) AS first_night,
+       DATE '1970-01-01' + CAST(max(n.day) AS INTEGER) AS last_night,
+       count(*) AS nights, sum(n.lines) AS lines,
+       (SELECT count(DISTINCT s.station) FROM station_days s JOIN numbered m
+            ON m.layout = s.layout AND m.id = s.id AND m.day = s.day
+        WHERE m.layout = n.layout AND m.id = n.id AND m.session = n.session) AS stations
+FROM numbered n GROUP BY n.layout, n.id, n.session
+"""

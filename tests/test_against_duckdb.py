@@ -59,6 +59,7 @@ CASES = {
     "object_arc_growth": (activity.object_arc_growth, activity.OBJECT_ARC_GROWTH_SQL),
     "station_precision_by_year": (activity.station_precision_by_year, activity.STATION_PRECISION_BY_YEAR_SQL),
     "station_followup_delay": (activity.station_followup_delay, activity.STATION_FOLLOWUP_DELAY_SQL),
+    "observing_sessions": (activity.observing_sessions, activity.OBSERVING_SESSIONS_SQL),
     "feed_republication_lag": (crosscheck.feed_republication_lag, crosscheck.FEED_REPUBLICATION_LAG_SQL),
     "unmatched_observed_ids": (crosscheck.unmatched_observed_ids, crosscheck.UNMATCHED_OBSERVED_IDS_SQL),
     "unobserved_catalog_records": (crosscheck.unobserved_catalog_records, crosscheck.UNOBSERVED_CATALOG_RECORDS_SQL),
