@@ -113,3 +113,31 @@ def test_watermark_drops_lines_that_arrive_too_late(spark, scratch):
     counts = {(r["hour_start"].day, r["lines"]) for r in spark.read.parquet(out).collect()}
     # The 10 January hour was closed before its late copy arrived, which is dropped.
     assert (10, 1) in counts and (10, 2) not in counts and (20, 1) in counts
+
+
+def test_nightly_counts_survive_a_restart(spark, sf001, scratch):
+    from firstlight.functions.lines import UNNUMBERED
+    from firstlight.functions.times import epoch_seconds, utc_year
+
+    t = ArchiveTables(spark, sf001)
+    landing = {layout: os.path.join(scratch, layout) for layout in (NUMBERED, UNNUMBERED)}
+
+    def land(years: range) -> None:
+        for layout, path in landing.items():
+            log = t.log(layout).withColumn("ry", utc_year(epoch_seconds("received_at")))
+            part = log.where(F.col("ry").between(years.start, years.stop - 1)).repartition("ry")
+            part.write.mode("append").partitionBy("ry").parquet(path)
+
+    def stream():
+        return _stream(spark, landing[NUMBERED]).select(F.lit(NUMBERED).alias("layout"), "*").unionByName(
+            _stream(spark, landing[UNNUMBERED]).select(F.lit(UNNUMBERED).alias("layout"), "*")
+        )
+
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    land(range(1998, 2010))
+    sjobs.run_nightly_counts(stream(), table, ckpt)
+    land(range(2010, 2027))
+    sjobs.run_nightly_counts(stream(), table, ckpt)
+    got = versions.read_latest(spark, table).select("night", "numbered_lines", "unnumbered_lines").collect()
+    expected = sjobs.nightly_counts(t.logs()).collect()
+    assert multiset(got) == multiset(expected)
