@@ -9,6 +9,7 @@ from firstlight.sources.catalog import (
 from firstlight.sources.logs import (
     LOG_SCHEMA,
     read_log,
+    read_log_stream,
     read_log_text,
     read_logs,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "read_catalog_json",
     "read_csv",
     "read_log",
+    "read_log_stream",
     "read_log_text",
     "read_logs",
     "write_buckets",

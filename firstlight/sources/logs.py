@@ -38,6 +38,18 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landing folder (or glob) of Parquet delivery files as a stream with the log schema.
+
+    Files are picked up in the order they arrive; ``max_files_per_trigger``
+    bounds how many one micro-batch takes.
+    """
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def with_layout(df: DataFrame, layout: str) -> DataFrame:
     """Prefix a log with its layout name as column ``layout``."""
     return df.select(F.lit(layout).alias("layout"), *df.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from firstlight.functions.lines import NUMBERED, UNNUMBERED
 from firstlight.sources.catalog import read_catalog
-from firstlight.sources.logs import LOG_SCHEMA, read_log, with_layout
+from firstlight.sources.logs import read_log, read_log_stream, with_layout
 
 FEED_SCHEMA = T.StructType(
     [
@@ -60,7 +60,7 @@ class ArchiveTables:
     def log_stream(self, layout: str) -> DataFrame:
         """One log read as a stream of files in arrival order."""
         # A file source watches a folder or a glob; the glob names the log's files.
-        return self.spark.readStream.schema(LOG_SCHEMA).parquet(self.path(f"{layout}_obs") + "*")
+        return read_log_stream(self.spark, self.path(f"{layout}_obs") + "*")
 
     def catalog(self) -> DataFrame:
         return read_catalog(self.spark, self.path("orbit_catalog"), format="parquet")

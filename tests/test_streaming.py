@@ -10,7 +10,7 @@ from firstlight.functions.lines import NUMBERED, station_field
 from firstlight.operators.decode import usable_lines
 from firstlight.plans import discovery, jobs
 from firstlight.sources import versions
-from firstlight.sources.logs import LOG_SCHEMA
+from firstlight.sources.logs import read_log_stream
 from firstlight.sources.sinks import read_buckets
 from firstlight.sources.tables import ArchiveTables
 from firstlight.streaming import jobs as sjobs
@@ -27,7 +27,7 @@ def _land_deliveries(spark, t: ArchiveTables, landing: str, years: range) -> Non
 
 
 def _stream(spark, landing):
-    return spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 5).parquet(landing + "/*/*.parquet")
+    return read_log_stream(spark, landing + "/*/*.parquet", max_files_per_trigger=5)
 
 
 def test_first_observations_survive_a_restart(spark, sf001, scratch):
