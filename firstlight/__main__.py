@@ -7,8 +7,12 @@
 Subcommands: ``discovery`` (first observations joined to the catalog, written
 as headerless CSV, with totals printed), ``weekday`` (discoveries per UTC
 weekday and their summary, printed), ``split`` (one folder of raw lines per
-year bucket). The session comes from ``spark-submit``; nothing here sets a
-master.
+year bucket), and the streaming jobs ``stream-first`` (first observations
+kept current), ``stream-discovery`` (the discovery table kept current) and
+``stream-split`` (year buckets appended as deliveries land), which read a
+landing folder of Parquet delivery files and run until stopped, or with
+``--once`` until what has arrived is processed. The session comes from
+``spark-submit``; nothing here sets a master.
 """
 
 from __future__ import annotations
@@ -22,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from firstlight.functions.lines import LAYOUTS
 from firstlight.plans import jobs
 from firstlight.sources.catalog import read_catalog
-from firstlight.sources.logs import read_log, read_log_text
+from firstlight.sources.logs import read_log, read_log_stream, read_log_text
+from firstlight.streaming import jobs as streaming
 
 
 def _log(spark: SparkSession, args) -> DataFrame:
@@ -67,7 +72,32 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--last-year", type=int)
     s.add_argument("--replace", action="store_true")
 
+    def stream_args(p):
+        p.add_argument("--landing", required=True, help="folder or glob of Parquet delivery files")
+        p.add_argument("--layout", choices=LAYOUTS, default="numbered")
+        p.add_argument("--checkpoint", required=True, help="stream state and progress (shared storage)")
+        p.add_argument("--max-files", type=int, help="delivery files per micro-batch")
+        p.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+
+    sf = sub.add_parser("stream-first", help="keep the first-observation table current")
+    stream_args(sf)
+    sf.add_argument("--table", required=True)
+
+    sd = sub.add_parser("stream-discovery", help="keep the discovery table current")
+    stream_args(sd)
+    sd.add_argument("--table", required=True)
+    sd.add_argument("--catalog", required=True)
+    sd.add_argument("--catalog-format", choices=["json", "parquet"], default="json")
+    sd.add_argument("--json-lines", action="store_true")
+
+    ss = sub.add_parser("stream-split", help="append arriving lines to year buckets")
+    stream_args(ss)
+    ss.add_argument("--out", required=True)
+    ss.add_argument("--first-year", type=int, default=2000)
+
     args = parser.parse_args(argv)
+    if args.command.startswith("stream-"):
+        return _run_stream(args)
     spark = SparkSession.builder.appName(f"firstlight-{args.command}").getOrCreate()
     lines = _log(spark, args)
     if args.command == "discovery":
@@ -90,5 +120,20 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _run_stream(args) -> int:
+    spark = SparkSession.builder.appName(f"firstlight-{args.command}").getOrCreate()
+    lines = read_log_stream(spark, args.landing, args.max_files)
+    common = {"available_now": args.once, "wait": True}
+    if args.command == "stream-first":
+        streaming.run_first_observations(lines, args.table, args.checkpoint, layout=args.layout, **common)
+    elif args.command == "stream-discovery":
+        streaming.run_discovery_table(
+            lines, _catalog(spark, args), args.table, args.checkpoint, layout=args.layout, **common
+        )
+    else:
+        streaming.run_year_split(lines, args.out, args.checkpoint, first_year=args.first_year, **common)
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -141,3 +141,17 @@ def test_nightly_counts_survive_a_restart(spark, sf001, scratch):
     got = versions.read_latest(spark, table).select("night", "numbered_lines", "unnumbered_lines").collect()
     expected = sjobs.nightly_counts(t.logs()).collect()
     assert multiset(got) == multiset(expected)
+
+
+def test_command_line_stream_once(spark, sf001, scratch):
+    from firstlight.__main__ import main
+
+    t = ArchiveTables(spark, sf001)
+    landing = os.path.join(scratch, "landing")
+    _land_deliveries(spark, t, landing, range(1998, 2027))
+    table = os.path.join(scratch, "table")
+    args = ["stream-first", "--landing", landing + "/*/*.parquet", "--checkpoint", os.path.join(scratch, "ckpt"),
+            "--table", table, "--max-files", "10", "--once"]
+    assert main(args) == 0
+    got = versions.read_latest(spark, table).collect()
+    assert multiset(got) == multiset(discovery.first_observations(spark, sf001).collect())
