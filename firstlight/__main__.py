@@ -1,9 +1,11 @@
 """Run the archive's batch jobs from the command line.
 
-    spark-submit --py-files firstlight.zip -m firstlight discovery \\
+    spark-submit --py-files firstlight.zip firstlight/__main__.py discovery \\
         --log obs.txt --log-format text --catalog orbits.json --catalog-format json \\
         --layout numbered --out discoveries --quarantine quarantine
 
+or, locally, ``python -m firstlight discovery ...``.
+
 Subcommands: ``discovery`` (first observations joined to the catalog, written
 as headerless CSV, with totals printed), ``weekday`` (discoveries per UTC
 weekday and their summary, printed), ``split`` (one folder of raw lines per
@@ -12,7 +14,8 @@ kept current), ``stream-discovery`` (the discovery table kept current) and
 ``stream-split`` (year buckets appended as deliveries land), which read a
 landing folder of Parquet delivery files and run until stopped, or with
 ``--once`` until what has arrived is processed. The session comes from
-``spark-submit``; nothing here sets a master.
+``spark-submit`` (or local mode under ``python -m``); nothing here sets a
+master.
 """
 
 from __future__ import annotations
