@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstlight.functions.lines import DATE_OFFSET, date_field
-from firstlight.functions.times import event_seconds, iso_text, utc_weekday, utc_year
+from firstlight.functions.times import (
+    event_seconds,
+    is_valid_date,
+    iso_text,
+    utc_weekday,
+    utc_year,
+    valid_event_seconds,
+)
 from firstlight.operators import decode
 from firstlight.plans.sql import DECODED_LINES
 from firstlight.sources.sinks import write_table
@@ -45,8 +52,9 @@ def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC ISO time, weekday and year of every distinct valid date text of both logs."""
     logs = ArchiveTables(spark, tables_dir).logs()
-    texts = logs.select(date_field("value").alias("date_text")).distinct()
-    dated = texts.withColumn("ts", event_seconds("date_text")).where(F.col("ts").isNotNull())
+    # Invalid dates are dropped before the distinct, so they never reach the shuffle.
+    texts = logs.where(is_valid_date("value", DATE_OFFSET)).select(date_field("value").alias("date_text")).distinct()
+    dated = texts.withColumn("ts", valid_event_seconds("date_text"))
     return dated.select(
         "date_text",
         "ts",
