@@ -15,6 +15,14 @@ from firstlight.streaming import jobs
 from firstlight.workspace import fresh_folder
 
 
+def _state_partitions(spark: SparkSession) -> int | None:
+    """State partitions for a new stream: the cluster's default parallelism."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def _both_logs_stream(t: ArchiveTables) -> DataFrame:
     return with_layout(t.log_stream(NUMBERED), NUMBERED).unionByName(
         with_layout(t.log_stream(UNNUMBERED), UNNUMBERED)
@@ -27,7 +35,9 @@ def streaming_first_observation(spark: SparkSession, tables_dir: str) -> DataFra
     root = fresh_folder(spark, "stream-first-obs")
     lines = t.log_stream(NUMBERED)
     jobs.quarantine_stream(lines, NUMBERED, f"{root}/quarantine", f"{root}/checkpoints/quarantine")
-    jobs.run_first_observations(lines, f"{root}/table", f"{root}/checkpoints/table")
+    jobs.run_first_observations(
+        lines, f"{root}/table", f"{root}/checkpoints/table", state_partitions=_state_partitions(spark)
+    )
     return versions.read_latest(spark, f"{root}/table").select("id", "first_ts")
 
 
@@ -43,7 +53,10 @@ def streaming_discovery_table(spark: SparkSession, tables_dir: str) -> DataFrame
     """Stream the numbered log into a discovery table joined to the catalog; return the table."""
     t = ArchiveTables(spark, tables_dir)
     root = fresh_folder(spark, "stream-discovery")
-    jobs.run_discovery_table(t.log_stream(NUMBERED), t.catalog(), f"{root}/table", f"{root}/checkpoints/table")
+    jobs.run_discovery_table(
+        t.log_stream(NUMBERED), t.catalog(), f"{root}/table", f"{root}/checkpoints/table",
+        state_partitions=_state_partitions(spark),
+    )
     return versions.read_latest(spark, f"{root}/table")
 
 
@@ -51,7 +64,9 @@ def streaming_nightly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream both logs into per-night line counts; return the table."""
     t = ArchiveTables(spark, tables_dir)
     root = fresh_folder(spark, "stream-nightly")
-    jobs.run_nightly_counts(_both_logs_stream(t), f"{root}/table", f"{root}/checkpoints/table")
+    jobs.run_nightly_counts(
+        _both_logs_stream(t), f"{root}/table", f"{root}/checkpoints/table", state_partitions=_state_partitions(spark)
+    )
     return versions.read_latest(spark, f"{root}/table").select("night", "numbered_lines", "unnumbered_lines")
 
 
@@ -59,7 +74,9 @@ def watermarked_station_counts(spark: SparkSession, tables_dir: str) -> DataFram
     """Stream both logs into closed station-hour counts; return what was emitted."""
     t = ArchiveTables(spark, tables_dir)
     root = fresh_folder(spark, "stream-station-hours")
-    jobs.run_station_hour_counts(_both_logs_stream(t), f"{root}/counts", f"{root}/checkpoints/counts")
+    jobs.run_station_hour_counts(
+        _both_logs_stream(t), f"{root}/counts", f"{root}/checkpoints/counts", state_partitions=_state_partitions(spark)
+    )
     return spark.read.parquet(f"{root}/counts")
 
 

@@ -16,6 +16,24 @@ from firstlight.sources import versions
 from firstlight.sources.catalog import CATALOG_COLUMNS
 
 
+def _start(writer, state_partitions: int | None, session, path: str | None = None) -> StreamingQuery:
+    """Start a streaming query, fixing its number of state partitions when given.
+
+    A stream keeps the shuffle partition count it first ran with in its
+    checkpoint, so it is chosen here deliberately: the session setting is
+    changed only while the query starts (the query takes a copy of the
+    session's settings) and restored at once.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = session.conf.get(key)
+    if state_partitions is not None:
+        session.conf.set(key, str(state_partitions))
+    try:
+        return writer.start(path) if path is not None else writer.start()
+    finally:
+        session.conf.set(key, previous)
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -56,7 +74,7 @@ def quarantine_stream(
     """Append undecodable lines of a stream, with their reason, to a Parquet table."""
     bad = malformed_lines(lines, layout).withColumn("layout", F.lit(layout))
     writer = bad.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(_trigger(writer, available_now).start(path), wait)
+    return _run(_start(_trigger(writer, available_now), None, lines.sparkSession, path), wait)
 
 
 def first_observation_updates(lines: DataFrame, layout: str = NUMBERED) -> DataFrame:
@@ -76,6 +94,7 @@ def run_first_observations(
     layout: str = NUMBERED,
     available_now: bool = True,
     wait: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain the first-observation table (versioned, upserted by id) from a line stream."""
     writer = (
@@ -84,7 +103,7 @@ def run_first_observations(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert_into(table_root, ["id"]))
     )
-    return _run(_trigger(writer, available_now).start(), wait)
+    return _run(_start(_trigger(writer, available_now), state_partitions, lines.sparkSession), wait)
 
 
 def run_discovery_table(
@@ -95,6 +114,7 @@ def run_discovery_table(
     layout: str = NUMBERED,
     available_now: bool = True,
     wait: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the discovery table current as lines stream in.
 
@@ -125,7 +145,7 @@ def run_discovery_table(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
     )
-    return _run(_trigger(writer, available_now).start(), wait)
+    return _run(_start(_trigger(writer, available_now), state_partitions, lines.sparkSession), wait)
 
 
 def run_year_split(
@@ -163,7 +183,12 @@ def nightly_counts(logs: DataFrame) -> DataFrame:
 
 
 def run_nightly_counts(
-    logs: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, wait: bool = True
+    logs: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    wait: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain per-night line counts of both logs, upserted by night."""
     writer = (
@@ -172,7 +197,7 @@ def run_nightly_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert_into(table_root, ["night"]))
     )
-    return _run(_trigger(writer, available_now).start(), wait)
+    return _run(_start(_trigger(writer, available_now), state_partitions, logs.sparkSession), wait)
 
 
 def station_hour_counts(logs: DataFrame, delay: str = "2 days") -> DataFrame:
@@ -200,7 +225,13 @@ def station_hour_counts(logs: DataFrame, delay: str = "2 days") -> DataFrame:
 
 
 def run_station_hour_counts(
-    logs: DataFrame, path: str, checkpoint: str, delay: str = "2 days", available_now: bool = True, wait: bool = True
+    logs: DataFrame,
+    path: str,
+    checkpoint: str,
+    delay: str = "2 days",
+    available_now: bool = True,
+    wait: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append closed station-hours to a Parquet table."""
     writer = (
@@ -209,4 +240,4 @@ def run_station_hour_counts(
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
-    return _run(_trigger(writer, available_now).start(path), wait)
+    return _run(_start(_trigger(writer, available_now), state_partitions, logs.sparkSession, path), wait)
