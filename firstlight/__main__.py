@@ -81,6 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--checkpoint", required=True, help="stream state and progress (shared storage)")
         p.add_argument("--max-files", type=int, help="delivery files per micro-batch")
         p.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+        p.add_argument("--state-partitions", type=int, help="state partitions of a new stream (fixed once it runs)")
 
     sf = sub.add_parser("stream-first", help="keep the first-observation table current")
     stream_args(sf)
@@ -127,11 +128,12 @@ def _run_stream(args) -> int:
     spark = SparkSession.builder.appName(f"firstlight-{args.command}").getOrCreate()
     lines = read_log_stream(spark, args.landing, args.max_files)
     common = {"available_now": args.once, "wait": True}
+    stateful = {**common, "state_partitions": args.state_partitions}
     if args.command == "stream-first":
-        streaming.run_first_observations(lines, args.table, args.checkpoint, layout=args.layout, **common)
+        streaming.run_first_observations(lines, args.table, args.checkpoint, layout=args.layout, **stateful)
     elif args.command == "stream-discovery":
         streaming.run_discovery_table(
-            lines, _catalog(spark, args), args.table, args.checkpoint, layout=args.layout, **common
+            lines, _catalog(spark, args), args.table, args.checkpoint, layout=args.layout, **stateful
         )
     else:
         streaming.run_year_split(lines, args.out, args.checkpoint, first_year=args.first_year, **common)

@@ -151,7 +151,7 @@ def test_command_line_stream_once(spark, sf001, scratch):
     _land_deliveries(spark, t, landing, range(1998, 2027))
     table = os.path.join(scratch, "table")
     args = ["stream-first", "--landing", landing + "/*/*.parquet", "--checkpoint", os.path.join(scratch, "ckpt"),
-            "--table", table, "--max-files", "10", "--once"]
+            "--table", table, "--max-files", "10", "--once", "--state-partitions", "4"]
     assert main(args) == 0
     got = versions.read_latest(spark, table).collect()
     assert multiset(got) == multiset(discovery.first_observations(spark, sf001).collect())
