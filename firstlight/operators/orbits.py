@@ -32,19 +32,21 @@ def element_points(catalog: DataFrame, max_a: float = 6.0) -> DataFrame:
     ).select("a", "e", F.sin(F.radians("i")).alias("s"))
 
 
-def _nearest(centres: Sequence[tuple[float, float, float]]) -> Column:
-    """Index of the nearest centre, ties to the lower index, as one expression."""
-    def dist(c):
-        return (F.col("a") - c[0]) ** 2 + (F.col("e") - c[1]) ** 2 + (F.col("s") - c[2]) ** 2
+def _distances(centres: Sequence[tuple[float, float, float]], prefix: str) -> list[Column]:
+    """Squared distances of ``a, e, s`` to each centre, as columns ``<prefix><j>``."""
+    return [
+        ((F.col("a") - c[0]) ** 2 + (F.col("e") - c[1]) ** 2 + (F.col("s") - c[2]) ** 2).alias(f"{prefix}{j}")
+        for j, c in enumerate(centres)
+    ]
+
 
-    best_idx: Column = F.lit(0)
-    best_d: Column = dist(centres[0])
-    for k in range(1, len(centres)):
-        d = dist(centres[k])
-        closer = d < best_d
-        best_idx = F.when(closer, F.lit(k)).otherwise(best_idx)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return best_idx
+def _nearest(k: int, prefix: str) -> Column:
+    """Index of the nearest centre from distance columns, ties to the lower index."""
+    best = F.least(*[F.col(f"{prefix}{j}") for j in range(k)])
+    pick = F.when(F.col(f"{prefix}0") == best, F.lit(0))
+    for j in range(1, k):
+        pick = pick.when(F.col(f"{prefix}{j}") == best, F.lit(j))
+    return pick
 
 
 @dataclass(frozen=True)
@@ -63,38 +65,39 @@ def kmeans(
 
     Each round is one distributed aggregate: every point is assigned to its
     nearest centre by a built-in expression (the centres are k literals),
-    then sums and counts per cluster are combined with partial aggregation.
-    Only k rows reach the driver per round. The same pass also counts points
+    then per-cluster sums and counts are combined as one global aggregate
+    with partial aggregation in every task. One row of 4k sums reaches the
+    driver per round. The same pass also counts points
     whose assignment moved since the previous centres, and the loop stops
     when none did. A centre without points stays where it is.
     """
     cur = [tuple(c) for c in centres]
+    k = len(cur)
     prev: list[tuple[float, float, float]] | None = None
-    members = [0] * len(cur)
+    members = [0] * k
     for rnd in range(1, max_rounds + 1):
-        assign = _nearest(cur)
-        moved = (assign != _nearest(prev)).cast("int") if prev is not None else F.lit(1)
-        stats = (
-            points.select(assign.alias("k"), "a", "e", "s", moved.alias("moved"))
-            .groupBy("k")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum("a").alias("sa"),
-                F.sum("e").alias("se"),
-                F.sum("s").alias("ss"),
-                F.sum("moved").alias("moved"),
-            )
-            .collect()
-        )
-        by_k = {r["k"]: r for r in stats}
-        members = [int(by_k[k]["n"]) if k in by_k else 0 for k in range(len(cur))]
-        total_moved = sum(int(r["moved"]) for r in stats)
-        if prev is not None and total_moved == 0:
+        # Distances are projected once, so each nearest-centre test stays linear in k.
+        dists = points.select("a", "e", "s", *_distances(cur, "d"), *(_distances(prev, "p") if prev else []))
+        moved = (_nearest(k, "d") != _nearest(k, "p")).cast("int") if prev is not None else F.lit(1)
+        # One global aggregate of per-cluster sums: k is small, so no keyed shuffle is needed.
+        labelled = dists.select(_nearest(k, "d").alias("k"), "a", "e", "s", moved.alias("moved"))
+        sums = []
+        for j in range(k):
+            hit = F.col("k") == j
+            sums += [
+                F.sum(hit.cast("long")).alias(f"n{j}"),
+                F.sum(F.when(hit, F.col("a"))).alias(f"a{j}"),
+                F.sum(F.when(hit, F.col("e"))).alias(f"e{j}"),
+                F.sum(F.when(hit, F.col("s"))).alias(f"s{j}"),
+            ]
+        row = labelled.agg(*sums, F.sum("moved").alias("moved")).first()
+        members = [int(row[f"n{j}"] or 0) for j in range(k)]
+        if prev is not None and int(row["moved"] or 0) == 0:
             return Clustering(centres=list(cur), members=members, rounds=rnd)
         new = []
-        for k, c in enumerate(cur):
-            r = by_k.get(k)
-            new.append((r["sa"] / r["n"], r["se"] / r["n"], r["ss"] / r["n"]) if r else c)
+        for j, c in enumerate(cur):
+            n = members[j]
+            new.append((row[f"a{j}"] / n, row[f"e{j}"] / n, row[f"s{j}"] / n) if n else c)
         prev, cur = cur, new
     return Clustering(centres=list(cur), members=members, rounds=max_rounds)
 
