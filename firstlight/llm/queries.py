@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlight.llm import exact_copies, packing, quality, token_files, url_filter
+from firstlight.llm import exact_copies, licenses, packing, personal_data, pieces, quality, token_files, url_filter
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,3 +41,18 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(spark.read.parquet(f"{tables}/pages.parquet"))
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model, decode them again and compare."""
+    return pieces.encode_and_decode(documents(spark, tables), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document has e-mail and IP addresses, card and phone numbers."""
+    return personal_data.find_personal_data(documents(spark, tables))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    return licenses.scan_licenses(documents(spark, tables))
