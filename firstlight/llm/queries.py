@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlight.llm import exact_copies, licenses, packing, personal_data, pieces, quality, token_files, url_filter
+from firstlight.llm import (
+    exact_copies,
+    licenses,
+    near_duplicates,
+    packing,
+    personal_data,
+    pieces,
+    quality,
+    token_files,
+    url_filter,
+)
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,3 +66,8 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """License phrases and notices in each document."""
     return licenses.scan_licenses(documents(spark, tables))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are alike."""
+    return near_duplicates.near_duplicate_groups(documents(spark, tables))
