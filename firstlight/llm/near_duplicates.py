@@ -17,7 +17,7 @@ others around the hub, in blocks of bounded size.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -181,61 +181,68 @@ class _Lists:
         return np.bincount(self.owner[at], minlength=self.n)
 
 
-def block_links(left: pd.DataFrame, right: pd.DataFrame) -> list[tuple]:
-    """Links between two blocks of sets, enough to connect all that link.
+def _likely(left: pd.DataFrame, right: pd.DataFrame, mine: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Which documents on the right each one on the left may link to.
 
-    Documents that ``component`` or an earlier link already connects are not
-    compared. A pair is checked in full only if its sizes allow a link and its
-    prefixes share as many shingles as the less demanding of the two asks for.
+    Sizes must allow it, the prefixes must share as many shingles as the less
+    demanding of the two asks for, and no link may connect the two already
+    (the caller may update the components ``mine`` and ``theirs`` on the way).
     """
-    prefixes = _Lists([s[:p] for s, p in zip(right["shingles"], right["prefix"], strict=True)])
-    whole = None
-    size, matches, node = right["size"].to_numpy(), right["matches"].to_numpy(), right["node"].to_numpy()
-    codes = pd.factorize(pd.concat([left["component"], right["component"]]))[0]
-    mine, theirs = codes[: len(left)], codes[len(left) :]
-    out = []
-    for i, (x, n, m, p, s) in enumerate(left[["node", "size", "matches", "prefix", "shingles"]].itertuples(index=False)):
+    lists = _Lists([s[:p] for s, p in zip(right["shingles"], right["prefix"], strict=True)])
+    size, matches = right["size"].to_numpy(), right["matches"].to_numpy()
+    for i, (n, m, p, s) in enumerate(left[["size", "matches", "prefix", "shingles"]].itertuples(index=False)):
         likely = (100 * np.minimum(size, n) >= SIMILARITY * np.maximum(size, n)) & (theirs != mine[i])
         if likely.any():
-            likely &= prefixes.shared(s[:p]) >= np.minimum(matches, m)
-        if not likely.any():
-            continue
+            likely &= lists.shared(s[:p]) >= np.minimum(matches, m)
+            if likely.any():
+                yield i, likely
+
+
+def _sides(cell: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray, np.ndarray]:
+    """The two sides of a cell and their components as numbers."""
+    codes, is_left = pd.factorize(cell["component"])[0], cell["is_left"].to_numpy()
+    return cell[is_left], cell[~is_left], codes[is_left], codes[~is_left]
+
+
+def cell_candidates(cell: pd.DataFrame) -> pd.DataFrame:
+    """The rows of a cell that may link to one on the other side."""
+    left, right, mine, theirs = _sides(cell)
+    chosen, met = np.zeros(len(left), bool), np.zeros(len(right), bool)
+    for i, likely in _likely(left, right, mine, theirs) if len(left) and len(right) else ():
+        chosen[i] = True
+        met |= likely
+    return pd.concat([left[chosen], right[met]])[["cell", "node", "component", "is_left"]]
+
+
+def cell_links(cell: pd.DataFrame) -> pd.DataFrame:
+    """Links between the two sides of a cell: enough to connect all that link."""
+    left, right, mine, theirs = _sides(cell)
+    out, whole = [], None
+    size, node = right["size"].to_numpy(), right["node"].to_numpy()
+    for i, likely in _likely(left, right, mine, theirs) if len(left) and len(right) else ():
         whole = whole or _Lists(list(right["shingles"]))
-        both = whole.shared(s)
-        linked = np.flatnonzero(likely & (100 * both >= SIMILARITY * (size + n - both)))
+        x = left.iloc[i]
+        both = whole.shared(x["shingles"])
+        linked = np.flatnonzero(likely & (100 * both >= SIMILARITY * (size + x["size"] - both)))
         for c, j in zip(*np.unique(theirs[linked], return_index=True), strict=True):
-            out.append((x, node[linked[j]]))
+            out.append((x["node"], node[linked[j]]))
             theirs[theirs == c] = mine[i]
             mine[mine == c] = mine[i]
-    return out
+    return pd.DataFrame(out, columns=["src", "dst"])
 
 
-def compare(left: DataFrame, right: DataFrame, sets: DataFrame) -> DataFrame:
-    """``src, dst`` links between the documents of each cell's two sides.
+def by_cell(cells: DataFrame, sets: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``work`` to each cell of ``cell, node, component, is_left`` with the documents' sets.
 
-    ``left`` and ``right`` have ``cell, node, component``, with at most
-    ``BLOCK`` rows a cell and side; small cells share a call.
+    A cell has about ``2 * BLOCK`` rows at most; small ones share a call.
     """
-    kind = dict(sets.dtypes)["node"]
-    rows = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
-    calls = max(1, math.ceil(rows.count() / (2 * BLOCK)))
-
-    def links(cells: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, cell in cells.groupby("cell", sort=False):
-            a, b = cell[cell["is_left"]], cell[~cell["is_left"]]
-            if len(a) and len(b):
-                out += block_links(a, b)
-        return pd.DataFrame(out, columns=["src", "dst"])
+    calls = max(1, math.ceil(cells.count() / (2 * BLOCK)))
 
-    dealt = rows.join(sets, "node").withColumn("call", F.pmod(F.xxhash64("cell"), F.lit(calls)))
-    return dealt.groupBy("call").applyInPandas(links, f"src {kind}, dst {kind}")
+    def all_cells(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([work(cell) for _, cell in rows.groupby("cell", sort=False)])
 
-
-def _blocks(members: DataFrame) -> DataFrame:
-    """``members`` with a block number, so that a hub's blocks have about ``BLOCK`` rows or fewer."""
-    sizes = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) * 1.25 / BLOCK).cast("int").alias("blocks"))
-    return members.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    dealt = small_side(cells, 1_000_000).join(sets, "node").withColumn("call", F.pmod(F.xxhash64("cell"), F.lit(calls)))
+    return dealt.groupBy("call").applyInPandas(all_cells, schema)
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -247,37 +254,57 @@ def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
     return members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def hub_members(documents: DataFrame, frequencies: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """``hub, hub_size, node, size, block`` and the looked-up shingles of each node.
+
+    A shingle that several documents look up leads all of them to one hub, the
+    document with the most common shingles among them. Shingles of a single
+    document, most of all, are left out.
+    """
+    prefixes = ranked_sets(documents, frequencies, prefix_only=True)
+    listed = prefixes.select("node", "size", "common", "matches", F.explode("shingles").alias("shingle"))
+    shared = saved(listed.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
+    listed = saved(listed.join(small_side(shared, 3_000_000), "shingle"), "shared-prefixes")
+    hubs = listed.groupBy("shingle").agg(F.max(F.struct("common", "node", "size")).alias("hub"))
+    members = listed.join(hubs, "shingle").select(F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"), "node", "size").distinct()
+    sizes = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) * 1.25 / BLOCK).cast("int").alias("blocks"))
+    members = members.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).drop("blocks")
+    lists = listed.groupBy("node", "size", "matches").agg(F.collect_list("shingle").alias("shingles"))
+    return saved(members, "hub-members"), saved(lists.withColumn("prefix", F.size("shingles")), "prefix-lists")
+
+
 def links_of(documents: DataFrame) -> DataFrame:
     """``src, dst``: links that connect all documents that are near duplicates, directly or by others."""
+    kind = dict(documents.dtypes)["doc_id"]
+    cells, links = f"cell string, node {kind}, component {kind}, is_left boolean", f"src {kind}, dst {kind}"
     frequencies = shingle_frequencies(documents)
-    prefixes = saved(ranked_sets(documents, frequencies, prefix_only=True), "prefixes")
-    listed = prefixes.select("node", "common", F.explode("shingles").alias("shingle"))
-    hubs = (
-        listed.groupBy("shingle")
-        .agg(F.min("node").alias("least"), F.max(F.struct("common", "node")).alias("hub"), F.max("node").alias("most"))
-        .where(F.col("least") != F.col("most"))
-        .select("shingle", F.col("hub.node").alias("hub"))
-    )
-    members = saved(_blocks(listed.join(hubs, "shingle").select("hub", "node").distinct()), "hub-members")
-    involved = small_side(members.select(F.col("node").alias("doc_id")).distinct(), 1_000_000)
-    sets = saved(ranked_sets(documents.join(involved, "doc_id", "left_semi"), frequencies, prefix_only=False), "shingle-sets")
+    members, lists = hub_members(documents, frequencies)
+
+    def sets(nodes: DataFrame) -> DataFrame:
+        wanted = small_side(nodes.select(F.col("node").alias("doc_id")).distinct(), 1_000_000)
+        return ranked_sets(documents.join(wanted, "doc_id", "left_semi"), frequencies, prefix_only=False)
+
+    def side(rows: DataFrame, node: str, component: str, is_left: bool, *cell: str) -> DataFrame:
+        return rows.select(
+            F.concat_ws(":", "hub", *cell).alias("cell"), F.col(node).alias("node"), F.col(component).alias("component"), F.lit(is_left).alias("is_left")
+        )
 
-    # Each hub with every block around it.
-    cell = lambda *c: F.concat_ws(":", "hub", *c)
-    around = members.where(F.col("node") != F.col("hub")).withColumn("component", F.col("node"))
-    centres = around.select("hub", "block").distinct().select(cell("block").alias("cell"), F.col("hub").alias("node"), F.col("hub").alias("component"))
-    to_hubs = saved(compare(centres, around.select(cell("block").alias("cell"), "node", "component"), sets), "hub-links")
+    # Each hub with the documents around it that are of its size.
+    close = members.where((F.col("node") != F.col("hub")) & (100 * F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size")))
+    centres = side(close.select("hub", "block").distinct(), "hub", "hub", True, "block")
+    stars = saved(centres.unionByName(side(close, "node", "node", False, "block")), "hub-cells")
+    to_hubs = saved(by_cell(stars, sets(stars), cell_links, links), "hub-links")
 
     # Those that no link connects with their hub, with all others around it.
-    components = _components(to_hubs)
-    around = saved(_labelled(members, components), "labelled-members")
+    around = saved(_labelled(members, _components(to_hubs)), "labelled-members")
     centre = around.where(F.col("node") == F.col("hub")).select("hub", F.col("component").alias("centre"))
     apart = around.join(centre, "hub").where(F.col("component") != F.col("centre"))
-    others = around.select("hub", F.col("block").alias("other")).distinct()
-    sides = apart.select("hub", "block").distinct()
-    left = apart.join(others, "hub").select(cell("block", "other").alias("cell"), "node", "component")
-    right = around.withColumnRenamed("block", "other").join(sides, "hub").select(cell("block", "other").alias("cell"), "node", "component")
-    return to_hubs.unionByName(saved(compare(left, right, sets), "other-links"))
+    blocks = around.select("hub", F.col("block").alias("other")).distinct()
+    left = side(apart.join(blocks, "hub"), "node", "component", True, "block", "other")
+    right = around.withColumnRenamed("block", "other").join(apart.select("hub", "block").distinct(), "hub")
+    pairs = saved(left.unionByName(side(right, "node", "component", False, "block", "other")), "cells")
+    likely = saved(by_cell(pairs, lists, cell_candidates, cells), "likely-cells")
+    return to_hubs.unionByName(saved(by_cell(likely, sets(likely), cell_links, links), "other-links"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
