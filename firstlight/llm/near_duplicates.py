@@ -17,7 +17,8 @@ others around the hub, in blocks of bounded size.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -181,68 +182,88 @@ class _Lists:
         return np.bincount(self.owner[at], minlength=self.n)
 
 
-def _likely(left: pd.DataFrame, right: pd.DataFrame, mine: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+@dataclass
+class Side:
+    """The documents on one side of a cell, column by column."""
+
+    node: np.ndarray
+    size: np.ndarray
+    matches: np.ndarray
+    prefix: np.ndarray
+    shingles: np.ndarray
+    component: np.ndarray
+    row: np.ndarray
+
+
+def likely_partners(left: Side, right: Side) -> Iterator[tuple[int, np.ndarray]]:
     """Which documents on the right each one on the left may link to.
 
     Sizes must allow it, the prefixes must share as many shingles as the less
     demanding of the two asks for, and no link may connect the two already
-    (the caller may update the components ``mine`` and ``theirs`` on the way).
+    (the caller may join components on the way).
     """
-    lists = _Lists([s[:p] for s, p in zip(right["shingles"], right["prefix"], strict=True)])
-    size, matches = right["size"].to_numpy(), right["matches"].to_numpy()
-    for i, (n, m, p, s) in enumerate(left[["size", "matches", "prefix", "shingles"]].itertuples(index=False)):
-        likely = (100 * np.minimum(size, n) >= SIMILARITY * np.maximum(size, n)) & (theirs != mine[i])
+    lists = _Lists([s[:p] for s, p in zip(right.shingles, right.prefix, strict=True)])
+    for i, (n, m, p, s) in enumerate(zip(left.size, left.matches, left.prefix, left.shingles, strict=True)):
+        likely = lists.shared(s[:p]) >= np.minimum(right.matches, m)
         if likely.any():
-            likely &= lists.shared(s[:p]) >= np.minimum(matches, m)
+            likely &= (100 * np.minimum(right.size, n) >= SIMILARITY * np.maximum(right.size, n)) & (right.component != left.component[i])
             if likely.any():
                 yield i, likely
 
 
-def _sides(cell: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray, np.ndarray]:
-    """The two sides of a cell and their components as numbers."""
-    codes, is_left = pd.factorize(cell["component"])[0], cell["is_left"].to_numpy()
-    return cell[is_left], cell[~is_left], codes[is_left], codes[~is_left]
-
-
-def cell_candidates(cell: pd.DataFrame) -> pd.DataFrame:
+def cell_candidates(left: Side, right: Side) -> np.ndarray:
     """The rows of a cell that may link to one on the other side."""
-    left, right, mine, theirs = _sides(cell)
-    chosen, met = np.zeros(len(left), bool), np.zeros(len(right), bool)
-    for i, likely in _likely(left, right, mine, theirs) if len(left) and len(right) else ():
+    chosen, met = np.zeros(len(left.row), bool), np.zeros(len(right.row), bool)
+    for i, likely in likely_partners(left, right):
         chosen[i] = True
         met |= likely
-    return pd.concat([left[chosen], right[met]])[["cell", "node", "component", "is_left"]]
+    return np.concatenate((left.row[chosen], right.row[met]))
 
 
-def cell_links(cell: pd.DataFrame) -> pd.DataFrame:
+def cell_links(left: Side, right: Side) -> list[tuple]:
     """Links between the two sides of a cell: enough to connect all that link."""
-    left, right, mine, theirs = _sides(cell)
     out, whole = [], None
-    size, node = right["size"].to_numpy(), right["node"].to_numpy()
-    for i, likely in _likely(left, right, mine, theirs) if len(left) and len(right) else ():
-        whole = whole or _Lists(list(right["shingles"]))
-        x = left.iloc[i]
-        both = whole.shared(x["shingles"])
-        linked = np.flatnonzero(likely & (100 * both >= SIMILARITY * (size + x["size"] - both)))
-        for c, j in zip(*np.unique(theirs[linked], return_index=True), strict=True):
-            out.append((x["node"], node[linked[j]]))
-            theirs[theirs == c] = mine[i]
-            mine[mine == c] = mine[i]
-    return pd.DataFrame(out, columns=["src", "dst"])
-
-
-def by_cell(cells: DataFrame, sets: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``work`` to each cell of ``cell, node, component, is_left`` with the documents' sets.
+    for i, likely in likely_partners(left, right):
+        whole = whole or _Lists(list(right.shingles))
+        both = whole.shared(left.shingles[i])
+        linked = np.flatnonzero(likely & (100 * both >= SIMILARITY * (right.size + left.size[i] - both)))
+        for c, j in zip(*np.unique(right.component[linked], return_index=True), strict=True):
+            out.append((left.node[i], right.node[linked[j]]))
+            right.component[right.component == c] = left.component[i]
+            left.component[left.component == c] = left.component[i]
+    return out
+
+
+def each_cell(rows: pd.DataFrame) -> Iterator[tuple[Side, Side]]:
+    """The two sides of each cell that has both; ``row`` is the place in ``rows``."""
+    order = np.lexsort((~rows["is_left"].to_numpy(), pd.factorize(rows["cell"])[0]))
+    cell, is_left = rows["cell"].to_numpy()[order], rows["is_left"].to_numpy()[order]
+    columns = [rows[c].to_numpy()[order] for c in ("node", "size", "matches", "prefix", "shingles")]
+    component = pd.factorize(rows["component"])[0][order]
+    edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        mid = a + int(is_left[a:b].sum())
+        if a < mid < b:
+            yield tuple(Side(*(c[i:j] for c in columns), component[i:j].copy(), order[i:j]) for i, j in ((a, mid), (mid, b)))
+
+
+def by_cell(cells: DataFrame, sets: DataFrame, links: bool) -> DataFrame:
+    """Links within each cell of ``cell, node, component, is_left``, or else the rows that are likely to have any.
 
     A cell has about ``2 * BLOCK`` rows at most; small ones share a call.
     """
-    calls = max(1, math.ceil(cells.count() / (2 * BLOCK)))
+    calls, columns = max(1, math.ceil(cells.count() / (2 * BLOCK))), cells.columns
+
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([x for sides in each_cell(rows) for x in cell_links(*sides)], columns=["src", "dst"])
 
-    def all_cells(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([work(cell) for _, cell in rows.groupby("cell", sort=False)])
+    def likely(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [cell_candidates(*sides) for sides in each_cell(rows)]
+        return rows.iloc[np.concatenate([np.zeros(0, int), *found])][columns]
 
     dealt = small_side(cells, 1_000_000).join(sets, "node").withColumn("call", F.pmod(F.xxhash64("cell"), F.lit(calls)))
-    return dealt.groupBy("call").applyInPandas(all_cells, schema)
+    kind = dict(cells.dtypes)["node"]
+    return dealt.groupBy("call").applyInPandas(linked, f"src {kind}, dst {kind}") if links else dealt.groupBy("call").applyInPandas(likely, cells.schema)
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -275,8 +296,6 @@ def hub_members(documents: DataFrame, frequencies: np.ndarray) -> tuple[DataFram
 
 def links_of(documents: DataFrame) -> DataFrame:
     """``src, dst``: links that connect all documents that are near duplicates, directly or by others."""
-    kind = dict(documents.dtypes)["doc_id"]
-    cells, links = f"cell string, node {kind}, component {kind}, is_left boolean", f"src {kind}, dst {kind}"
     frequencies = shingle_frequencies(documents)
     members, lists = hub_members(documents, frequencies)
 
@@ -293,7 +312,7 @@ def links_of(documents: DataFrame) -> DataFrame:
     close = members.where((F.col("node") != F.col("hub")) & (100 * F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size")))
     centres = side(close.select("hub", "block").distinct(), "hub", "hub", True, "block")
     stars = saved(centres.unionByName(side(close, "node", "node", False, "block")), "hub-cells")
-    to_hubs = saved(by_cell(stars, sets(stars), cell_links, links), "hub-links")
+    to_hubs = saved(by_cell(stars, sets(stars), links=True), "hub-links")
 
     # Those that no link connects with their hub, with all others around it.
     around = saved(_labelled(members, _components(to_hubs)), "labelled-members")
@@ -303,8 +322,8 @@ def links_of(documents: DataFrame) -> DataFrame:
     left = side(apart.join(blocks, "hub"), "node", "component", True, "block", "other")
     right = around.withColumnRenamed("block", "other").join(apart.select("hub", "block").distinct(), "hub")
     pairs = saved(left.unionByName(side(right, "node", "component", False, "block", "other")), "cells")
-    likely = saved(by_cell(pairs, lists, cell_candidates, cells), "likely-cells")
-    return to_hubs.unionByName(saved(by_cell(likely, sets(likely), cell_links, links), "other-links"))
+    likely = saved(by_cell(pairs, lists, links=False), "likely-cells")
+    return to_hubs.unionByName(saved(by_cell(likely, sets(likely), links=True), "other-links"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:

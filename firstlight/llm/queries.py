@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firstlight.llm import (
     exact_copies,
@@ -14,6 +15,7 @@ from firstlight.llm import (
     personal_data,
     pieces,
     quality,
+    repeated_passages,
     token_files,
     url_filter,
 )
@@ -71,3 +73,9 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose five-word shingles are alike."""
     return near_duplicates.near_duplicate_groups(documents(spark, tables))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without passages that stand earlier in the corpus."""
+    clean = repeated_passages.without_repeats(documents(spark, tables))
+    return clean.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
