@@ -19,8 +19,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from firstlight.llm.text import Texts, saved, slices, window_hashes
+from firstlight.llm.exact_copies import text_digest
+from firstlight.llm.text import Texts, saved, slices, small_side, window_hashes
 
 WINDOW = 20
 ANCHOR_WORDS = 8
@@ -61,15 +63,15 @@ def recurring_anchors(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(rows, "anchor bigint").groupBy("anchor").count().where("count > 1").select("anchor")
 
 
-PASSAGES = "anchor bigint, doc_id {id}, start bigint, windows array<bigint>, passage string"
+PASSAGES = "anchor bigint, doc_id {id}, start bigint, n_words int, passage_hash bigint, passage string"
 
 
 def recurring_passages(documents: DataFrame, most_rows: int = 4_000_000) -> DataFrame:
-    """The passages around recurring anchors: ``anchor, doc_id, start, windows, passage``.
+    """The passages around recurring anchors: ``anchor, doc_id, start, n_words, passage_hash, passage``.
 
     A passage has all windows of one anchor in one place, so each window is in
-    one passage; ``start`` is its first word and ``windows`` are their hashes.
-    Up to ``most_rows`` anchors are sent to every task (32 MB); more are joined.
+    one passage; ``start`` is its first word. Up to ``most_rows`` anchors are
+    sent to every task (32 MB); more are joined.
     """
     kind = dict(documents.dtypes)["doc_id"]
     found = saved(recurring_anchors(documents), "recurring-anchors")
@@ -86,9 +88,9 @@ def recurring_passages(documents: DataFrame, most_rows: int = 4_000_000) -> Data
 
 
 def passages(doc_ids: pa.Array, texts: Texts, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """The passages of some texts; only those around ``known`` anchors (sorted), if given."""
     words = texts.words()
     anchor, window, at = anchors(words.hashes, words.bounds)
-    hashes = window_hashes(words.hashes, WINDOW).view(np.int64)
     anchor = anchor.view(np.int64)
     if known is not None:
         i = np.minimum(np.searchsorted(known, anchor), max(0, len(known) - 1))
@@ -101,33 +103,36 @@ def passages(doc_ids: pa.Array, texts: Texts, known: np.ndarray | None) -> Itera
     a, b = window[first], window[last] + WINDOW
     doc = np.searchsorted(words.bounds, a, "right") - 1
     raw = texts.data.tobytes()
-    text = [b" ".join(raw[i:j].split()).decode() for i, j in zip(words.starts[a].tolist(), words.ends[b - 1].tolist(), strict=True)]
+    text = [b" ".join(raw[i:j].split()) for i, j in zip(words.starts[a].tolist(), words.ends[b - 1].tolist(), strict=True)]
     yield pa.RecordBatch.from_arrays(
         [
             pa.array(anchor[first]),
             doc_ids.take(pa.array(doc)),
             pa.array(a - words.bounds[doc], pa.int64()),
-            pa.ListArray.from_arrays(np.append(first, len(anchor)).astype(np.int32), hashes[window]),
-            pa.array(text),
+            pa.array(b - a, pa.int32()),
+            pa.array([xxh3_64_intdigest(t) for t in text], pa.uint64()).view(pa.int64()),
+            pa.array([t.decode() for t in text]),
         ],
-        ["anchor", "doc_id", "start", "windows", "passage"],
+        ["anchor", "doc_id", "start", "n_words", "passage_hash", "passage"],
     )
 
 
 def repeats_in_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """Words of the passages covered by a window that stands earlier, as ``doc_id, first, last``.
 
-    The rows marked ``original`` are the recurring windows, once each at their
-    first place; the others are the passages to search.
+    ``originals`` are the windows of a passage that recur and stand there
+    first; they make the automaton. Rows marked ``search`` stream through it.
     """
-    originals, places = rows[rows["original"]], rows[~rows["original"]]
     numbers: dict[str, int] = {}
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for doc, start, text in originals[["doc_id", "start", "passage"]].itertuples(index=False):
-        automaton.add_word(tuple(numbers.setdefault(w, len(numbers) + 1) for w in text.split(" ")), (doc, start))
+    with_originals = rows[rows["originals"].notna()]
+    for doc, start, text, at in with_originals[["doc_id", "start", "passage", "originals"]].itertuples(index=False):
+        words = [numbers.setdefault(w, len(numbers) + 1) for w in text.split(" ")]
+        for i in at:
+            automaton.add_word(tuple(words[i : i + WINDOW]), (doc, start + i))
     automaton.make_automaton()
     out = []
-    for doc, start, text in places[["doc_id", "start", "passage"]].itertuples(index=False):
+    for doc, start, text in rows.loc[rows["search"], ["doc_id", "start", "passage"]].itertuples(index=False) if numbers else ():
         first = last = None
         for end, origin in automaton.iter(tuple(numbers.get(w, 0) for w in text.split(" "))):
             at = start + end - WINDOW + 1
@@ -142,30 +147,45 @@ def repeats_in_shard(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def repeated_words(documents: DataFrame) -> DataFrame:
-    """``doc_id, first, last``: runs of words (end exclusive) that repeat an earlier passage."""
+    """``doc_id, first, last``: runs of words (end exclusive) that repeat an earlier passage.
+
+    Of equal passages only the first streams through an automaton; the others
+    repeat it as a whole.
+    """
     kind = dict(documents.dtypes)["doc_id"]
-    found = saved(recurring_passages(documents), "recurring-passages")
-    windows = found.select("anchor", "doc_id", "start", F.posexplode("windows").alias("at", "window"))
-    place = F.struct("doc_id", (F.col("start") + F.col("at")).alias("word"), F.col("at"))
-    firsts = windows.groupBy("anchor", "window").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    firsts = saved(firsts.select("anchor", "place.*"), "first-windows")
-    # The text of each window comes from the passage in which it stands first.
-    texts = found.select("anchor", "doc_id", "start", "passage").distinct()
-    originals = firsts.withColumn("start", F.col("word") - F.col("at")).join(texts, ["anchor", "doc_id", "start"])
-    window = F.array_join(F.slice(F.split("passage", " "), F.col("at") + 1, WINDOW), " ")
-    shards = max(1, math.ceil(firsts.count() / SHARD_WINDOWS))
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard")
-    originals = originals.select(shard, "doc_id", F.col("word").alias("start"), window.alias("passage"))
-    # Frequent anchors have many places, so a shard's places are dealt to several copies of its automaton.
-    places = found.join(firsts.select("anchor").distinct(), "anchor", "left_semi").select(shard, "doc_id", "start", "passage")
-    copies = places.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / SHARD_PASSAGES).cast("int").alias("copies"))
-    copies = F.broadcast(saved(copies, "automaton-copies"))
-    every = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    one = F.pmod(F.xxhash64("doc_id", "start"), F.col("copies")).cast("int")
-    rows = originals.join(copies, "shard").withColumn("copy", every).withColumn("original", F.lit(True)).unionByName(
-        places.join(copies, "shard").withColumn("copy", one).withColumn("original", F.lit(False))
-    )
-    return rows.groupBy("shard", "copy").applyInPandas(repeats_in_shard, f"doc_id {kind}, first bigint, last bigint")
+    found, same = recurring_passages(documents), ["anchor", "passage_hash"]
+    first = found.groupBy(same).agg(F.min(F.struct("doc_id", "start", "passage")).alias("first"))
+    distinct = saved(first.select(*same, "first.*"), "distinct-passages")
+    places = found.select(*same, F.col("doc_id").alias("doc"), F.col("start").alias("first"), "n_words")
+    copies = places.join(distinct.drop("passage"), same).where(~(F.col("doc").eqNullSafe(F.col("doc_id")) & (F.col("first") == F.col("start"))))
+    copies = copies.select(F.col("doc").alias("doc_id"), "first", (F.col("first") + F.col("n_words")).alias("last"))
+
+    words = F.split("passage", " ")
+    hashes = F.transform(F.sequence(F.lit(1), F.size("words") - WINDOW + 1), lambda i: F.xxhash64(F.slice("words", i, WINDOW)))
+    windows = distinct.withColumn("words", words).select("anchor", "doc_id", "start", F.posexplode(hashes).alias("at", "window"))
+    place = F.struct("doc_id", (F.col("start") + F.col("at")).alias("word"), "start", "at")
+    recurring = windows.groupBy("anchor", "window").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    originals = recurring.groupBy("anchor", "place.doc_id", "place.start").agg(F.collect_list("place.at").alias("originals"))
+    originals = saved(originals, "original-windows")
+    shards = max(1, math.ceil((originals.agg(F.sum(F.size("originals"))).first()[0] or 0) / SHARD_WINDOWS))
+    shared = originals.select("anchor").distinct()
+    rows = distinct.join(shared, "anchor", "left_semi").join(originals, ["anchor", "doc_id", "start"], "left")
+    rows = rows.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard"), "doc_id", "start", "passage", "originals")
+    # Frequent anchors have many passages, so a shard's are dealt to several copies of its automaton.
+    size = distinct.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard")).groupBy("shard").count()
+    size = F.broadcast(saved(size.select("shard", F.ceil(F.col("count") / SHARD_PASSAGES).cast("int").alias("copies")), "automaton-copies"))
+    own = F.pmod(F.xxhash64("doc_id", "start"), F.col("copies")).cast("int")
+    every = F.when(F.col("originals").isNotNull(), F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(F.array("own"))
+    dealt = rows.join(size, "shard").withColumn("own", own).withColumn("copy", F.explode(every)).withColumn("search", F.col("copy") == F.col("own"))
+    dealt = dealt.select("shard", "copy", "doc_id", "start", "passage", "originals", "search")
+    return copies.unionByName(dealt.groupBy("shard", "copy").applyInPandas(repeats_in_shard, f"doc_id {kind}, first bigint, last bigint"))
+
+
+def whole_copies(documents: DataFrame) -> DataFrame:
+    """``doc_id`` of documents that have the words of an earlier one, and no text of their own."""
+    digests = saved(documents.select("doc_id", text_digest(F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" "))).alias("digest")), "word-digests")
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    return saved(digests.select("doc_id").distinct().join(first, "doc_id", "left_anti").where(F.col("doc_id").isNotNull()), "whole-copies")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -177,7 +197,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     repeat only between them stay.
     """
     kind = dict(documents.dtypes)["doc_id"]
-    runs = repeated_words(documents).groupBy(F.col("doc_id").alias("repeated")).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    whole = small_side(whole_copies(documents), 1_000_000)
+    single = documents.join(whole, "doc_id", "left_anti")
+    # A whole copy repeats all of its words, if they fill a window.
+    all_words = whole.select("doc_id", F.lit(0).cast("long").alias("first"), F.lit(1 << 62).alias("last"))
+    runs = repeated_words(single).unionByName(all_words).groupBy(F.col("doc_id").alias("repeated")).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     joined = documents.select("doc_id", "text").join(runs, F.col("doc_id").eqNullSafe(F.col("repeated")), "left").select("doc_id", "text", "runs")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +210,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             for text, runs in zip(b.column("text"), b.column("runs"), strict=True):
                 words = (text.as_py() or "").encode().split()
                 keep = np.ones(len(words), bool)
-                for run in runs.as_py() or ():
+                for run in (runs.as_py() or ()) if len(words) >= WINDOW else ():
                     keep[run["first"] : run["last"]] = False
                 total.append(len(words))
                 removed.append(len(words) - int(keep.sum()))
