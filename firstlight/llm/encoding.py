@@ -2,7 +2,7 @@
 
 Both supported kinds of tokenizer (byte-level BPE that splits on white space,
 and pieces that begin at a space) never form a token across a space that
-follows a non-space character. A text is cut there; the library encodes each
+follows a non-space character. A text is cut there (but not before its last character); the library encodes each
 distinct chunk, and the ids of a text are gathered from those of its chunks.
 """
 
@@ -18,15 +18,15 @@ import numpy as np
 #: Distinct chunks remembered by one Python worker; with this many, it takes about 200 MB.
 MAX_CHUNKS = 1_000_000
 
-_IRREGULAR = re.compile(r"(?:^|\s) ")
-_CUT = re.compile(r"(?<=\S) ")
+_IRREGULAR = re.compile(r"(?:^|\s) | \Z")
+_CUT = re.compile(r"(?<=\S) (?!\Z)")
 _WORD_AND_MARKS = re.compile(r"(\w+)([^\w\s]+)")
 
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 def chunks(text: str) -> list[str]:
-    """A text cut before each space that follows a non-space character; the space is left out."""
+    """A text cut before each space that follows a non-space character and isn't the last; the space is left out."""
     return _CUT.split(text) if _IRREGULAR.search(text) else text.split(" ")
 
 

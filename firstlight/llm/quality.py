@@ -106,23 +106,29 @@ def host_rates(judged: DataFrame) -> DataFrame:
     """``host, host_documents, host_failure_rate``: each host's rate, shrunk to what hosts are like.
 
     The prior is a beta distribution with the mean and spread of the hosts'
-    own rates (method of moments), so a host with few documents stays near
-    the average and one with many keeps its own rate. Documents without a
-    host count as one host.
+    own rates (moments, hosts weighted by their documents). If hosts differ
+    little, each stays near the average; if they differ much, each keeps its
+    own rate. Documents without a host count as one host.
     """
     hosts = judged.groupBy("host").agg(
         F.count(F.lit(1)).alias("host_documents"), F.sum(F.col("base_failed").cast("long")).alias("failed")
     )
-    rate = F.col("failed") / F.col("host_documents")
-    prior = hosts.agg(
-        (F.sum("failed") / F.sum("host_documents")).alias("mean"),
-        F.var_pop(rate).alias("spread"),
-        F.avg(1 / F.col("host_documents")).alias("noise"),
+    size, failed = F.col("host_documents").cast("double"), F.col("failed").cast("double")
+    s = hosts.agg(
+        F.count(F.lit(1)).alias("hosts"),
+        F.sum(size).alias("n"),
+        F.sum(size * size).alias("n2"),
+        F.sum(failed).alias("failed"),
+        F.sum(failed * failed / size).alias("own"),
     ).first()
-    mean = min(max(prior["mean"] or 0.0, 1e-4), 1 - 1e-4)
+    n = s["n"] or 1.0
+    mean = min(max((s["failed"] or 0.0) / n, 1e-4), 1 - 1e-4)
     within = mean * (1 - mean)
-    between = max((prior["spread"] or 0.0) - within * (prior["noise"] or 0.0), within * 1e-3)
-    weight = max(within / between - 1, 1.0)
+    extra = (s["own"] or 0.0) - n * mean * mean - within * (s["hosts"] - 1)
+    most = within * (n - (s["n2"] or 0.0) / n - (s["hosts"] - 1))
+    # The share of the variance that lies between hosts.
+    between = min(max(extra / most if most > 0 else 0.0, 1e-3), 0.99)
+    weight = 1 / between - 1
     return hosts.select(
         "host", "host_documents", ((F.col("failed") + weight * mean) / (F.col("host_documents") + weight)).alias("host_failure_rate")
     )
