@@ -45,14 +45,20 @@ def parse_feed(feed: DataFrame, text_col: str = "record") -> ParsedFeed:
     against the JSON type the record actually holds. Both checks are
     row-local expressions, so parsing scales with the feed.
     """
-    parsed = F.from_json(F.col(text_col), _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    parsed = F.from_json(
+        F.col(text_col),
+        _PARSE_SCHEMA,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "false"},
+    )
+    # A parser stops at the end of the first value; as an array, the text must hold that value alone.
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")), "array<string>")) == 1
     variant = F.try_parse_json(F.col(text_col))
     string_ok = [
         F.coalesce(_field_type(variant, n).isin("STRING", "VOID"), F.lit(True)) for n in _STRING_FIELDS
     ]
     desigs_ok = F.coalesce(_field_type(variant, "Other_desigs").isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID"), F.lit(True))
     is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
-    ok = is_object & F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull() & desigs_ok
+    ok = is_object & F.coalesce(alone, F.lit(False)) & F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull() & desigs_ok
     for check in string_ok:
         ok = ok & check
     staged = feed.withColumn("_p", parsed).withColumn("_ok", ok)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.functions.catalog import catalog_key
+from firstlight.workspace import checkpointed
 
 
 def designation_edges(catalog: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def designation_edges(catalog: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex, component``: the smallest vertex of each connected set.
 
     Label propagation with pointer jumping: each round every vertex takes
@@ -40,13 +41,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     when a round changes no label. Pointer jumping roughly halves the
     remaining distance each round, so long chains converge in few rounds.
     """
+    edges = checkpointed(edges)
     labels = (
         edges.select(F.col("src").alias("vertex"), F.col("dst").alias("nb"))
         .groupBy("vertex")
         .agg(F.min("nb").alias("label"))
     )
-    labels = labels.select("vertex", F.least("vertex", "label").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    labels = checkpointed(labels.select("vertex", F.least("vertex", "label").alias("label")))
+    while True:
         spread = (
             edges.join(labels.withColumnRenamed("vertex", "src"), on="src")
             .select(F.col("dst").alias("vertex"), "label")
@@ -59,9 +61,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("s.label") == F.col("j.lv"),
             "left",
         )
-        updated = hop.select(
-            F.col("s.vertex").alias("vertex"), F.least("s.label", F.coalesce("j.ll", "s.label")).alias("label")
-        ).checkpoint()
+        updated = checkpointed(
+            hop.select(F.col("s.vertex").alias("vertex"), F.least("s.label", F.coalesce("j.ll", "s.label")).alias("label"))
+        )
         changed = (
             updated.join(labels.withColumnRenamed("label", "old"), on="vertex")
             .where(F.col("label") != F.col("old"))
@@ -71,7 +73,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         labels = updated
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def designation_components(catalog: DataFrame) -> DataFrame:

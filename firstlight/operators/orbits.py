@@ -113,12 +113,12 @@ def clusters_frame(spark, clustering: Clustering) -> DataFrame:
 
 def orbit_features(catalog: DataFrame) -> DataFrame:
     """Features from a, e, i: also perihelion q = a(1-e) and aphelion Q = a(1+e)."""
-    return catalog.withColumn("q", F.col("a") * (1 - F.col("e"))).withColumn(
-        "Q", F.col("a") * (1 + F.col("e"))
+    return catalog.withColumn("perihelion", F.col("a") * (1 - F.col("e"))).withColumn(
+        "aphelion", F.col("a") * (1 + F.col("e"))
     )
 
 
-FEATURES = ["a", "e", "i", "q", "Q"]
+FEATURES = ["a", "e", "i", "perihelion", "aphelion"]
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from firstlight.workspace import checkpointed
 
 
 def _sort_cols(keys: Sequence[str], order: Sequence[str], descending: bool) -> list[Column]:
@@ -47,7 +48,7 @@ def with_neighbour(
     # Range bounds are sampled from the input; a checkpoint fixes one set of
     # partitions (written to the shared checkpoint folder) so that the rows
     # and the partition tails below are cut the same way.
-    ranged = df.repartitionByRange(*sort).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ranged = checkpointed(df.repartitionByRange(*sort).withColumn("_part", F.spark_partition_id()))
     record = F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *[F.col(c) for c in carry])
     inside = Window.partitionBy("_part").orderBy(*sort)
     staged = (

@@ -165,9 +165,14 @@ SAMPLE_SEED = 20240101
 
 
 def sample_observation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """About one percent of numbered rows, each kept independently (seeded)."""
+    """About one percent of numbered rows, each kept independently (seeded).
+
+    A row is chosen by its place in its file, so the same files give the same
+    sample however a cluster splits them.
+    """
     log = ArchiveTables(spark, tables_dir).numbered()
-    return log.sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
+    place = F.xxhash64(F.lit(SAMPLE_SEED), "_metadata.file_name", "_metadata.row_index")
+    return log.where(F.pmod(place, F.lit(1_000_000)) < int(SAMPLE_FRACTION * 1_000_000))
 
 
 LATE_AFTER_SECONDS = 365 * 86400

@@ -80,47 +80,31 @@ def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 ARCHIVE_COLUMNS = ["layout", "value", "batch_id", "received_at"]
 
 
-def ingest_deliveries(spark: SparkSession, logs: DataFrame, archive_root: str) -> list[int]:
-    """Load deliveries into an append-only archive once each, one receipt year per commit.
-
-    The input is first staged once, partitioned by UTC receipt year, in a
-    fresh folder under the shared checkpoint folder, keeping only the first
-    arrival of a delivery that comes more than once; each increment then
-    reads only its own partition. An increment drops deliveries
-    (``batch_id``) the archive already holds, keeps one copy of each whole
-    row, and is appended as one committed version holding just those rows,
-    together with the list of delivery ids it loaded, so later increments
-    check against a table of deliveries rather than of lines. A stopped run
-    resumes after the last committed increment; re-running one that is
-    already in adds nothing. Returns the increments appended by this call.
+def ingest_deliveries(spark: SparkSession, logs: DataFrame, archive_root: str) -> int:
+    """Load every delivery that the archive doesn't hold yet; returns how many.
+
+    A delivery (``batch_id``) counts as loaded only by its id, so one that
+    turns up late is loaded whatever its receipt time. Of a delivery that
+    arrives more than once, the first arrival is loaded, with one copy of each
+    whole row. All new deliveries are appended in one commit, together with
+    the list of their ids: a stopped run leaves the archive as it was, and the
+    next one loads what is missing.
     """
-    staging = fresh_folder(spark, "ingest-staging")
-    receipt_year = utc_year(epoch_seconds("received_at"))
     rows = logs.select(*ARCHIVE_COLUMNS)
-    # A delivery that arrives more than once keeps its first arrival only.
-    first_arrival = rows.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
-    rows = rows.join(first_arrival, on=["batch_id", "received_at"], how="left_semi")
-    rows.withColumn("receipt_year", receipt_year).write.partitionBy("receipt_year").parquet(staging)
-    staged = spark.read.parquet(staging)
-    years = [r["receipt_year"] for r in staged.select("receipt_year").distinct().orderBy("receipt_year").collect()]
     committed = versions.committed_paths(spark, archive_root)
-    appended = []
-    for year in years:
-        if committed and year <= max(committed):
-            continue
-        increment = staged.where(F.col("receipt_year") == year).select(*ARCHIVE_COLUMNS)
-        if committed:
-            loaded = spark.read.schema("batch_id BIGINT").parquet(
-                *[f"{committed[v]}/deliveries" for v in sorted(committed)]
-            )
-            increment = increment.join(loaded, on="batch_id", how="left_anti")
-        path = versions.attempt_path(archive_root, year)
-        increment.distinct().write.parquet(f"{path}/rows")
-        spark.read.parquet(f"{path}/rows").select("batch_id").distinct().write.parquet(f"{path}/deliveries")
-        versions.commit_version(spark, archive_root, year, path)
-        committed[year] = path
-        appended.append(year)
-    return appended
+    arrivals = rows.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+    if committed:
+        loaded = spark.read.schema("batch_id BIGINT").parquet(*[f"{committed[v]}/deliveries" for v in sorted(committed)])
+        arrivals = arrivals.join(loaded, on="batch_id", how="left_anti")
+    version = max(committed, default=0) + 1
+    path = versions.attempt_path(archive_root, version)
+    arrivals.write.parquet(f"{path}/deliveries")
+    new = spark.read.schema("batch_id BIGINT, received_at TIMESTAMP").parquet(f"{path}/deliveries")
+    found = new.count()
+    if found:
+        rows.join(new, on=["batch_id", "received_at"], how="left_semi").select(*ARCHIVE_COLUMNS).distinct().write.parquet(f"{path}/rows")
+        versions.commit_version(spark, archive_root, version, path)
+    return found
 
 
 def read_ingested(spark: SparkSession, archive_root: str) -> DataFrame:

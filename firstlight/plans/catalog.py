@@ -18,7 +18,7 @@ from firstlight.sources import versions
 from firstlight.sources.catalog import CATALOG_COLUMNS
 from firstlight.sources.sinks import write_table
 from firstlight.sources.tables import ArchiveTables
-from firstlight.workspace import fresh_folder
+from firstlight.workspace import checkpointed, fresh_folder
 
 
 def catalog_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def designation_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orbit_element_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six k-means clusters of inner solar-system orbits in (a, e, sin i)."""
-    points = orbits.element_points(ArchiveTables(spark, tables_dir).catalog()).checkpoint()
+    points = checkpointed(orbits.element_points(ArchiveTables(spark, tables_dir).catalog()))
     return orbits.clusters_frame(spark, orbits.kmeans(points))
 
 

@@ -9,11 +9,11 @@ from firstlight.functions.ids import decode_packed_id
 from firstlight.functions.lines import NUMBERED
 from firstlight.functions.times import epoch_seconds, utc_year
 from firstlight.operators.decode import usable_lines
-from firstlight.operators.incremental import merge_first_times
+from firstlight.operators.incremental import changed_first_times, merge_first_times
 from firstlight.plans.sql import DECODED_LINES
 from firstlight.sources import versions
 from firstlight.sources.tables import ArchiveTables
-from firstlight.workspace import fresh_folder
+from firstlight.workspace import checkpointed, fresh_folder
 
 FIRST_INCREMENT_YEAR = 2020
 
@@ -36,37 +36,32 @@ def merge_yearly_increments(
     first_year: int = FIRST_INCREMENT_YEAR,
     last_year: int | None = None,
 ) -> list[int]:
-    """Build the start table and merge one increment per receipt year into it.
+    """Merge one increment per receipt year into the table, in order.
 
-    The start table (version ``first_year - 1``) holds rows received before
-    ``first_year``; each later receipt year is merged as an upsert keyed by
-    id and committed as its own version. A stopped run resumes at the first
-    uncommitted increment; re-merging a committed increment is a no-op.
-    Returns the versions written by this call.
+    Rows received before ``first_year`` make one increment, labelled with the
+    year before it. An increment that brings nothing new writes nothing, so a
+    stopped run resumes where it was, a merged year can be given again, and
+    rows that arrive late for one are merged like any others. Each change is
+    committed as the next version. Returns the labels of those written.
     """
-    if last_year is None:
-        last_year = per_year.agg(F.max("receipt_year")).first()[0]
     start = first_year - 1
-    committed = versions.committed_versions(spark, table_root)
+    labelled = per_year.withColumn("label", F.greatest("receipt_year", F.lit(start)))
+    if last_year is not None:
+        labelled = labelled.where(F.col("label") <= last_year)
+    version = versions.latest_version(spark, table_root)
     written = []
-    if start not in committed:
-        base = (
-            per_year.where(F.col("receipt_year") < first_year)
-            .groupBy("id")
-            .agg(F.min("first_ts").alias("first_ts"))
-            .withColumn("set_in", F.lit(start).cast("int"))
-        )
-        versions.write_version(base, table_root, start)
-        committed.append(start)
-        written.append(start)
-    for year in range(first_year, (last_year or start) + 1):
-        if year in committed:
-            continue
-        current = versions.read_version(spark, table_root, max(v for v in committed if v < year))
-        increment = per_year.where(F.col("receipt_year") == year).select("id", "first_ts")
-        versions.write_version(merge_first_times(current, increment, year), table_root, year)
-        committed.append(year)
-        written.append(year)
+    for label in sorted({start} | {r["label"] for r in labelled.select("label").distinct().collect()}):
+        increment = labelled.where(F.col("label") == label).groupBy("id").agg(F.min("first_ts").alias("first_ts"))
+        if version is None:
+            table = increment.withColumn("set_in", F.lit(label).cast("int"))
+        else:
+            current = versions.read_version(spark, table_root, version)
+            if changed_first_times(current, increment, label).isEmpty():
+                continue
+            table = merge_first_times(current, increment, label)
+        version = 0 if version is None else version + 1
+        versions.write_version(table, table_root, version)
+        written.append(label)
     return written
 
 
@@ -74,7 +69,7 @@ def incremental_discovery_merge(spark: SparkSession, tables_dir: str) -> DataFra
     """First observations of the numbered log kept by yearly merges (2020 onwards)."""
     t = ArchiveTables(spark, tables_dir)
     root = fresh_folder(spark, "first-obs-merge")
-    per_year = first_times_by_receipt_year(t.numbered()).checkpoint()
+    per_year = checkpointed(first_times_by_receipt_year(t.numbered()))
     merge_yearly_increments(spark, per_year, root)
     return versions.read_latest(spark, root).select("id", "first_ts", "set_in")
 

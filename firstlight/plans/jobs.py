@@ -36,6 +36,7 @@ from firstlight.operators.decode import (
 )
 from firstlight.sources.catalog import CATALOG_COLUMNS
 from firstlight.sources.sinks import read_buckets, read_csv, write_buckets, write_csv, write_table
+from firstlight.workspace import checkpointed
 
 
 def discovery_schema(date_col: str = "FirstObs") -> T.StructType:
@@ -110,7 +111,7 @@ def run_discovery(
     if quarantine_path is not None:
         bad = malformed_lines(lines, layout).select(F.lit(layout).alias("layout"), *lines.columns, "reason")
         write_table(bad, quarantine_path, mode=mode)
-    first = observed_first_times(lines, layout, on_error).checkpoint()
+    first = checkpointed(observed_first_times(lines, layout, on_error))
     keyed = with_catalog_id(catalog.select(*[c for c in CATALOG_COLUMNS if c in catalog.columns]))
     result = join_catalog(first, keyed, date_col=date_col)
     write_csv(result, output_path, mode=mode)

@@ -62,12 +62,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_buckets(df: DataFrame, path: str, key: str = "key", mode: str = "errorifexists") -> None:
     """Write raw lines as text, one ``key=`` folder per bucket.
 
-    ``df`` holds ``value`` and the bucket column. The write needs no shuffle:
-    each task writes the buckets it holds, so a bucket holding most lines
-    does not land on one task. Lines end in ``\\n`` only and keep any carriage
+    ``df`` holds ``value`` and the bucket column. Rows are gathered by bucket
+    first, and large buckets split over several tasks, so that the number of
+    files follows the data and not the number of input tasks. Lines end in ``\\n`` only and keep any carriage
     return of their own.
     """
-    df.select("value", key).write.partitionBy(key).option("lineSep", "\n").mode(mode).text(path)
+    df.select("value", key).hint("rebalance", key).write.partitionBy(key).option("lineSep", "\n").mode(mode).text(path)
 
 
 def read_buckets(

@@ -37,7 +37,9 @@ def committed_paths(spark: SparkSession, root: str) -> dict[int, str]:
     """Data folder of every committed version."""
     try:
         rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{_root(root)}/commits").collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     found: dict[int, str] = {}
     for r in rows:

@@ -1,19 +1,16 @@
 """Where jobs keep intermediate and output folders.
 
 Jobs that write (checkpoints, stream state, split archives, merged tables)
-need a folder every executor can reach. The cluster names one in
-``spark.checkpoint.dir``; this module only reads it. A local session with no
-such setting (a laptop, a test) gets a fresh temporary folder instead; on a
-cluster a missing setting is an error, since a machine-local folder would
-not be shared.
+need a folder every executor can reach. The session names one in
+``spark.checkpoint.dir``; this module only reads it. Without it, jobs stop
+with an error, since a machine-local folder would not be shared.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -28,16 +25,10 @@ def _context(spark: SparkSession):
 
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
-    base = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     sc = _context(spark)
-    if not base and sc is not None:
-        base = sc.getCheckpointDir()
+    base = spark.conf.get(CHECKPOINT_DIR_CONF, None) or (sc.getCheckpointDir() if sc is not None else None)
     if not base:
-        master = spark.conf.get("spark.master", "")
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="firstlight-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, base)
+        raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share when starting the session")
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base.rstrip("/")
@@ -46,3 +37,9 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/firstlight/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, so that later steps start from files."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()

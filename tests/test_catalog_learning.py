@@ -111,6 +111,10 @@ def test_feed_parsing_accepts_only_well_typed_objects(spark):
         ("", False),
         ('{"Number": "(4', False),
         ("42", False),
+        ('{"a": "NaN"}', False),
+        ('{"a": "Infinity"}', False),
+        ('{"a": 1} x', False),
+        ('{"a": 1},{"b": 2}', False),
     ]
     df = spark.createDataFrame(
         [("f.json", i + 1, None, r) for i, (r, _) in enumerate(records)],
