@@ -34,11 +34,12 @@ class ChunkEncoder:
     """Token ids of texts from a function that encodes a list of chunks.
 
     ``encode`` returns the ids of all chunks in a row and the number of ids of
-    each. The first chunk of a text is passed as it is, others with their space.
+    each. The first chunk of a text is passed as it is, others after ``space``
+    (nothing, where ``encode`` puts a space before every chunk itself).
     """
 
-    def __init__(self, encode: Encode):
-        self.encode = encode
+    def __init__(self, encode: Encode, space: str = " "):
+        self.encode, self.space = encode, space
         self._forget()
 
     def _forget(self) -> None:
@@ -86,7 +87,7 @@ class ChunkEncoder:
                 i = index.get(c)
                 if i is None:
                     i = index[c] = known + len(new)
-                    new.append(" " + c)
+                    new.append(self.space + c)
                 at.append(i)
             counts[t] = 1 + len(rest)
         if new:

@@ -49,7 +49,7 @@ def rebuild(path: str):
     tokenizer.normalizer = normalizers.Sequence(steps)
     ends = [decoders.Strip(" ", 1, 0)] if rules.add_dummy_prefix else []
     tokenizer.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *ends])
-    apart = not any(SPACE in p.piece.lstrip(SPACE) for p in pieces) and not rules.remove_extra_whitespaces
+    apart = not any(SPACE in p.piece.lstrip(SPACE) for p in pieces) and rules.add_dummy_prefix and not rules.remove_extra_whitespaces
     return tokenizer, apart
 
 
@@ -68,13 +68,11 @@ class PieceCodec:
         self.tokenizer, self.apart = rebuild(path)
         self.original = SentencePieceProcessor(model_file=path)
         self.wrong: set[str] = set()
-        self.encoder = ChunkEncoder(self._encode)
+        self.encoder = ChunkEncoder(self._encode, space="")
 
     def _encode(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # The normaliser puts a space before every text, so chunks are passed without theirs.
-        texts = [c[1:] if c[:1] == " " and self.apart else c for c in new]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        self.wrong.update(c for c, a, b in zip(new, ids, self.original.encode(texts, num_threads=1), strict=True) if a != b)
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self.wrong.update(c for c, a, b in zip(new, ids, self.original.encode(new, num_threads=1), strict=True) if a != b)
         return np.array([i for x in ids for i in x], np.int64), np.array([len(x) for x in ids], np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
