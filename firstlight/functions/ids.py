@@ -91,6 +91,15 @@ def _survey(p: Column) -> Column:
     return F.concat(F.substring(p, 4, 4), F.lit(" "), _char(p, 1), F.lit("-"), _char(p, 2))
 
 
+def decode_valid_id(packed: Column | str) -> Column:
+    """Readable id of a packed id that is known to be valid.
+
+    Spark sees that it is never null. A join on it then needs no not-null
+    test, which would move down to the scan and decode the id of every line.
+    """
+    return F.coalesce(decode_packed_id(packed), F.lit(""))
+
+
 def decode_packed_id(packed: Column | str) -> Column:
     """Readable id of a packed id field, or null when it does not decode."""
     p = _col(packed)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.functions.ids import decode_packed_id, is_packed_id
+from firstlight.functions.ids import decode_packed_id, decode_valid_id, is_packed_id
 from firstlight.functions.lines import DATE_OFFSET, LAYOUTS, date_field, id_field
 from firstlight.functions.times import (
     event_seconds,
@@ -150,7 +150,7 @@ def usable_lines(lines: DataFrame, layout: str | None = None, readable: bool = F
 
 def with_readable_id(df: DataFrame, packed: str = "packed_id", out: str = "id") -> DataFrame:
     """Decode an already validated packed id column."""
-    return df.withColumn(out, decode_packed_id(packed))
+    return df.withColumn(out, decode_valid_id(packed))
 
 
 def valid_date_lines(lines: DataFrame) -> DataFrame:

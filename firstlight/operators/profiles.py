@@ -27,14 +27,23 @@ def with_station(lines: DataFrame) -> DataFrame:
 
 
 def object_stats(usable: DataFrame) -> DataFrame:
-    """Per layout and object: line counts, first and last time, nights, arc in days."""
-    night = epoch_day("ts")
-    agg = usable.groupBy("layout", "packed_id").agg(
+    """Per layout and object: line counts, first and last time, nights, arc in days.
+
+    Lines fold to object and night first; equal lines share both, so the
+    distinct lines of an object are the sum over its nights.
+    """
+    nightly = usable.groupBy("layout", "packed_id", epoch_day("ts").alias("night")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("value").alias("distinct_lines"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.count_distinct(night).alias("nights"),
+    )
+    agg = nightly.groupBy("layout", "packed_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("distinct_lines").alias("distinct_lines"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("nights"),
     )
     return agg.select(
         "layout",
@@ -59,21 +68,35 @@ def tracklets(usable: DataFrame) -> DataFrame:
 
 
 def station_activity(usable: DataFrame) -> DataFrame:
-    """Per station and UTC year: lines, objects (layout and id) and nights."""
+    """Per station and UTC year: lines, objects (layout and id) and nights.
+
+    Lines fold to station, object and night first; only those rows are
+    counted in two ways.
+    """
     lines = with_station(usable).where(F.col("station").isNotNull())
-    return lines.groupBy("station", utc_year("ts").alias("year")).agg(
-        F.count(F.lit(1)).alias("lines"),
+    visits = lines.groupBy(
+        "station", utc_year("ts").alias("year"), epoch_day("ts").alias("night"), "layout", "packed_id"
+    ).agg(F.count(F.lit(1)).alias("lines"))
+    return visits.groupBy("station", "year").agg(
+        F.sum("lines").alias("lines"),
         F.count_distinct("layout", "packed_id").alias("objects"),
-        F.count_distinct(epoch_day("ts")).alias("nights"),
+        F.count_distinct("night").alias("nights"),
     )
 
 
 def observations_per_year(usable: DataFrame) -> DataFrame:
-    """Per layout and UTC year: lines, distinct texts, distinct objects."""
-    return usable.groupBy("layout", utc_year("ts").alias("year")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("value").alias("distinct_lines"),
-        F.count_distinct("packed_id").alias("objects"),
+    """Per layout and UTC year: lines, distinct texts, distinct objects.
+
+    Lines fold to one row per object and year first; equal lines name the
+    same object, so distinct texts add up.
+    """
+    per_object = usable.groupBy("layout", utc_year("ts").alias("year"), "packed_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("value").alias("distinct_lines")
+    )
+    return per_object.groupBy("layout", "year").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("distinct_lines").alias("distinct_lines"),
+        F.count(F.lit(1)).alias("objects"),
     )
 
 
@@ -206,22 +229,19 @@ def station_precision(usable: DataFrame) -> DataFrame:
 def station_followup(usable: DataFrame) -> DataFrame:
     """Per station: how soon after an object's first observation anywhere it observed it.
 
-    Lines fold to each object's first time, and to each object's first time
-    at each station; the two object-level tables are joined and the delays
-    in whole days summarised per station: objects observed, objects it saw
-    first (delay 0, ties shared), mean and greatest delay. All aggregates
-    are decomposable, so a station observing a quarter of all objects costs
-    one partial row per task.
+    Lines fold to each object's first time at each station. The least of
+    these is its first time anywhere; the window that finds it holds one row
+    per station. The delays in whole days are summarised per station:
+    objects observed, objects it saw first (delay 0, ties shared), mean and
+    greatest delay. All aggregates are decomposable, so a station observing
+    a quarter of all objects costs one partial row per task.
     """
-    first = usable.groupBy("layout", "packed_id").agg(F.min("ts").alias("first_ts"))
-    at_station = (
-        with_station(usable)
+    at_station = with_station(usable).groupBy("layout", "packed_id", "station").agg(F.min("ts").alias("station_ts"))
+    anywhere = Window.partitionBy("layout", "packed_id")
+    delays = (
+        at_station.withColumn("first_ts", F.min("station_ts").over(anywhere))
         .where(F.col("station").isNotNull())
-        .groupBy("layout", "packed_id", "station")
-        .agg(F.min("ts").alias("station_ts"))
-    )
-    delays = at_station.join(first, on=["layout", "packed_id"]).withColumn(
-        "delay_days", F.floor((F.col("station_ts") - F.col("first_ts")) / 86400).cast("long")
+        .withColumn("delay_days", F.floor((F.col("station_ts") - F.col("first_ts")) / 86400).cast("long"))
     )
     return delays.groupBy("station").agg(
         F.count(F.lit(1)).alias("objects"),
@@ -234,35 +254,28 @@ def station_followup(usable: DataFrame) -> DataFrame:
 def observing_sessions(usable: DataFrame, max_gap_days: int = 30) -> DataFrame:
     """Runs of observed UTC nights per object, broken where nights are more than ``max_gap_days`` apart.
 
-    Lines fold to one row per object and night (lines that night), then a
-    window over each object's nights numbers the sessions; the window holds
-    one row per observed night, a size bounded by the calendar. Stations per
-    session are counted from a separate partial aggregate over (object,
-    night, station), joined on the object-level session table.
+    Lines fold once, to one row per object, night and station. A window over
+    these rows of each object, in order of nights, numbers the sessions; its
+    size is bounded by the calendar and the stations, not by the lines.
     """
-    day = epoch_day("ts")
-    nights = usable.groupBy("layout", "packed_id", day.alias("day")).agg(F.count(F.lit(1)).alias("lines"))
-    order = Window.partitionBy("layout", "packed_id").orderBy("day")
-    starts = (F.col("day") - F.lag("day").over(order) > max_gap_days) | F.lag("day").over(order).isNull()
-    numbered = nights.withColumn("session", F.sum(starts.cast("int")).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ))
+    visits = with_station(usable).groupBy("layout", "packed_id", epoch_day("ts").alias("day"), "station").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    order = Window.partitionBy("layout", "packed_id").orderBy("day", "station")
+    since = F.col("day") - F.lag("day").over(order)
+    numbered = (
+        visits.withColumn("since", since)
+        .withColumn("starts", F.col("since").isNull() | (F.col("since") > max_gap_days))
+        .withColumn("session", F.sum(F.col("starts").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    )
     sessions = numbered.groupBy("layout", "packed_id", "session").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
-        F.count(F.lit(1)).alias("nights"),
+        F.sum((F.col("starts") | (F.col("since") > 0)).cast("long")).alias("nights"),
         F.sum("lines").alias("lines"),
+        F.count_distinct("station").alias("stations"),
     )
-    station_days = (
-        with_station(usable)
-        .where(F.col("station").isNotNull())
-        .select("layout", "packed_id", day.alias("day"), "station")
-        .distinct()
-    )
-    per_station = station_days.join(numbered.select("layout", "packed_id", "day", "session"), on=["layout", "packed_id", "day"])
-    stations = per_station.groupBy("layout", "packed_id", "session").agg(F.count_distinct("station").alias("stations"))
-    out = sessions.join(stations, on=["layout", "packed_id", "session"], how="left")
-    return out.select(
+    return sessions.select(
         "layout",
         decode_packed_id("packed_id").alias("id"),
         F.col("session").cast("int").alias("session"),
@@ -270,7 +283,7 @@ def observing_sessions(usable: DataFrame, max_gap_days: int = 30) -> DataFrame:
         F.date_from_unix_date("last_day").alias("last_night"),
         "nights",
         "lines",
-        F.coalesce(F.col("stations"), F.lit(0)).cast("long").alias("stations"),
+        "stations",
     )
 
 

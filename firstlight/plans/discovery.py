@@ -10,12 +10,13 @@ from firstlight.functions.lines import NUMBERED, UNNUMBERED, discovery_mark, sta
 from firstlight.functions.times import utc_year
 from firstlight.operators.aggregates import first_observations as first_obs_op
 from firstlight.operators.aggregates import reconcile
+from firstlight.operators.catalog import join_catalog, with_catalog_id
 from firstlight.operators.decode import usable_lines
 from firstlight.plans import jobs
 from firstlight.plans.sql import CATALOG_KEYED, DECODED_LINES
 from firstlight.sources.sinks import read_csv, write_csv, write_table
 from firstlight.sources.tables import ArchiveTables
-from firstlight.workspace import fresh_folder
+from firstlight.workspace import checkpointed, fresh_folder
 
 
 def _discovery_run(spark: SparkSession, tables_dir: str, layout: str, date_col: str) -> DataFrame:
@@ -60,11 +61,13 @@ def first_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discovery_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals of a numbered discovery run: observed ids, catalog records, joined rows."""
+    """Totals of a numbered discovery run: observed ids, catalog records, joined rows.
+
+    First observations are checkpointed, so the log is read once for both counts.
+    """
     t = ArchiveTables(spark, tables_dir)
-    first = jobs.observed_first_times(t.numbered(), NUMBERED)
-    result = jobs.discovery_table(t.numbered(), t.catalog(), NUMBERED)
-    return reconcile(first, t.catalog(), result)
+    first = checkpointed(jobs.observed_first_times(t.numbered(), NUMBERED))
+    return reconcile(first, t.catalog(), join_catalog(first, with_catalog_id(t.catalog())))
 
 
 def discovery_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

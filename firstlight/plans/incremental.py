@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.functions.ids import decode_packed_id
+from firstlight.functions.ids import decode_valid_id
 from firstlight.functions.lines import NUMBERED
 from firstlight.functions.times import epoch_seconds, utc_year
 from firstlight.operators.decode import usable_lines
@@ -26,7 +26,7 @@ def first_times_by_receipt_year(lines: DataFrame, layout: str = NUMBERED) -> Dat
     """
     usable = usable_lines(lines, layout).withColumn("receipt_year", utc_year(epoch_seconds("received_at")))
     per_year = usable.groupBy("receipt_year", "packed_id").agg(F.min("ts").alias("first_ts"))
-    return per_year.select("receipt_year", decode_packed_id("packed_id").alias("id"), "first_ts")
+    return per_year.select("receipt_year", decode_valid_id("packed_id").alias("id"), "first_ts")
 
 
 def merge_yearly_increments(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firstlight.functions.ids import decode_packed_id
+from firstlight.functions.ids import decode_valid_id
 from firstlight.functions.lines import DATE_OFFSET, NUMBERED, UNNUMBERED, date_field, id_field
 from firstlight.functions.times import is_valid_date, utc_year
 from firstlight.operators.aggregates import count_by_weekday, first_observations, summarize_counts
@@ -59,7 +59,7 @@ def observed_first_times(lines: DataFrame, layout: str, on_error: str = "null")
         return first_observations(decoded, keys=("id",))
     usable = usable_lines(lines, layout)
     first = first_observations(usable, keys=("packed_id",))
-    return first.select(decode_packed_id("packed_id").alias("id"), "first_ts")
+    return first.select(decode_valid_id("packed_id").alias("id"), "first_ts")
 
 
 def discovery_table(

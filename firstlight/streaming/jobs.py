@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firstlight.functions.ids import decode_packed_id
+from firstlight.functions.ids import decode_valid_id
 from firstlight.functions.lines import NUMBERED, station_field
-from firstlight.functions.times import epoch_day, iso_text
-from firstlight.operators.catalog import DISCOVERY_COLUMNS, ELEMENT_COLUMNS, with_catalog_id
+from firstlight.functions.times import epoch_day
+from firstlight.operators.catalog import ELEMENT_COLUMNS, join_catalog, with_catalog_id
 from firstlight.operators.decode import malformed_lines, usable_lines
 from firstlight.plans.jobs import year_buckets
 from firstlight.sources import versions
@@ -46,9 +48,13 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def upsert_into(table_root: str, key: list[str]):
+def upsert_into(table_root: str, key: list[str], as_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch):
     """A ``foreachBatch`` function that upserts each micro-batch into a versioned table.
 
+    ``as_rows`` turns a batch into rows of the table; keys that get none lose
+    their old row. The batch is kept while it is used, so that the state
+    behind it is updated once.
+
     Version ``epoch_id`` is the previous committed version with the batch's
     keys replaced by the batch's rows. Re-running an epoch after a failure
     rebuilds the same version from the same inputs, so the sink is
@@ -57,13 +63,16 @@ def upsert_into(table_root: str, key: list[str]):
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        base_version = versions.latest_version(spark, table_root, before=epoch_id)
-        if base_version is None:
-            merged = batch
-        else:
-            base = versions.read_version(spark, table_root, base_version)
-            merged = base.join(batch.select(*key).distinct(), on=key, how="left_anti").unionByName(batch)
-        versions.write_version(merged, table_root, epoch_id)
+        batch = batch.persist()
+        try:
+            merged = as_rows(batch)
+            base_version = versions.latest_version(spark, table_root, before=epoch_id)
+            if base_version is not None:
+                base = versions.read_version(spark, table_root, base_version)
+                merged = base.join(batch.select(*key).distinct(), on=key, how="left_anti").unionByName(merged)
+            versions.write_version(merged, table_root, epoch_id)
+        finally:
+            batch.unpersist()
 
     return apply
 
@@ -84,7 +93,7 @@ def first_observation_updates(lines: DataFrame, layout: str = NUMBERED) -> DataF
     touched; late lines with earlier times lower it, repeats change nothing.
     """
     per_object = usable_lines(lines, layout).groupBy("packed_id").agg(F.min("ts").alias("first_ts"))
-    return per_object.select(decode_packed_id("packed_id").alias("id"), "first_ts")
+    return per_object.select(decode_valid_id("packed_id").alias("id"), "first_ts")
 
 
 def run_first_observations(
@@ -126,24 +135,14 @@ def run_discovery_table(
     keyed = with_catalog_id(catalog.select(*[c for c in CATALOG_COLUMNS if c in catalog.columns]))
     keyed = keyed.select("id", "Name", *ELEMENT_COLUMNS)
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.join(keyed, on="id").select(
-            "id", "Name", iso_text("first_ts").alias("FirstObs"), *ELEMENT_COLUMNS
-        )
-        spark = batch.sparkSession
-        base_version = versions.latest_version(spark, table_root, before=epoch_id)
-        if base_version is None:
-            merged = rows
-        else:
-            base = versions.read_version(spark, table_root, base_version)
-            merged = base.join(batch.select("id").distinct(), on="id", how="left_anti").unionByName(rows)
-        versions.write_version(merged.select(*DISCOVERY_COLUMNS), table_root, epoch_id)
+    def discovered(batch: DataFrame) -> DataFrame:
+        return join_catalog(batch, keyed)
 
     writer = (
         first_observation_updates(lines, layout)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
+        .foreachBatch(upsert_into(table_root, ["id"], discovered))
     )
     return _run(_start(_trigger(writer, available_now), state_partitions, lines.sparkSession), wait)
 

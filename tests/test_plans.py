@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from firstlight.plans import activity, discovery, jobs
+from firstlight.plans import activity, crosscheck, discovery, jobs
 from firstlight.sources.tables import ArchiveTables
 
 
@@ -49,3 +49,21 @@ def test_bucket_reads_prune_to_chosen_folders(spark, sf001, scratch):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in text and "2020" in text
     assert {r["key"] for r in df.collect()} <= {2020}
+
+
+def test_joins_on_readable_ids_decode_no_line(spark, sf001):
+    for q in [discovery.discovery_reconcile, discovery.discovery_depth_by_year, crosscheck.arc_start_check,
+              crosscheck.first_obs_any_designation, crosscheck.unobserved_catalog_records,
+              crosscheck.observation_count_check, crosscheck.last_obs_check, crosscheck.misfiled_lines,
+              crosscheck.feed_republication_lag]:
+        plan = q(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line and "value#" in line]
+        assert not any("isnotnull(CASE" in line for line in filters), q.__name__
+
+
+def test_profiles_expand_no_raw_line_and_read_each_log_once(spark, sf001):
+    logs = _plan(ArchiveTables(spark, sf001).logs()).count("FileScan parquet")
+    for q in [activity.object_observation_stats, activity.observations_per_year]:
+        assert "Expand" not in _plan(q(spark, sf001)), q.__name__
+    for q in [activity.station_followup_delay, activity.observing_sessions]:
+        assert _plan(q(spark, sf001)).count("FileScan parquet") == logs, q.__name__
