@@ -35,7 +35,7 @@ NOON = 946728000  # 2000-01-01T12:00:00
 
 def _log(lines: list[tuple[str, str, str]]) -> pa.Table:
     received = datetime.datetime(2020, 1, 1, tzinfo=datetime.timezone.utc)
-    rows = [{"value": (i.ljust(15) + date).ljust(77) + station, "batch_id": 1, "received_at": received} for i, date, station in lines]
+    rows = [{"value": (i.ljust(15) + date).ljust(77) + station, "batch_id": int(i == "00002"), "received_at": received} for i, date, station in lines]
     return pa.Table.from_pylist(rows)
 
 
@@ -44,6 +44,7 @@ def archive(scratch):
     pq.write_table(_log(NUMBERED), f"{scratch}/numbered_obs.parquet")
     pq.write_table(_log(UNNUMBERED), f"{scratch}/unnumbered_obs.parquet")
     pq.write_table(pa.Table.from_pylist(CATALOG), f"{scratch}/orbit_catalog.parquet")
+    pq.write_table(pa.Table.from_pylist([{"code": "500", "name": "Invented Hill"}]), f"{scratch}/stations.parquet")
     return scratch
 
 
@@ -89,3 +90,13 @@ def test_misfiled_lines_name_the_numbered_object(spark, archive):
 def test_first_observation_under_an_older_designation_counts(spark, archive):
     found = crosscheck.first_obs_any_designation(spark, archive)
     assert _rows(found, "id", "first_ts") == [("1", NOON), ("100000", NOON)]
+
+
+def test_reliability_ranks_stations_by_their_share_of_faulty_lines(spark, archive):
+    """The line that names no station came in a delivery from station 500 alone."""
+    found = crosscheck.station_reliability(spark, archive)
+    assert _rows(found, "station", "name", "lines", "malformed", "duplicated", "misfiled", "faulty", "share", "rank") == [
+        ("500", "Invented Hill", 5, 0, 2, 0, 2, 0.4, 2),
+        ("501", None, 2, 0, 0, 0, 0, 0.0, 1),
+        ("502", None, 5, 0, 2, 3, 3, 0.6, 3),
+    ]
