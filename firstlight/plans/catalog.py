@@ -142,17 +142,11 @@ def start_merged_catalog(catalog: DataFrame, table_root: str) -> None:
 
 
 def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed into the catalog as a new table version and return it.
-
-    The feed is applied twice: the second application, to the version the
-    first one committed, changes nothing, and the returned rows are that
-    second version.
-    """
+    """Merge the feed into the catalog as a new table version and return it."""
     t = ArchiveTables(spark, tables_dir)
     root = fresh_folder(spark, "catalog-upsert")
     start_merged_catalog(t.catalog(), root)
     merge_feed_into_catalog(spark, t.feed(), root)
-    merge_feed_into_catalog(spark, t.feed(), root)
     return versions.read_latest(spark, root)
 
 
