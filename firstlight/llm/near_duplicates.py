@@ -32,8 +32,10 @@ from firstlight.operators.graph import connected_components
 SHINGLE_WORDS = 5
 #: Similarity in percent.
 SIMILARITY = 75
-#: Counters of shingle frequencies, as a power of two. They set an order only; any order gives the same links.
-SKETCH_BITS = 20
+#: Shingles that a task counts at a time.
+COUNTED_AT_ONCE = 1 << 22
+#: Frequent shingles sent to every task (16 bytes each). They set an order only; any order gives the same links.
+MOST_FREQUENT = 1_000_000
 #: Largest number of shared shingles that a document may ask for.
 MOST_MATCHES = 8
 #: Cost of a full comparison against that of reading one entry of a list.
@@ -53,53 +55,62 @@ def shingles(texts: Texts) -> Iterator[np.ndarray]:
             yield window_hashes(words.hashes[a:b], b - a) if b > a else np.zeros(0, np.uint64)
 
 
-def set_digests(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, a, b``: equal sets have equal sizes and digests."""
+def read_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Digests of all shingle sets and counts of common shingles, from one pass over the texts.
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, texts in slices(batch.column("text")):
-                found = [(len(s), s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in shingles(texts)]
-                n, a, b = (np.array(x) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(texts)), *(pa.array(x.astype(np.int64)) for x in (n, a, b))],
-                    ["doc_id", "n_shingles", "a", "b"],
-                )
-
-    kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, n_shingles bigint, a bigint, b bigint")
-
-
-def shingle_frequencies(documents: DataFrame, bits: int = SKETCH_BITS) -> np.ndarray:
-    """How many documents have the shingles of each hash bucket, over all documents.
-
-    Each task sends one row a slot of counters, and slots are summed as they
-    stream in, so the driver gets ``2**bits`` counters however large the input.
+    The first table is ``doc_id, n_shingles, a, b``; equal sets have equal
+    sizes and digests. The second is ``shingle, n``: how many documents have
+    it, without copies. Tasks count a few million shingles at a time and leave
+    out those that only one document among them has.
     """
-    slot = 1 << max(0, bits - 6)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.int64)
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, np.ndarray] = {}
+        size = 0
         for batch in batches:
-            for _, texts in slices(batch.column("text")):
+            for at, texts in slices(batch.column("text")):
+                found = []
                 for s in shingles(texts):
-                    np.add.at(total, s >> np.uint64(64 - bits), 1)
-        yield from packed({i: total[i * slot : (i + 1) * slot] for i in range(len(total) // slot)})
-
-    def packed(slots: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        counts = [x.astype(np.int64).tobytes() for x in slots.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(slots), pa.int32()), pa.array(counts, pa.binary())], ["slot", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, counts in zip(*(batch.column(c).to_pylist() for c in ("slot", "counts")), strict=True):
-                slots[i] = slots.get(i, 0) + np.frombuffer(counts, np.int64)
-        yield from packed(slots)
-
-    schema = "slot int, counts binary"
-    slots = documents.select("text").mapInArrow(count, schema).repartition("slot").mapInArrow(add, schema).collect()
-    return np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(slots, key=lambda r: r.slot)])
+                    digest = (len(s), s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64))
+                    found.append(digest)
+                    if digest not in held:
+                        held[digest], size = s, size + len(s)
+                n, a, b = (pa.array(np.array(x).astype(np.int64)) for x in zip(*found, strict=True))
+                none = pa.nulls(len(found), pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(found)), n, a, b, none, none], names)
+                if size >= COUNTED_AT_ONCE:
+                    yield counted(held, batch.schema.field("doc_id").type)
+                    held, size = {}, 0
+        if held:
+            yield counted(held, batch.schema.field("doc_id").type)
+
+    def counted(held: dict[tuple, np.ndarray], id_type: pa.DataType) -> pa.RecordBatch:
+        shingle, n = np.unique(np.concatenate(list(held.values())), return_counts=True)
+        shingle, n = shingle[n > 1], n[n > 1]
+        none = pa.nulls(len(n), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.nulls(len(n), id_type), none, none, none, pa.array(shingle.view(np.int64)), pa.array(n)], names)
+
+    names = ["doc_id", "n_shingles", "a", "b", "shingle", "n"]
+    kind = dict(documents.dtypes)["doc_id"]
+    schema = f"doc_id {kind}, n_shingles bigint, a bigint, b bigint, shingle bigint, n bigint"
+    both = saved(documents.select("doc_id", "text").mapInArrow(rows, schema), "set-digests")
+    common = both.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return both.where("n_shingles IS NOT NULL").select(names[:4]), saved(common, "common-shingles")
+
+
+def most_frequent(common: DataFrame, most: int = MOST_FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (sorted) and counts of the most frequent shingles, ``most`` of them or fewer."""
+    level = F.floor(4 * F.log2("n"))
+    total, least = 0, None
+    for r in common.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("shingles")).orderBy(F.desc("level")).collect():
+        total += r["shingles"]
+        if total > most:
+            break
+        least = r["level"]
+    rows = common.where(level >= least if least is not None else F.lit(False)).toPandas()
+    hashes, counts = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+    order = np.argsort(hashes)
+    return hashes[order], counts[order]
 
 
 def needed(size: int) -> int:
@@ -110,43 +121,47 @@ def needed(size: int) -> int:
 class Order:
     """The global order of shingles: by frequency class, then by hash."""
 
-    def __init__(self, frequencies: np.ndarray):
-        self.shift = np.uint64(64 - int(math.log2(len(frequencies))))
-        # What stands above the mean is due to frequent shingles; the rest is chance.
-        self.expected = np.maximum(frequencies - frequencies.mean(), 0)
-        classes = np.minimum(np.log2(1 + frequencies) * 2, 63)
-        self.classes = classes.astype(np.uint64) << np.uint64(58)
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        # The last entry stands for all shingles that are not frequent.
+        self.hashes, self.counts = hashes, np.append(counts, 0)
+        self.classes = np.minimum(np.log2(1 + self.counts) * 2, 63).astype(np.uint64) << np.uint64(58)
+
+    def ranked(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles as numbers that sort in the global order, sorted, and how frequent each is."""
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        at[~known] = len(self.hashes)
+        ranks = self.classes[at] | (hashes >> np.uint64(6))
+        order = np.argsort(ranks)
+        return ranks[order], self.counts[at[order]]
 
-    def ranked(self, hashes: np.ndarray) -> np.ndarray:
-        """The shingles as numbers that sort in the global order, sorted."""
-        return np.sort(self.classes[hashes >> self.shift] | (hashes >> np.uint64(6)))
 
-    def matches(self, hashes: np.ndarray) -> int:
-        """How many shared shingles cost least for a document."""
-        need = needed(len(hashes))
-        bucket = hashes >> self.shift
-        expected = self.expected[bucket][np.argsort(self.classes[bucket] | (hashes >> np.uint64(6)))]
-        m = np.arange(1, min(MOST_MATCHES, need) + 1)
-        listed = np.cumsum(expected)[len(hashes) - need + m - 1]
-        return int(m[np.argmin(listed * (1 + CHECK_COST / m) + m)])
+def cheapest_matches(frequencies: np.ndarray) -> int:
+    """How many shared shingles cost least for a document; ``frequencies`` are in the global order."""
+    need = needed(len(frequencies))
+    m = np.arange(1, min(MOST_MATCHES, need) + 1)
+    listed = np.cumsum(frequencies)[len(frequencies) - need + m - 1]
+    return int(m[np.argmin(listed * (1 + CHECK_COST / m) + m)])
 
 
-def ranked_sets(documents: DataFrame, frequencies: np.ndarray, prefix_only: bool) -> DataFrame:
+def ranked_sets(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], prefix_only: bool) -> DataFrame:
     """``node, size, common, matches, prefix, shingles`` of each document that has words.
 
     ``common`` tells how frequent its shingles are, ``prefix`` how many of them
     are looked up. ``shingles`` is sorted; with ``prefix_only`` it ends there.
     """
-    order = documents.sparkSession.sparkContext.broadcast(frequencies)
+    order = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = Order(order.value)
+        ranks = Order(*order.value)
         for batch in batches:
             for at, texts in slices(batch.column("text")):
                 index, out = [], []
                 for i, s in enumerate(shingles(texts)):
                     if len(s):
-                        m, ranked = ranks.matches(s), ranks.ranked(s)
+                        ranked, frequencies = ranks.ranked(s)
+                        m = cheapest_matches(frequencies)
                         prefix = len(s) - needed(len(s)) + m
                         common = float((ranked >> np.uint64(58)).mean())
                         index.append(at + i)
@@ -275,14 +290,14 @@ def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
     return members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def hub_members(documents: DataFrame, frequencies: np.ndarray) -> tuple[DataFrame, DataFrame]:
+def hub_members(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> tuple[DataFrame, DataFrame]:
     """``hub, hub_size, node, size, block`` and the looked-up shingles of each node.
 
     A shingle that several documents look up leads all of them to one hub, the
     document with the most common shingles among them. Shingles of a single
     document, most of all, are left out.
     """
-    prefixes = saved(ranked_sets(documents, frequencies, prefix_only=True), "prefixes")
+    prefixes = saved(ranked_sets(documents, frequent, prefix_only=True), "prefixes")
     listed = prefixes.select("node", "size", "common", "matches", F.explode("shingles").alias("shingle"))
     shared = saved(listed.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
     listed = saved(listed.join(small_side(shared, 3_000_000), "shingle"), "shared-prefixes")
@@ -294,14 +309,13 @@ def hub_members(documents: DataFrame, frequencies: np.ndarray) -> tuple[DataFram
     return saved(members, "hub-members"), saved(lists.withColumn("prefix", F.size("shingles")), "prefix-lists")
 
 
-def links_of(documents: DataFrame) -> DataFrame:
+def links_of(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``src, dst``: links that connect all documents that are near duplicates, directly or by others."""
-    frequencies = shingle_frequencies(documents)
-    members, lists = hub_members(documents, frequencies)
+    members, lists = hub_members(documents, frequent)
 
     def sets(nodes: DataFrame) -> DataFrame:
         wanted = small_side(nodes.select(F.col("node").alias("doc_id")).distinct(), 1_000_000)
-        return ranked_sets(documents.join(wanted, "doc_id", "left_semi"), frequencies, prefix_only=False)
+        return ranked_sets(documents.join(wanted, "doc_id", "left_semi"), frequent, prefix_only=False)
 
     def side(rows: DataFrame, node: str, component: str, is_left: bool, *cell: str) -> DataFrame:
         return rows.select(
@@ -334,13 +348,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     Rows that share an id count as one document with the links of all; a row
     without an id gets the component of an equal text, or null.
     """
-    digests = saved(set_digests(documents), "set-digests")
+    digests, common = read_sets(documents)
     same = ["n_shingles", "a", "b"]
     classes = digests.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("node"))
     classes = saved(classes, "shingle-classes")
     copies = digests.select("doc_id").distinct().join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti")
     single = documents.where(F.col("doc_id").isNotNull()).join(small_side(copies, 1_000_000), "doc_id", "left_anti")
-    components = _components(links_of(single))
+    components = _components(links_of(single, most_frequent(common)))
     return (
         digests.join(_labelled(classes, components), same, "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
