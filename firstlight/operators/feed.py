@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,29 +42,32 @@ def parse_feed(feed: DataFrame, text_col: str = "record") -> ParsedFeed:
     parsing, escapes resolved); its corrupt-record column flags records that
     do not parse or whose numbers do not fit. ``from_json`` would turn a
     number into text for a string field, so string fields are also checked
-    against the JSON type the record actually holds. Both checks are
-    row-local expressions, so parsing scales with the feed.
+    against the JSON type the record actually holds. All checks of a record
+    look at the same parsed values: a plain filter would be pushed below the
+    projection and parse the text again for each of them.
     """
-    parsed = F.from_json(
-        F.col(text_col),
-        _PARSE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "false"},
-    )
+    text = F.col(text_col)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "false"}
     # A parser stops at the end of the first value; as an array, the text must hold that value alone.
-    alone = F.size(F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")), "array<string>")) == 1
-    variant = F.try_parse_json(F.col(text_col))
-    string_ok = [
-        F.coalesce(_field_type(variant, n).isin("STRING", "VOID"), F.lit(True)) for n in _STRING_FIELDS
-    ]
-    desigs_ok = F.coalesce(_field_type(variant, "Other_desigs").isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID"), F.lit(True))
-    is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
-    ok = is_object & F.coalesce(alone, F.lit(False)) & F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull() & desigs_ok
-    for check in string_ok:
-        ok = ok & check
-    staged = feed.withColumn("_p", parsed).withColumn("_ok", ok)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    record = F.struct(
+        F.from_json(text, _PARSE_SCHEMA, options).alias("fields"),
+        F.try_parse_json(text).alias("variant"),
+        F.size(values).alias("values"),
+    )
+
+    def is_valid(r: Column) -> Column:
+        ok = F.schema_of_variant(r["variant"]).startswith("OBJECT") & (r["values"] == 1)
+        ok = ok & r["fields"].isNotNull() & r["fields"][_CORRUPT].isNull()
+        for name in _STRING_FIELDS:
+            ok = ok & F.coalesce(_field_type(r["variant"], name).isin("STRING", "VOID"), F.lit(True))
+        desigs = _field_type(r["variant"], "Other_desigs").isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID")
+        return ok & F.coalesce(desigs, F.lit(True))
+
+    valid = F.transform(F.filter(F.array(record), is_valid), lambda r: r["fields"])
     base = [c for c in feed.columns if c != text_col]
-    accepted = staged.where(F.col("_ok")).select(*base, *(F.col(f"_p.{c}").alias(c) for c in CATALOG_COLUMNS))
-    rejected = staged.where(~F.col("_ok")).select(*base, F.col(text_col))
+    accepted = feed.select(*base, F.explode(valid).alias("_fields")).select(*base, *(F.col(f"_fields.{c}").alias(c) for c in CATALOG_COLUMNS))
+    rejected = feed.where(F.size(valid) == 0).select(*base, text_col)
     return ParsedFeed(accepted=accepted, rejected=rejected)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from firstlight.operators.feed import parse_feed
 from firstlight.plans import activity, crosscheck, discovery, jobs
 from firstlight.sources.tables import ArchiveTables
 
@@ -67,3 +68,9 @@ def test_profiles_expand_no_raw_line_and_read_each_log_once(spark, sf001):
         assert "Expand" not in _plan(q(spark, sf001)), q.__name__
     for q in [activity.station_followup_delay, activity.observing_sessions]:
         assert _plan(q(spark, sf001)).count("FileScan parquet") == logs, q.__name__
+
+
+def test_accepted_feed_records_are_parsed_once(spark, sf001):
+    plan = parse_feed(ArchiveTables(spark, sf001).feed()).accepted._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the fields, once to see that nothing follows them.
+    assert plan.count("from_json") + plan.count("jsontostructs") <= 2, plan
