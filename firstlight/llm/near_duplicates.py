@@ -107,8 +107,8 @@ def most_frequent(common: DataFrame, most: int = MOST_FREQUENT) -> tuple[np.ndar
         if total > most:
             break
         least = r["level"]
-    rows = common.where(level >= least if least is not None else F.lit(False)).toPandas()
-    hashes, counts = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+    rows = common.where(level >= least if least is not None else F.lit(False)).toArrow()
+    hashes, counts = rows["shingle"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     order = np.argsort(hashes)
     return hashes[order], counts[order]
 
