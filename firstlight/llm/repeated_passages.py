@@ -76,7 +76,7 @@ def recurring_passages(documents: DataFrame, most_rows: int = 4_000_000) -> Data
     kind = dict(documents.dtypes)["doc_id"]
     found = saved(recurring_anchors(documents), "recurring-anchors")
     few = found.limit(most_rows + 1).count() <= most_rows
-    known = documents.sparkSession.sparkContext.broadcast(np.sort(found.toPandas()["anchor"].to_numpy(np.int64)) if few else None)
+    known = documents.sparkSession.sparkContext.broadcast(np.sort(found.toArrow()["anchor"].to_numpy()) if few else None)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
