@@ -20,7 +20,8 @@ MAX_CHUNKS = 1_000_000
 
 _IRREGULAR = re.compile(r"(?:^|\s) | \Z")
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
-_WORD_AND_MARKS = re.compile(r"(\w+)([^\w\s]+)")
+#: An underscore is one of the marks, and marks in a row are encoded together.
+_WORD_AND_MARKS = re.compile(r"([^\W_]+)([^\w\s]+)")
 
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
@@ -116,13 +117,13 @@ def byte_level_encoder(path: str) -> ChunkEncoder:
     """The encoder of a byte-level BPE file (``tokenizer.json``); one for each Python worker.
 
     Marks after a word are tokens of their own, so chunks such as ``word,`` are
-    encoded as ``word`` and ``,``. Names of special tokens count as text.
+    encoded as ``word`` and ``,``. The name of a special token in a text gives
+    its id, as when the library encodes the whole text.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task on each core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     whole = encoded_apart(tokenizer)
     parts: dict[str, int] = {}
 

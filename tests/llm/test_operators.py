@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from firstlight.llm import (
+    encoding,
     exact_copies,
     licenses,
     near_duplicates,
@@ -141,6 +142,18 @@ def test_token_files_and_packing(documents, empty):
     assert token_files.token_table(empty, path).count() == packing.pack_documents(empty, path).count() == 0
 
 
+def test_chunks_give_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file()
+    tokenizer, encode = Tokenizer.from_file(path), encoding.byte_level_encoder(path)
+    # Made-up texts with underscores beside marks, and with the name of a special token.
+    texts = ["an _foo_. b", "call foo_( x_, y__) _", "a <|endoftext|> b", "a<|endoftext|>", "a  <|endoftext|>  b ", "<|endoftext|>, c"]
+    ids, counts = encode(texts)
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
+
+
 def test_sequences_are_read_without_a_copy(documents, scratch):
     files = token_files.write_token_files(documents, tokenizer_file(), f"file://{scratch}/tokens", length=64)
     file = token_files.TokenFile(files.orderBy(F.desc("tokens")).first()["path"])
