@@ -37,10 +37,11 @@ class ChunkEncoder:
     ``encode`` returns the ids of all chunks in a row and the number of ids of
     each. The first chunk of a text is passed as it is, others after ``space``
     (nothing, where ``encode`` puts a space before every chunk itself).
+    ``largest_id`` is that of the vocabulary, where known.
     """
 
-    def __init__(self, encode: Encode, space: str = " "):
-        self.encode, self.space = encode, space
+    def __init__(self, encode: Encode, space: str = " ", largest_id: int | None = None):
+        self.encode, self.space, self.largest_id = encode, space, largest_id
         self._forget()
 
     def _forget(self) -> None:
@@ -143,4 +144,4 @@ def byte_level_encoder(path: str) -> ChunkEncoder:
         ends = np.cumsum(n)
         return ids[np.arange(ends[-1]) + np.repeat(starts[both] - (ends - n), n)], n.reshape(-1, 2).sum(axis=1)
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(encode, largest_id=max(tokenizer.get_vocab().values()))

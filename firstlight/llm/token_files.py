@@ -111,9 +111,10 @@ def write_token_files(
 
     Every attempt of a task writes files of its own name, and only files in the
     returned list belong to the result, so lost executors and repeated tasks
-    leave nothing half-written in it. ``folder`` must be one that all executors
-    reach. Null texts count as empty; null ids come first; rows that share an
-    id follow each other by text.
+    leave nothing half-written in it. Ids take 16 bits each, or 32 where the
+    tokenizer has larger ones. ``folder`` must be one that all executors reach.
+    Null texts count as empty; null ids come first; rows that share an id
+    follow each other by text.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +127,8 @@ def write_token_files(
                     yield ids, np.diff(bounds), b.column("doc_id").slice(at, len(texts))
 
         name = f"tokens-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
-        path, first, n, tokens = _write(folder, name, encoded(), length, pa.uint16())
+        width = pa.uint16() if max(encode.largest_id, end_id) < 1 << 16 else pa.uint32()
+        path, first, n, tokens = _write(folder, name, encoded(), length, width)
         if n:
             yield pa.RecordBatch.from_pylist(
                 [{"path": path, "first_doc_id": first, "documents": n, "tokens": tokens}],

@@ -163,6 +163,16 @@ def test_sequences_are_read_without_a_copy(documents, scratch):
     assert (file.ids(i)[np.array(file.mask(i))] == joined[64 * i :]).all()
 
 
+def test_ids_over_16_bits_are_kept(documents, scratch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.BPE({c: 70_000 + i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(f"{scratch}/bytes.json")
+    read = by_id(token_files.token_table(documents.where("doc_id = 8"), f"{scratch}/bytes.json"))
+    assert read[8]["ids_crc32"] == zlib.crc32(np.array([*tokenizer.encode("a b").ids, 2], "<u4").tobytes())
+
+
 def test_sentencepiece_round_trip(documents, empty):
     from sentencepiece import SentencePieceProcessor
 
