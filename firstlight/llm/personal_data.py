@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import sha256
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -57,13 +59,14 @@ def pattern_spans(text: str, strict: bool = True) -> list[Span]:
 
 
 # Word shapes: which characters a word has, as one code in a mixed radix.
-_SHAPE = {"digits": 10, "letters": 2, "at": 2, "dots": 4, "plus": 2, "brackets": 2, "dashes": 2}
-_DIGITS = np.array([0, 1, 2, 3, 4, 5, 5, 5, 6, 6, 6, 6, 7, 7, 7, 7, 8, 9])
+_SHAPE = {"digits": 12, "letters": 2, "at": 2, "dots": 4, "plus": 2, "brackets": 2, "dashes": 2, "colons": 4, "zero": 2}
+#: Numbers of digits that count as one: dates have 8, phone numbers 9 to 11, most card numbers 15 or 16.
+_DIGITS = np.array([0, 1, 2, 3, 4, 5, 5, 5, 6, 7, 7, 7, 8, 8, 8, 9, 9, 10, 10, 10, 11])
 _BYTES = np.arange(256)
 _CLASSES = {
     "digits": (_BYTES >= 48) & (_BYTES <= 57),
     "letters": ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) | (_BYTES >= 128),
-    **{k: np.isin(_BYTES, np.frombuffer(v, np.uint8)) for k, v in {"at": b"@", "dots": b".", "plus": b"+", "brackets": b"()", "dashes": b"-"}.items()},
+    **{k: np.isin(_BYTES, np.frombuffer(v, np.uint8)) for k, v in {"at": b"@", "dots": b".", "plus": b"+", "brackets": b"()", "dashes": b"-", "colons": b":"}.items()},
 }
 N_CODES = int(np.prod(list(_SHAPE.values())))
 #: Marks that end a word but not the data in it.
@@ -85,15 +88,24 @@ _FEATURES = _code_features()
 
 
 def shape_codes(texts: Texts, words: Words) -> np.ndarray:
-    """The shape code of each word."""
+    """The shape code of each word; a dot or colon at its end doesn't count."""
     code = np.zeros(len(words.starts), np.int64)
     for name, size in _SHAPE.items():
-        run = np.concatenate(([0], np.cumsum(_CLASSES[name][texts.data], dtype=np.int32)))
-        n = run[words.ends] - run[words.starts]
-        code = code * size + (_DIGITS[np.minimum(n, 17)] if name == "digits" else np.minimum(n, size - 1))
+        if name == "zero":
+            n = (texts.data[words.starts] == ord("0")).astype(np.int64)
+        else:
+            run = np.concatenate(([0], np.cumsum(_CLASSES[name][texts.data], dtype=np.int32)))
+            n = run[words.ends - (name in ("dots", "colons"))] - run[words.starts]
+        code = code * size + (_DIGITS[np.minimum(n, len(_DIGITS) - 1)] if name == "digits" else np.minimum(n, size - 1))
     return code
 
 
+def _part(codes: np.ndarray, name: str) -> np.ndarray:
+    """One part of each shape code."""
+    names = list(_SHAPE)
+    return codes // int(np.prod([_SHAPE[k] for k in names[names.index(name) + 1 :]])) % _SHAPE[name]
+
+
 def _allowed() -> np.ndarray:
     """Penalties that let a further word follow only a word of its own kind."""
     a = np.zeros((LABELS, LABELS))
@@ -121,13 +133,13 @@ class ShapeCrf:
         return table[1][codes] + table[0][np.hstack((edge, codes[:, :-1]))] + table[2][np.hstack((codes[:, 1:], edge))]
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
-        """The best labels of each row by Viterbi's algorithm, all rows at once."""
-        score, move = self.scores(codes), self.pairs + _ALLOWED
+        """The best labels of each row by Viterbi's algorithm, all rows at once; padding changes none."""
+        score, move, real = self.scores(codes), self.pairs + _ALLOWED, codes >= 0
         best, back = score[:, 0] + _FIRST, []
         for t in range(1, codes.shape[1]):
             step = best[:, :, None] + move
-            back.append(step.argmax(axis=1))
-            best = step.max(axis=1) + score[:, t]
+            back.append(np.where(real[:, t, None], step.argmax(axis=1), np.arange(LABELS)))
+            best = np.where(real[:, t, None], step.max(axis=1) + score[:, t], best)
         out = np.zeros(codes.shape, np.int64)
         out[:, -1] = best.argmax(axis=1)
         for t in range(codes.shape[1] - 1, 0, -1):
@@ -190,10 +202,8 @@ def stretches(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndar
     All kinds have a digit or an @; a stretch holds such words with up to two
     others between and around them. Longer ones are cut after ``LONGEST_STRETCH`` words.
     """
-    digits = codes // (N_CODES // _SHAPE["digits"])
-    at = codes // (_SHAPE["dots"] * _SHAPE["plus"] * _SHAPE["brackets"] * _SHAPE["dashes"]) % 2
     near = np.zeros(len(codes), bool)
-    hot = np.flatnonzero((digits > 0) | (at > 0))
+    hot = np.flatnonzero((_part(codes, "digits") > 0) | (_part(codes, "at") > 0))
     for d in (-2, -1, 0, 1, 2):
         i = hot + d
         ok = (i >= 0) & (i < len(codes))
@@ -254,24 +264,62 @@ def all_spans(texts: Texts, crf: ShapeCrf) -> Iterator[tuple[str, list[Span], li
         yield text, base, sorted(base + more)
 
 
-def labelled_lines(documents: DataFrame, most: int = 500) -> list[str]:
-    """Up to ``most`` lines with digits or an @, chosen by their hash: the rows the model learns from."""
-    line = F.explode(F.split("text", "\n"))
-    lines = documents.select(line.alias("line")).where(F.length("line").between(10, 1000) & F.col("line").rlike("[0-9@]"))
-    return [r.line for r in lines.distinct().orderBy(F.xxhash64("line"), "line").limit(most).collect()]
+# Forms of each kind, with those that the patterns miss, and of other words with digits or an @;
+# "#" stands for a digit, "w" for a word, "x" for a hexadecimal digit.
+_FORMS = {
+    "email": ("w@w.w", "w.w@w.w", "w.##@w#.w.w", "w-w@w.w.w", "w@wé.w", "w @ w.w", "w.w @ w.w"),
+    "ip": ("##.#.#.#", "###.##.###.##", "###.###.#.##", "#xxx:xxx::#", "#xxx:xxx:#:x::xx#", "xxxx::xxxx:xxx#:xxxx:xx##"),
+    "card": ("#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####", "####-######-#####"),
+    "phone": (
+        *("+# (###) ###-####", "+## ## #######", "+###########", "+##-###-#######", "(###) ###-####", "(0##) #######", "(###)###-####"),
+        *("###-###-####", "###.###.####", "#-###-###-####", "0## #######", "0### ######", "0##-#######", "00## ## #######", "00## ### ######", "0## ### ####"),
+    ),
+    "": (
+        *("#", "##", "###", "####", "#####", "######", "########", "##########", "#############", "#" * 24, "#.#", "#.#.#", "##.##", "#,###", "#,###,###"),
+        *("$##.##", "##%", "##:##", "##:##:##", "####-##-##", "####-##-##w##:##:##", "##.##.####", "##/##/####", "####-####", "##-##", "(####)", "(#)", "+#", "-#.#"),
+        *("w#", "w-##", "#w", "w=xxxxxxx#xxxxxx##", "w#w##w#w", "x#xx##xx" * 4, "x#xx##xx" * 5, "@w", "@w##", "w @ w", "# w ## w", "w://w.w/w/##", "0.##", "0"),
+        *("# # #", "## ## ##", "### ### ###", "# ### ## #### #", "#### #### ####", "##.# #.# ##.#", "##### ##### #####", "w ####, ####"),
+    ),
+}
 
 
-def train_on_lines(lines: list[str]) -> ShapeCrf:
-    """Train on lines labelled by the form of the data in them, whatever their check digits."""
+def example_lines(copies: int = 16) -> tuple[list[str], list[list[Span]]]:
+    """A table of generated lines with their spans: ``copies`` of every form, always the same ones."""
+    draw = Random(1)
+    letters = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    fill = {"#": lambda: draw.choice("0123456789"), "w": lambda: letters(draw.randint(2, 9)), "x": lambda: draw.choice("0123456789abcdef")}
+    around = lambda: [letters(draw.randint(1, 9)) + draw.choice(["", "", "", ",", "."]) for _ in range(draw.randint(0, 3))]
+    lines, spans = [], []
+    for kind, forms in _FORMS.items():
+        for form in forms * copies:
+            data = "".join(fill[c]() if c in fill else c for c in form)
+            before, after = around(), around()
+            if draw.random() < 0.2:  # in a list or table of numbers
+                before.append(str(draw.randint(1, 99)))
+                after.insert(0, str(draw.randint(1, 99)))
+            start = len(" ".join([*before, ""]))
+            lines.append(" ".join([*before, data + draw.choice(["", "", ",", "."]), *after]))
+            spans.append([(start, KINDS.index(kind), start + len(data))] if kind else [])
+    return lines, spans
+
+
+@lru_cache(maxsize=1)
+def default_model() -> ShapeCrf:
+    """The model trained on the table of examples, whatever the documents hold."""
+    return train_on_lines(*example_lines())
+
+
+def train_on_lines(lines: list[str], spans: list[list[Span]] | None = None) -> ShapeCrf:
+    """Train on lines with the spans given, or else with those of the patterns, whatever their check digits."""
     rows, labels = [], []
-    for line in lines:
+    for line, known in zip(lines, spans or [pattern_spans(x, strict=False) for x in lines], strict=True):
         raw = np.frombuffer(line.encode(), np.uint8)
         texts = Texts(raw, np.array([0, len(raw)]))
         words = texts.words()
         codes = shape_codes(texts, words)
         points = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
         label = np.zeros(len(codes), np.int64)
-        for start, kind, end in pattern_spans(line, strict=False):
+        for start, kind, end in known:
             inside = np.flatnonzero((points[words.ends] > start) & (points[words.starts] < end))
             if len(inside) and not label[inside].any():
                 label[inside] = 2 + 2 * kind
@@ -292,10 +340,10 @@ def find_personal_data(documents: DataFrame, crf: ShapeCrf | None = None) -> Dat
     """Counts and places of personal data in every row.
 
     ``n_email`` to ``n_phone`` and ``base_sha256`` cover what the patterns
-    find; ``spans`` also has what the model adds. Without a model, one is
-    trained on a bounded sample of lines. Null texts count as empty.
+    find; ``spans`` also has what the model adds; ``crf`` replaces the default
+    one. Null texts count as empty.
     """
-    crf = crf or train_on_lines(labelled_lines(documents))
+    crf = crf or default_model()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -326,7 +374,7 @@ def masked(text: str, spans: list[Span]) -> str:
 
 def mask_personal_data(documents: DataFrame, crf: ShapeCrf | None = None) -> DataFrame:
     """``documents`` with personal data masked in ``text`` and ``n_chars`` counted anew; null texts stay null."""
-    crf = crf or train_on_lines(labelled_lines(documents))
+    crf = crf or default_model()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

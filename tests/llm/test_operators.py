@@ -210,6 +210,18 @@ def test_the_model_labels_held_out_lines():
     assert hits >= 95
 
 
+# Made-up data in forms that the patterns miss: no plus sign, a wrong check digit, spaces around the @.
+MISSED = ["(017) 555-7713", "017-555-7713", "030 1234567", "4111 1111 1111 1112", "4111111111111112", "jo @ example.org", "2001:db8::1"]
+PLAIN = ["2024-01-15 at 12:30", "Version 2.0.", "1,234,567", "10 20 30 40 50", "@jo"]
+
+
+def test_data_that_the_patterns_miss_is_masked(spark):
+    rows = [(i, f"it was {x} then", None, None, None, "") for i, x in enumerate(MISSED + PLAIN)]
+    clean = by_id(personal_data.mask_personal_data(spark.createDataFrame(rows, SCHEMA)))
+    kinds = ["PHONE"] * 3 + ["CARD"] * 2 + ["EMAIL", "IP"]
+    assert [clean[i]["text"] for i in range(len(rows))] == [f"it was {x} then" for x in [*(f"[{k}]" for k in kinds), *PLAIN]]
+
+
 def test_license_phrases_and_notices(documents, empty):
     got = by_id(licenses.scan_licenses(documents))
     assert tuple(got[14])[1:] == (16, 4, 6, 13, "cc-by,gpl,reserved", "cc-by,gpl,mit,reserved", 1.0)
