@@ -135,15 +135,15 @@ class ShapeCrf:
     def decode(self, codes: np.ndarray) -> np.ndarray:
         """The best labels of each row by Viterbi's algorithm, all rows at once; padding changes none."""
         score, move, real = self.scores(codes), self.pairs + _ALLOWED, codes >= 0
-        best, back = score[:, 0] + _FIRST, []
+        best, back = score[:, 0] + _FIRST, np.zeros((codes.shape[1], len(codes), LABELS), np.int8)
         for t in range(1, codes.shape[1]):
             step = best[:, :, None] + move
-            back.append(np.where(real[:, t, None], step.argmax(axis=1), np.arange(LABELS)))
+            back[t] = np.where(real[:, t, None], step.argmax(axis=1), np.arange(LABELS))
             best = np.where(real[:, t, None], step.max(axis=1) + score[:, t], best)
         out = np.zeros(codes.shape, np.int64)
         out[:, -1] = best.argmax(axis=1)
         for t in range(codes.shape[1] - 1, 0, -1):
-            out[:, t - 1] = back[t - 1][np.arange(len(codes)), out[:, t]]
+            out[:, t - 1] = back[t, np.arange(len(codes)), out[:, t]]
         return out
 
 
@@ -193,14 +193,15 @@ def train(codes: np.ndarray, labels: np.ndarray, rounds: int = 150, rate: float
     return crf
 
 
-LONGEST_STRETCH = 64
+#: Words decoded at once, padding included; one longer stretch is decoded alone.
+BATCH_WORDS = 1 << 17
 
 
 def stretches(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last words (end exclusive) of the places that can hold personal data.
 
     All kinds have a digit or an @; a stretch holds such words with up to two
-    others between and around them. Longer ones are cut after ``LONGEST_STRETCH`` words.
+    others between and around them.
     """
     near = np.zeros(len(codes), bool)
     hot = np.flatnonzero((_part(codes, "digits") > 0) | (_part(codes, "at") > 0))
@@ -211,10 +212,18 @@ def stretches(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndar
     change = np.flatnonzero(np.diff(np.concatenate(([False], near, [False])).astype(np.int8)))
     edges = np.concatenate((change, np.flatnonzero(near[1:] & near[:-1] & (owner[1:] != owner[:-1])).repeat(2) + 1))
     edges.sort(kind="stable")
-    starts, ends = edges[::2], edges[1::2]
-    pieces = -(-(ends - starts) // LONGEST_STRETCH)
-    first = np.repeat(starts, pieces) + LONGEST_STRETCH * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    return first, np.minimum(first + LONGEST_STRETCH, np.repeat(ends, pieces))
+    return edges[::2], edges[1::2]
+
+
+def batches_by_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Numbers of the stretches to decode together, shorter ones first, so that little is padding."""
+    order = np.argsort(lengths, kind="stable")
+    i = 0
+    while i < len(order):
+        width = lengths[order[i : i + BATCH_WORDS]]
+        n = max(1, int(np.searchsorted(width * np.arange(1, len(width) + 1), BATCH_WORDS, "right")))
+        yield order[i : i + n]
+        i += n
 
 
 def padded(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -230,10 +239,7 @@ def model_spans(texts: Texts, crf: ShapeCrf) -> list[list[Span]]:
     codes, owner = shape_codes(texts, words), words.text_of()
     starts, ends = stretches(codes, owner)
     points = np.concatenate(([0], np.cumsum((texts.data & 0xC0) != 0x80)))
-    order = np.argsort(ends - starts, kind="stable")
-    for part in np.array_split(order, max(1, len(order) // 2000)):
-        if not len(part):
-            continue
+    for part in batches_by_length(ends - starts):
         labels = crf.decode(padded(codes, starts[part], ends[part]))
         for row, t in np.argwhere(labels % 2 == 1):
             first = last = starts[part[row]] + t

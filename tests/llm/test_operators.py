@@ -222,6 +222,16 @@ def test_data_that_the_patterns_miss_is_masked(spark):
     assert [clean[i]["text"] for i in range(len(rows))] == [f"it was {x} then" for x in [*(f"[{k}]" for k in kinds), *PLAIN]]
 
 
+def test_a_card_number_anywhere_in_a_long_list_is_found_whole():
+    # A made-up card number with a wrong check digit.
+    card, numbers = "4111 1111 1111 1112", [str(i % 90 + 1) for i in range(140)]
+    for at in range(55, 70):
+        text = " ".join([*numbers[:at], card, *numbers[at:]])
+        raw = np.frombuffer(text.encode(), np.uint8)
+        spans = personal_data.model_spans(personal_data.Texts(raw, np.array([0, len(raw)])), personal_data.default_model())[0]
+        assert [text[a:b] for a, _, b in spans] == [card]
+
+
 def test_license_phrases_and_notices(documents, empty):
     got = by_id(licenses.scan_licenses(documents))
     assert tuple(got[14])[1:] == (16, 4, 6, 13, "cc-by,gpl,reserved", "cc-by,gpl,mit,reserved", 1.0)
