@@ -54,9 +54,9 @@ def rebuild(path: str):
 
 
 class PieceCodec:
-    """Encoder and decoder of one model file, checked against the ``sentencepiece`` library.
+    """Encoder and decoder of one model file, and the ``sentencepiece`` library to check them against.
 
-    ``threads`` is the number of texts that the library works on at once;
+    ``threads`` is the number of texts that the libraries work on at once;
     Spark's own tasks already fill the cores of an executor.
     """
 
@@ -67,18 +67,21 @@ class PieceCodec:
 
         self.tokenizer, self.apart = rebuild(path)
         self.original = SentencePieceProcessor(model_file=path)
-        self.wrong: set[str] = set()
+        self.threads = threads
         self.encoder = ChunkEncoder(self._encode, space="")
 
     def _encode(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.wrong.update(c for c, a, b in zip(new, ids, self.original.encode(new, num_threads=1), strict=True) if a != b)
         return np.array([i for x in ids for i in x], np.int64), np.array([len(x) for x in ids], np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row and the number of each; every distinct chunk is compared with the original."""
+        """Ids of all texts in a row and the number of each."""
         return self.encoder(texts) if self.apart else self._encode(texts)
 
+    def original_ids(self, texts: list[str]) -> list[list[int]]:
+        """The ids that the original library gives for each whole text."""
+        return self.original.encode(texts, num_threads=self.threads)
+
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
@@ -91,26 +94,25 @@ def piece_codec(path: str) -> PieceCodec:
 def encode_and_decode(documents: DataFrame, model: str) -> DataFrame:
     """``doc_id, n_tokens, ids_crc32, same_ids, round_trip`` for every row.
 
-    ``same_ids`` tells whether the ids of all parts of the texts encoded with
-    it equal those of the original library, ``round_trip`` whether decoding
-    gives the text back. Null texts count as empty.
+    ``same_ids`` tells whether the ids of the whole text equal those of the
+    original library, ``round_trip`` whether decoding gives the text back. Null texts count as empty.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model)
         for b in batches:
             for at, texts in text_runs(b.column("text")):
-                codec.wrong.clear()
                 ids, counts = codec.encode(texts)
                 bounds = np.concatenate(([0], np.cumsum(counts)))
                 parts = [ids[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-                back = codec.decode([p.tolist() for p in parts])
+                lists = [p.tolist() for p in parts]
+                back = codec.decode(lists)
                 yield pa.RecordBatch.from_arrays(
                     [
                         b.column("doc_id").slice(at, len(texts)),
                         pa.array(counts, pa.int64()),
                         pa.array([zlib.crc32(p.astype("<u4")) for p in parts], pa.int64()),
-                        pa.array([not codec.wrong] * len(texts)),
+                        pa.array([x == y for x, y in zip(lists, codec.original_ids(texts), strict=True)]),
                         pa.array([x == y for x, y in zip(texts, back, strict=True)]),
                     ],
                     ["doc_id", "n_tokens", "ids_crc32", "same_ids", "round_trip"],

@@ -186,6 +186,26 @@ def test_sentencepiece_round_trip(documents, empty):
     assert pieces.encode_and_decode(empty, path).count() == 0
 
 
+def test_every_text_with_other_ids_than_the_original_is_told(spark, monkeypatch):
+    path = tokenizer_file("piece_bpe_32k.model")
+    encode = pieces.PieceCodec._encode
+
+    def faulty(self, new):
+        ids, counts = encode(self, new)
+        return np.where(np.repeat([c == "odd" for c in new], counts), 5, ids), counts
+
+    monkeypatch.setattr(pieces.PieceCodec, "_encode", faulty)
+    codec = pieces.PieceCodec(path)
+    monkeypatch.setattr(pieces, "piece_codec", lambda *_: codec)
+    batch = lambda *texts: pieces.pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": list(texts)})
+    seen = []
+    table = spark.createDataFrame([], SCHEMA)
+    monkeypatch.setattr(type(table), "mapInArrow", lambda self, rows, schema: seen.append(rows))
+    pieces.encode_and_decode(table, path)
+    got = [r.column("same_ids").to_pylist() for r in seen[0](iter([batch("an odd word", "a word"), batch("one more odd word")]))]
+    assert got == [[False, True], [False]]
+
+
 def test_personal_data(documents, empty):
     found = by_id(personal_data.find_personal_data(documents))
     assert [found[13][f"n_{k}"] for k in personal_data.KINDS] == [1, 1, 1, 1]
