@@ -56,8 +56,7 @@ def rebuild(path: str):
 class PieceCodec:
     """Encoder and decoder of one model file, and the ``sentencepiece`` library to check them against.
 
-    ``threads`` is the number of texts that the libraries work on at once;
-    Spark's own tasks already fill the cores of an executor.
+    ``threads`` is the number of texts that the libraries work on at once.
     """
 
     def __init__(self, path: str, threads: int = 1):
@@ -87,19 +86,21 @@ class PieceCodec:
 
 
 @lru_cache(maxsize=2)
-def piece_codec(path: str) -> PieceCodec:
-    return PieceCodec(path)
+def piece_codec(path: str, threads: int) -> PieceCodec:
+    return PieceCodec(path, threads)
 
 
-def encode_and_decode(documents: DataFrame, model: str) -> DataFrame:
+def encode_and_decode(documents: DataFrame, model: str, threads: int = 1) -> DataFrame:
     """``doc_id, n_tokens, ids_crc32, same_ids, round_trip`` for every row.
 
     ``same_ids`` tells whether the ids of the whole text equal those of the
-    original library, ``round_trip`` whether decoding gives the text back. Null texts count as empty.
+    original library, ``round_trip`` whether decoding gives the text back.
+    Each task works with ``threads`` threads, best as many as it has cores.
+    Null texts count as empty.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = piece_codec(model)
+        codec = piece_codec(model, threads)
         for b in batches:
             for at, texts in text_runs(b.column("text")):
                 ids, counts = codec.encode(texts)

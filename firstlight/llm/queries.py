@@ -57,7 +57,8 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Encode all documents with a SentencePiece model, decode them again and compare."""
-    return pieces.encode_and_decode(documents(spark, tables), tokenizer_file("piece_bpe_32k.model"))
+    threads = int(spark.sparkContext.getConf().get("spark.task.cpus", "1"))
+    return pieces.encode_and_decode(documents(spark, tables), tokenizer_file("piece_bpe_32k.model"), threads)
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:

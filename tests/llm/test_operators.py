@@ -186,6 +186,12 @@ def test_sentencepiece_round_trip(documents, empty):
     assert pieces.encode_and_decode(empty, path).count() == 0
 
 
+def test_pieces_are_the_same_with_more_threads(documents):
+    path = tokenizer_file("piece_bpe_32k.model")
+    one, two = (pieces.encode_and_decode(documents, path, threads=n).collect() for n in (1, 2))
+    assert sorted(one, key=str) == sorted(two, key=str)
+
+
 def test_every_text_with_other_ids_than_the_original_is_told(spark, monkeypatch):
     path = tokenizer_file("piece_bpe_32k.model")
     encode = pieces.PieceCodec._encode
