@@ -118,7 +118,10 @@ def passages(doc_ids: pa.Array, texts: Texts, known: np.ndarray | None) -> Itera
 
 
 def repeats_in_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """Words of the passages covered by a window that stands earlier, as ``doc_id, first, last``.
+    """Words of the passages covered by a window that stands earlier, as ``no_id, doc_id, first, last``.
+
+    Rows marked ``no_id`` have any value as ``doc_id``: pandas would turn a
+    column of integers with a null into floats.
 
     ``originals`` are the windows of a passage that recur and stand there
     first; they make the automaton. Rows marked ``search`` stream through it.
@@ -126,24 +129,24 @@ def repeats_in_shard(rows: pd.DataFrame) -> pd.DataFrame:
     numbers: dict[str, int] = {}
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     with_originals = rows[rows["originals"].notna()]
-    for doc, start, text, at in with_originals[["doc_id", "start", "passage", "originals"]].itertuples(index=False):
+    for none, doc, start, text, at in with_originals[["no_id", "doc_id", "start", "passage", "originals"]].itertuples(index=False):
         words = [numbers.setdefault(w, len(numbers) + 1) for w in text.split(" ")]
         for i in at:
-            automaton.add_word(tuple(words[i : i + WINDOW]), (doc, start + i))
+            automaton.add_word(tuple(words[i : i + WINDOW]), (none, doc, start + i))
     automaton.make_automaton()
     out = []
-    for doc, start, text in rows.loc[rows["search"], ["doc_id", "start", "passage"]].itertuples(index=False) if numbers else ():
+    for none, doc, start, text in rows.loc[rows["search"], ["no_id", "doc_id", "start", "passage"]].itertuples(index=False) if numbers else ():
         first = last = None
         for end, origin in automaton.iter(tuple(numbers.get(w, 0) for w in text.split(" "))):
             at = start + end - WINDOW + 1
-            if origin != (doc, at):
+            if origin != (none, doc, at):
                 if last is not None and at > last:
-                    out.append((doc, first, last))
+                    out.append((none, doc, first, last))
                     first = None
                 first, last = at if first is None else first, at + WINDOW
         if last is not None:
-            out.append((doc, first, last))
-    return pd.DataFrame(out, columns=["doc_id", "first", "last"])
+            out.append((none, doc, first, last))
+    return pd.DataFrame(out, columns=["no_id", "doc_id", "first", "last"])
 
 
 def repeated_words(documents: DataFrame) -> DataFrame:
@@ -169,7 +172,10 @@ def repeated_words(documents: DataFrame) -> DataFrame:
     originals = saved(originals, "original-windows")
     shards = max(1, math.ceil((originals.agg(F.sum(F.size("originals"))).first()[0] or 0) / SHARD_WINDOWS))
     shared = originals.select("anchor").distinct()
-    rows = distinct.join(shared, "anchor", "left_semi").join(originals, ["anchor", "doc_id", "start"], "left")
+    # A null id is a place too.
+    at = originals.select(F.col("anchor").alias("of"), F.col("doc_id").alias("doc"), F.col("start").alias("word"), "originals")
+    here = (F.col("anchor") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("doc")) & (F.col("start") == F.col("word"))
+    rows = distinct.join(shared, "anchor", "left_semi").join(at, here, "left")
     rows = rows.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard"), "doc_id", "start", "passage", "originals")
     # Frequent anchors have many passages, so a shard's are dealt to several copies of its automaton.
     size = distinct.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard")).groupBy("shard").count()
@@ -177,8 +183,10 @@ def repeated_words(documents: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("doc_id", "start"), F.col("copies")).cast("int")
     every = F.when(F.col("originals").isNotNull(), F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(F.array("own"))
     dealt = rows.join(size, "shard").withColumn("own", own).withColumn("copy", F.explode(every)).withColumn("search", F.col("copy") == F.col("own"))
-    dealt = dealt.select("shard", "copy", "doc_id", "start", "passage", "originals", "search")
-    return copies.unionByName(dealt.groupBy("shard", "copy").applyInPandas(repeats_in_shard, f"doc_id {kind}, first bigint, last bigint"))
+    some_id = F.coalesce("doc_id", F.lit("0").cast(kind)).alias("doc_id")
+    dealt = dealt.select("shard", "copy", F.col("doc_id").isNull().alias("no_id"), some_id, "start", "passage", "originals", "search")
+    parts = dealt.groupBy("shard", "copy").applyInPandas(repeats_in_shard, f"no_id boolean, doc_id {kind}, first bigint, last bigint")
+    return copies.unionByName(parts.select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "first", "last"))
 
 
 def whole_copies(documents: DataFrame) -> DataFrame:

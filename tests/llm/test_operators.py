@@ -311,6 +311,13 @@ def test_repeated_passages(documents, empty, monkeypatch, most_rows):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_a_passage_that_first_stands_in_a_row_without_an_id(spark):
+    # The later document shares only a part of the passage.
+    rows = [(None, BASE, None, None, None, ""), (1, prose(7, 30) + " " + " ".join(BASE.split()[40:90]), None, None, None, "")]
+    got = by_id(repeated_passages.without_repeats(spark.createDataFrame(rows, SCHEMA)))
+    assert (got[None]["text"], got[1]["text"]) == (BASE, prose(7, 30))
+
+
 def test_pipeline(spark, documents, empty, scratch):
     os.makedirs(f"{scratch}/a")
     for table in (documents, empty):
