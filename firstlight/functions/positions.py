@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 RA_FIELD = (33, 12)
 DEC_FIELD = (45, 12)
-# Valid fields, ranges included: hours 00-23, minutes and seconds 00-59,
-# declination degrees 00-89 (or exactly 90 00 00).
-RA_PATTERN = r"^([01][0-9]|2[0-3]) [0-5][0-9] [0-5][0-9](\.[0-9]+)? *\z"
-DEC_PATTERN = r"^[+-]([0-8][0-9] [0-5][0-9] [0-5][0-9](\.[0-9]+)?|90 00 00(\.0+)?) *\z"
+# Valid fields, ranges included: hours 00-23, minutes and seconds 00-59, declination degrees 00-89.
+RA_PATTERN = r"^([01][0-9]|2[0-3])( [0-5][0-9]){2}(\.[0-9]*)? *\z"
+DEC_PATTERN = r"^[+-][0-8][0-9]( [0-5][0-9]){2}(\.[0-9]*)? *\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -144,3 +144,35 @@ def orbit_versions(accepted: DataFrame) -> DataFrame:
         "H",
         "Epoch",
     )
+
+
+# Versions are looked up by id and period of this many days, so that a line meets few of them.
+PERIOD_DAYS = 32
+
+
+def with_current_orbit(lines: DataFrame, versions: DataFrame, columns: list[str]) -> DataFrame:
+    """``lines`` with the ``columns`` of the orbit version that was current at ``received_at``.
+
+    ``lines`` has ``id`` and ``received_at``; ``versions`` comes from
+    :func:`orbit_versions`. Every line keeps its one row; the columns are null
+    where no version was current. A version stands once in each period that it
+    lasts, so this is an equi-join whose hot ids adaptive execution can split,
+    and a line is compared with the versions of one period only.
+    """
+
+    def period(time: Column) -> Column:
+        return F.floor(F.unix_seconds(time) / (PERIOD_DAYS * 86400))
+
+    last = lines.agg(F.max("received_at").alias("t")).first()["t"]
+    until = F.coalesce("valid_to", F.lit(last).cast("timestamp"))
+    lasting = versions.where((F.col("valid_from") <= until) & F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True)))
+    lasting = lasting.select(
+        F.col("id").alias("_id"), "valid_to", *columns, F.explode(F.sequence(period(F.col("valid_from")), period(until))).alias("_period")
+    )
+    current = (
+        (F.col("id") == F.col("_id"))
+        & (period(F.col("received_at")) == F.col("_period"))
+        & (F.col("valid_from") <= F.col("received_at"))
+        & (F.col("valid_to").isNull() | (F.col("received_at") < F.col("valid_to")))
+    )
+    return lines.join(lasting, current, "left").select(*lines.columns, *columns)

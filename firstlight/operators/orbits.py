@@ -1,4 +1,4 @@
-"""Learning from orbital elements: k-means clusters and orbit-class prediction."""
+"""Comparing orbits: k-means clusters, orbit-class prediction and pairs of similar orbits."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.functions.catalog import catalog_key
+from firstlight.operators.ephemeris import orbit_axes
 
 # Starting centres (a, e, sin i) of the inner-belt clustering, numbered 0-5.
 INNER_BELT_CENTRES = [
@@ -163,3 +164,55 @@ def classify_orbit_types(catalog: DataFrame, holdout: float = 0.2, seed: int = 7
 
     predicted = to_text.transform(model.transform(unlabeled)).select("id", "a", "e", "i", "predicted")
     return OrbitClassifier(predictions=predicted, holdout_accuracy=accuracy, holdout_rows=n)
+
+
+# Two orbits this close are nearly the same; the unit is the square root of an au.
+SIMILAR_ORBITS = 0.05
+_ORBIT_VECTORS = ["ux", "uy", "uz", "vx", "vy", "vz"]
+# The sixth coordinate varies least, so cells along it would cost more copies than they save comparisons.
+_CELL_AXES = _ORBIT_VECTORS[:5]
+
+
+def orbit_vectors(catalog: DataFrame) -> DataFrame:
+    """``id`` and six coordinates of each distinct closed orbit.
+
+    With ``p = a (1 - e^2)``, ``u`` has length ``sqrt(p)`` and is normal to the
+    orbital plane; ``v`` has length ``e sqrt(p)`` and points to the perihelion.
+    Records without a key or with a null element are left out.
+    """
+    a, e, i, node = F.col("a"), F.col("e"), F.radians("i"), F.radians("Node")
+    size = F.sqrt(a * (1 - e * e))
+    normal = F.sin(i) * F.sin(node), -F.sin(i) * F.cos(node), F.cos(i)
+    perihelion = orbit_axes()[0]
+    vectors = [size * c for c in normal] + [e * size * c for c in perihelion]
+    keyed = catalog.withColumn("id", catalog_key()).where(F.col("id").isNotNull() & (a > 0) & (e >= 0) & (e < 1))
+    out = keyed.select("id", *(c.alias(n) for c, n in zip(vectors, _ORBIT_VECTORS, strict=True)))
+    return out.dropna().distinct()
+
+
+def similar_orbits(catalog: DataFrame, limit: float = SIMILAR_ORBITS) -> DataFrame:
+    """``id_a, id_b, distance`` of all pairs of objects with records at most ``limit`` apart.
+
+    The six-dimensional space is cut into cells twice as wide as the limit.
+    One orbit of a pair stands in its own cell only; the other also in each
+    neighbouring cell that reaches within the limit, at most two along an
+    axis. Each pair therefore meets exactly once, in an equi-join on the cell,
+    whose full cells adaptive execution splits over several tasks.
+    """
+    points = orbit_vectors(catalog)
+
+    def cell(c: Column) -> Column:
+        return F.floor(c / (2 * limit)).cast("int")
+
+    home = points.withColumn("cell", F.xxhash64(*(cell(F.col(n)) for n in _CELL_AXES)))
+    reach = points
+    for n in _CELL_AXES:
+        low, high = cell(F.col(n) - limit), cell(F.col(n) + limit)
+        reach = reach.withColumn(f"c_{n}", F.explode(F.array_distinct(F.array(low, high))))
+    reach = reach.select(
+        F.xxhash64(*(F.col(f"c_{n}") for n in _CELL_AXES)).alias("cell"), F.col("id").alias("id_a"), *(F.col(n).alias(f"a_{n}") for n in _ORBIT_VECTORS)
+    )
+    squares = [(F.col(n) - F.col(f"a_{n}")) * (F.col(n) - F.col(f"a_{n}")) for n in _ORBIT_VECTORS]
+    distance = F.sqrt(sum(squares[1:], squares[0]))
+    near = reach.join(home, (reach["cell"] == home["cell"]) & (F.col("id_a") < F.col("id")) & (distance <= limit))
+    return near.groupBy("id_a", F.col("id").alias("id_b")).agg(F.min(distance).alias("distance"))

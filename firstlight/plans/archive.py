@@ -52,19 +52,17 @@ def decoded_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(malformed_lines(logs).select("layout", "value", "batch_id", "received_at", "reason"), f"{root}/quarantine")
     table = arc.decoded_archive(logs).hint("rebalance", "layout", "year")
     write_table(table, f"{root}/archive", partition_by=("layout", "year"), replace_partitions=True)
-    out = spark.read.parquet(f"{root}/archive")
-    return out.select(
-        "layout", "value", "id", "ts", F.col("year").cast("int").alias("year"), "station", "obs_type", "discovery",
-        "first_received", "copies",
-    )
+    out = spark.read.schema(table.schema).parquet(f"{root}/archive")
+    return out.select("layout", "value", "id", "ts", "year", "station", "obs_type", "discovery", "first_received", "copies")
 
 
 def deduplicated_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of each distinct line per log, written as a table and read back."""
     t = ArchiveTables(spark, tables_dir)
     path = fresh_folder(spark, "deduplicated-log") + "/lines"
-    write_table(arc.deduplicate(t.logs()), path, partition_by=("layout",))
-    return spark.read.parquet(path).select("layout", "value", "received_at", "batch_id", "copies")
+    lines = arc.deduplicate(t.logs())
+    write_table(lines, path, partition_by=("layout",))
+    return spark.read.schema(lines.schema).parquet(path).select("layout", "value", "received_at", "batch_id", "copies")
 
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlight.functions.catalog import catalog_key
+from firstlight.functions.catalog import NUMBER_PATTERN, catalog_key
 from firstlight.functions.ids import pack_id
 from firstlight.operators import catalog as cat
 from firstlight.operators import feed as feed_ops
@@ -42,8 +42,6 @@ def catalog_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 _log = logging.getLogger(__name__)
 
 VALIDATION_CHECKS = ["no_key", "bad_number", "duplicate_key", "no_elements", "bad_elements", "no_orbit_type"]
-# A well-formed permanent number: digits without a leading zero, in parentheses.
-NUMBER_PATTERN = r"^\([1-9][0-9]*\)\z"
 
 
 def catalog_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,6 @@ from firstlight.functions.lines import DATE_OFFSET, date_field
 from firstlight.functions.times import (
     event_seconds,
     is_valid_date,
-    iso_text,
-    utc_weekday,
-    utc_year,
     valid_event_seconds,
 )
 from firstlight.operators import decode
@@ -55,13 +52,7 @@ def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Invalid dates are dropped before the distinct, so they never reach the shuffle.
     texts = logs.where(is_valid_date("value", DATE_OFFSET)).select(date_field("value").alias("date_text")).distinct()
     dated = texts.withColumn("ts", valid_event_seconds("date_text"))
-    return dated.select(
-        "date_text",
-        "ts",
-        iso_text("ts").alias("iso"),
-        utc_weekday("ts").alias("weekday"),
-        utc_year("ts").alias("year"),
-    )
+    return decode.with_year(decode.with_weekday(decode.with_iso_time(dated)))
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +64,7 @@ def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = decode.malformed_lines(logs).select("layout", "value", "batch_id", "received_at", "reason")
     path = fresh_folder(spark, "quarantine") + "/lines"
     write_table(bad, path, partition_by=("layout",))
-    return spark.read.parquet(path).select("layout", "value", "batch_id", "received_at", "reason")
+    return spark.read.schema(bad.schema).parquet(path).select(bad.columns)
 
 
 def line_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from firstlight.functions.ids import decode_valid_id
 from firstlight.functions.lines import DATE_OFFSET, NUMBERED, UNNUMBERED, date_field, id_field
-from firstlight.functions.times import is_valid_date, utc_year
+from firstlight.functions.times import is_valid_date
 from firstlight.operators.aggregates import count_by_weekday, first_observations, summarize_counts
 from firstlight.operators.catalog import DISCOVERY_COLUMNS, join_catalog, with_catalog_id
 from firstlight.operators.decode import (
@@ -33,10 +33,10 @@ from firstlight.operators.decode import (
     usable_lines,
     valid_date_lines,
     with_event_time,
+    with_year,
 )
 from firstlight.sources.catalog import CATALOG_COLUMNS
-from firstlight.sources.sinks import read_buckets, read_csv, write_buckets, write_csv, write_table
-from firstlight.workspace import checkpointed
+from firstlight.sources.sinks import materialize, read_buckets, read_csv, write_buckets, write_csv, write_table
 
 
 def discovery_schema(date_col: str = "FirstObs") -> T.StructType:
@@ -111,7 +111,7 @@ def run_discovery(
     if quarantine_path is not None:
         bad = malformed_lines(lines, layout).select(F.lit(layout).alias("layout"), *lines.columns, "reason")
         write_table(bad, quarantine_path, mode=mode)
-    first = checkpointed(observed_first_times(lines, layout, on_error))
+    first = materialize(observed_first_times(lines, layout, on_error), reliable=True)
     keyed = with_catalog_id(catalog.select(*[c for c in CATALOG_COLUMNS if c in catalog.columns]))
     result = join_catalog(first, keyed, date_col=date_col)
     write_csv(result, output_path, mode=mode)
@@ -190,7 +190,7 @@ def year_buckets(
     ``key`` is 1 for UTC years before ``first_year``, else the year. With
     ``last_year``, later years are left out.
     """
-    dated = _dated(lines, on_error).withColumn("year", utc_year("ts"))
+    dated = with_year(_dated(lines, on_error))
     if last_year is not None:
         dated = dated.where(F.col("year") <= last_year)
     return with_year_bucket(dated, first_year)
@@ -207,9 +207,9 @@ def split_by_year(
 ) -> DataFrame:
     """Write every validly dated line, byte for byte, into ``key=`` folders.
 
-    One read of the log feeds all buckets and there is no shuffle, so the
-    bucket holding every year before ``first_year`` does not become one
-    task. Returns ``key, lines`` counted from what was written.
+    One read of the log feeds all buckets, and one shuffle gathers each
+    bucket's lines into few files; large buckets, such as the one that holds
+    every year before ``first_year``, are split over several tasks. Returns ``key, lines`` counted from what was written.
     """
     write_buckets(year_buckets(lines, first_year, last_year, on_error).select("value", "key"), path, mode=mode)
     return read_buckets(spark, path).groupBy("key").agg(F.count(F.lit(1)).alias("lines"))

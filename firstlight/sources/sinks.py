@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firstlight.workspace import checkpointed
+
 # CSV dialect for lossless round trips: RFC 4180 quoting (a quote inside a
 # field is doubled), no trimming of outer blanks on either side, null written
 # as an empty field and the empty string as "".
@@ -76,9 +78,11 @@ def read_buckets(
     """Raw lines of a bucketed archive as ``key INT, value STRING``.
 
     With ``keys``, the filter on the partition column prunes the scan to the
-    chosen folders.
+    chosen folders. An archive without lines has no folders and gives no rows.
     """
     df = spark.read.option("lineSep", "\n").text(path)
+    if key not in df.columns:
+        df = df.withColumn(key, F.lit(None))
     df = df.select(F.col(key).cast("int").alias(key), "value")
     if keys is not None:
         df = df.where(F.col(key).isin(list(keys)))
@@ -114,6 +118,4 @@ def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     the session's checkpoint folder and cuts the lineage, for long plans or
     iterative jobs.
     """
-    if reliable:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return checkpointed(df) if reliable else df.persist(StorageLevel.MEMORY_AND_DISK)

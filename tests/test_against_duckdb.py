@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from firstlight.plans import activity, archive, catalog, crosscheck, decoding, discovery, incremental, streams
+from firstlight.plans import activity, archive, catalog, crosscheck, decoding, discovery, incremental, releases, streams
 from tests.conftest import duck_for
 from tests.helpers import collect, multiset
 
@@ -76,6 +76,9 @@ CASES = {
     "delivery_report": (archive.delivery_report, archive.DELIVERY_REPORT_SQL),
     "delivery_ingest": (archive.delivery_ingest, archive.DELIVERY_INGEST_SQL),
     "incremental_discovery_merge": (incremental.incremental_discovery_merge, incremental.INCREMENTAL_DISCOVERY_MERGE_SQL),
+    "refile_observations": (releases.refile_observations, releases.REFILE_OBSERVATIONS_SQL),
+    "discovery_release_delta": (releases.discovery_release_delta, releases.DISCOVERY_RELEASE_DELTA_SQL),
+    "orbit_at_receipt": (releases.orbit_at_receipt, releases.ORBIT_AT_RECEIPT_SQL),
     "streaming_first_observation": (streams.streaming_first_observation, discovery.FIRST_OBSERVATIONS_SQL),
     "streaming_year_split": (streams.streaming_year_split, archive.SPLIT_BY_YEAR_SQL),
     "streaming_discovery_table": (streams.streaming_discovery_table, discovery.DISCOVERY_NUMBERED_SQL),
