@@ -18,6 +18,7 @@ from firstlight.llm import (
     repeated_passages,
     token_files,
     url_filter,
+    vector_duplicates,
 )
 
 
@@ -80,3 +81,8 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without passages that stand earlier in the corpus."""
     clean = repeated_passages.without_repeats(documents(spark, tables))
     return clean.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of vectors whose cosine is at least 0.95."""
+    return vector_duplicates.near_duplicate_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
