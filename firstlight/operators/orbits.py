@@ -138,13 +138,17 @@ def classify_orbit_types(catalog: DataFrame, holdout: float = 0.2, seed: int = 7
     model (a random forest, distributed by Spark ML) trains on the rest and
     is scored on the held-out share. Every record with a null type and
     non-null elements gets exactly one prediction, one of the labels seen
-    in training.
+    in training. Without labeled records there is nothing to learn and no
+    prediction.
     """
     has_elements = F.col("a").isNotNull() & F.col("e").isNotNull() & F.col("i").isNotNull()
     data = orbit_features(catalog.withColumn("id", catalog_key()))
     labeled = data.where(has_elements & F.col("Orbit_type").isNotNull())
     unlabeled = data.where(has_elements & F.col("Orbit_type").isNull())
     train, test = labeled.randomSplit([1.0 - holdout, holdout], seed=seed)
+    if train.isEmpty():
+        none = unlabeled.select("id", "a", "e", "i", F.col("Orbit_type").alias("predicted")).limit(0)
+        return OrbitClassifier(predictions=none, holdout_accuracy=math.nan, holdout_rows=0)
 
     indexer = StringIndexer(inputCol="Orbit_type", outputCol="label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
