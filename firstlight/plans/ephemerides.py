@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from firstlight.functions.catalog import catalog_key
 from firstlight.functions.ephemeris import angle, direction, julian_date, sun, to_equator, zenith
 from firstlight.functions.ids import decode_valid_id
-from firstlight.functions.lines import station_field
+from firstlight.functions.lines import UNNUMBERED, station_field
 from firstlight.functions.positions import has_position, valid_dec_degrees, valid_ra_degrees
 from firstlight.operators import ephemeris as eph
-from firstlight.operators import orbits
+from firstlight.operators import linking, orbits, profiles
 from firstlight.operators.decode import usable_lines
+from firstlight.sources.sinks import write_table
 from firstlight.sources.tables import ArchiveTables
+from firstlight.workspace import fresh_folder
 
 
 def _positioned_lines(t: ArchiveTables) -> DataFrame:
@@ -62,3 +64,48 @@ def visibility_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_orbits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of catalogued objects on nearly the same orbit."""
     return orbits.similar_orbits(ArchiveTables(spark, tables_dir).catalog())
+
+
+def _known_tracklets(t: ArchiveTables) -> DataFrame:
+    """Unnumbered tracklets of objects with one orbit, with the directions that it predicts for their ends."""
+    lines = usable_lines(t.logs().where(F.col("layout") == UNNUMBERED))
+    tracklets = profiles.tracklets(lines).where(F.col("first_ts") < F.col("last_ts"))
+    records = keyed_orbits(t.catalog())
+    single = records.groupBy("id").agg(F.count(F.lit(1)).alias("records")).where("records = 1").select("id")
+    known = tracklets.join(records.where(eph.predicts_position()).join(single, "id"), "id")
+    for end in ("first", "last"):
+        known = eph.with_geocentric(known, f"{end}_ts", end)
+    return known.select("id", "station", "night", "first_ts", "last_ts", "first", "last")
+
+
+def tracklet_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of tracklets, up to 15 nights apart, that their motion shows to be one object.
+
+    The ids stay hidden from the linking. They only serve to report how many
+    of the true pairs were found and how many of those found are true; that
+    report and the pairs are written as tables.
+    """
+    root = fresh_folder(spark, "tracklet-links")
+    known = _known_tracklets(ArchiveTables(spark, tables_dir))
+    write_table(known, f"{root}/tracklets")
+    known = spark.read.schema(known.schema).parquet(f"{root}/tracklets")
+    links = linking.link_tracklets(known, ["id", "station", "night"])
+    write_table(links, f"{root}/links")
+    links = spark.read.schema(links.schema).parquet(f"{root}/links")
+    write_table(linking_quality(known, links), f"{root}/quality")
+    return links
+
+
+def linking_quality(tracklets: DataFrame, links: DataFrame) -> DataFrame:
+    """One row: pairs found, those of them that are true, all true pairs, and both shares.
+
+    True pairs are counted from each object's tracklets per night.
+    """
+    nightly = tracklets.groupBy("id", F.unix_date("night").alias("night")).agg(F.count(F.lit(1)).alias("n"))
+    later = nightly.select("id", F.col("night").alias("other"), F.col("n").alias("m"))
+    true = nightly.join(later, "id").where(F.col("other").between(F.col("night") + 1, F.col("night") + linking.MOST_NIGHTS))
+    counted = links.agg(F.count(F.lit(1)).alias("found"), F.count_if(F.col("id_a") == F.col("id_b")).alias("found_true"))
+    both = counted.join(F.broadcast(true.agg(F.coalesce(F.sum(F.col("n") * F.col("m")), F.lit(0)).alias("all_true"))))
+    return both.select(
+        "*", F.try_divide("found_true", "all_true").alias("share_found"), F.try_divide("found_true", "found").alias("share_true")
+    )

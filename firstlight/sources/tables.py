@@ -68,5 +68,9 @@ class ArchiveTables:
     def feed(self) -> DataFrame:
         return self.spark.read.schema(FEED_SCHEMA).parquet(self.path("catalog_feed"))
 
+    def feed_stream(self) -> DataFrame:
+        """The feed read as a stream of files in arrival order."""
+        return self.spark.readStream.schema(FEED_SCHEMA).parquet(self.path("catalog_feed") + "*")
+
     def stations(self) -> DataFrame:
         return self.spark.read.schema(STATIONS_SCHEMA).parquet(self.path("stations"))

@@ -79,6 +79,8 @@ CASES = {
     "refile_observations": (releases.refile_observations, releases.REFILE_OBSERVATIONS_SQL),
     "discovery_release_delta": (releases.discovery_release_delta, releases.DISCOVERY_RELEASE_DELTA_SQL),
     "orbit_at_receipt": (releases.orbit_at_receipt, releases.ORBIT_AT_RECEIPT_SQL),
+    "lost_object_alerts": (streams.lost_object_alerts, streams.LOST_OBJECT_ALERTS_SQL),
+    "new_orbit_observations": (streams.new_orbit_observations, streams.NEW_ORBIT_OBSERVATIONS_SQL),
     "streaming_first_observation": (streams.streaming_first_observation, discovery.FIRST_OBSERVATIONS_SQL),
     "streaming_year_split": (streams.streaming_year_split, archive.SPLIT_BY_YEAR_SQL),
     "streaming_discovery_table": (streams.streaming_discovery_table, discovery.DISCOVERY_NUMBERED_SQL),

@@ -152,3 +152,23 @@ def test_similar_orbits_match_all_pairs(spark):
     assert "CartesianProduct" not in found._jdf.queryExecution().toString()
     got = {(r["id_a"], r["id_b"]): r["distance"] for r in found.collect()}
     assert len(got) > 50 and got == pytest.approx(expected)
+
+
+def test_tracklets_of_one_object_are_linked(spark, sf001, sf0001):
+    for folder in (sf001, sf0001):
+        links = ephemerides.tracklet_linking(spark, folder).collect()
+        nights = duck_for(folder).execute(f"""
+            WITH {DECODED_LINES}, {CATALOG_KEYED},
+            known AS (SELECT id FROM keyed WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1 AND
+                      bool_and(a > 0 AND e >= 0 AND e < 1 AND i + Node + Peri + M + n + Epoch IS NOT NULL))
+            SELECT id, CASE WHEN length(value) >= 80 THEN substr(value, 78, 3) END, DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER)
+            FROM usable SEMI JOIN known USING (id) WHERE layout = 'unnumbered'
+            GROUP BY ALL HAVING min(ts) < max(ts)""").fetchall()
+        by_object = {}
+        for obj, station, night in nights:
+            by_object.setdefault(obj, []).append((obj, station, night))
+        true = {x + y for group in by_object.values() for x in group for y in group if 1 <= (y[2] - x[2]).days <= 15}
+        found = [tuple(r) for r in links]
+        assert len(set(found)) == len(found) and {x[:3] for x in found} | {x[3:] for x in found} <= set(nights)
+        assert all(1 <= (x[5] - x[2]).days <= 15 for x in found)
+        assert len(true - set(found)) <= max(1, 0.05 * len(true)) and len(set(found) - true) <= max(1, 0.05 * len(found))
