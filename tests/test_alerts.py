@@ -59,6 +59,16 @@ def test_new_orbits_match_whichever_comes_first(spark, sf001, scratch, late):
         alerts.append_to_table(rows, f"{scratch}/pairs", f"{scratch}/checkpoint", state_partitions=2)
     got = multiset(collect(spark.read.schema(rows.schema).parquet(f"{scratch}/pairs")))
     assert got == multiset(duck_for(sf001).execute(streams.NEW_ORBIT_OBSERVATIONS_SQL).fetchall())
+
+
+def test_pairs_leave_the_state(spark, sf001, scratch):
+    t = ArchiveTables(spark, sf001)
+    for bounds in PARTS:
+        for name, df, time in [("feed", t.feed(), "published_at"), ("numbered", t.numbered(), "received_at"), ("unnumbered", t.unnumbered(), "received_at")]:
+            _land(df, time, scratch, bounds, name)
+    logs = [with_layout(_stream(spark, LOG_SCHEMA, f"{scratch}/{x}"), x) for x in ("numbered", "unnumbered")]
+    rows = alerts.orbits_with_lines(_stream(spark, FEED_SCHEMA, f"{scratch}/feed"), logs)
+    alerts.append_to_table(rows, f"{scratch}/pairs", f"{scratch}/checkpoint", state_partitions=2)
     # Only what the slowest source can still match stays in the state.
     kept = sum(spark.read.format("statestore").option("joinSide", side).load(f"{scratch}/checkpoint").count() for side in ("left", "right"))
     still_open = duck_for(sf001).execute(f"""
