@@ -145,16 +145,29 @@ def cheapest_matches(frequencies: np.ndarray) -> int:
     return int(m[np.argmin(listed * (1 + CHECK_COST / m) + m)])
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle flips one bit, of two bits for each or more.
+
+    Shingles that two sets share flip the same bits. So the bitmaps differ in no
+    more bits than there are shingles in just one of the sets. A bitmap folded
+    in half is the one of half the size.
+    """
+    bits = 64 << max(0, math.ceil(math.log2(len(hashes) / 32)))
+    flips = np.bincount((hashes & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(bool)).view(np.int64)
+
+
 def ranked_sets(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], prefix_only: bool) -> DataFrame:
-    """``node, size, common, matches, prefix, shingles`` of each document that has words.
+    """``node, size, common, matches, prefix, shingles, parities`` of each document that has words.
 
     ``common`` tells how frequent its shingles are, ``prefix`` how many of them
-    are looked up. ``shingles`` is sorted; with ``prefix_only`` it ends there.
+    are looked up. ``shingles`` is sorted; with ``prefix_only`` it ends there,
+    and only then are there ``parities``.
     """
     order = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = Order(*order.value)
+        ranks, none = Order(*order.value), np.zeros(0, np.int64)
         for batch in batches:
             for at, texts in slices(batch.column("text")):
                 index, out = [], []
@@ -165,18 +178,19 @@ def ranked_sets(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], p
                         prefix = len(s) - needed(len(s)) + m
                         common = float((ranked >> np.uint64(58)).mean())
                         index.append(at + i)
-                        out.append((len(s), common, m, prefix, (ranked[:prefix] if prefix_only else ranked).view(np.int64)))
+                        sets = (ranked[:prefix].view(np.int64), parities(s)) if prefix_only else (ranked.view(np.int64), none)
+                        out.append((len(s), common, m, prefix, *sets))
                 if out:
-                    size, common, m, prefix, sets = zip(*out, strict=True)
-                    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), np.concatenate(sets))
+                    size, common, m, prefix, *sets = zip(*out, strict=True)
+                    lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, x)]).astype(np.int32), np.concatenate(x)) for x in sets]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(index)), pa.array(size, pa.int32()), pa.array(common), pa.array(m, pa.int32()), pa.array(prefix, pa.int32()), lists],
-                        ["node", "size", "common", "matches", "prefix", "shingles"],
+                        [batch.column("doc_id").take(pa.array(index)), pa.array(size, pa.int32()), pa.array(common), pa.array(m, pa.int32()), pa.array(prefix, pa.int32()), *lists],
+                        ["node", "size", "common", "matches", "prefix", "shingles", "parities"],
                     )
 
     kind = dict(documents.dtypes)["doc_id"]
     return documents.select("doc_id", "text").mapInArrow(
-        rows, f"node {kind}, size int, common double, matches int, prefix int, shingles array<bigint>"
+        rows, f"node {kind}, size int, common double, matches int, prefix int, shingles array<bigint>, parities array<bigint>"
     )
 
 
@@ -197,6 +211,33 @@ class _Lists:
         return np.bincount(self.owner[at], minlength=self.n)
 
 
+class _Parities:
+    """The parity bitmaps of a block's documents, folded to the size that a comparison needs."""
+
+    def __init__(self, bitmaps: list[np.ndarray]):
+        self.bitmaps, self.words = bitmaps, np.array([len(b) for b in bitmaps])
+        self.folded: dict[int, np.ndarray] = {}
+
+    def _of_size(self, words: int) -> np.ndarray:
+        if words not in self.folded:
+            out = np.zeros((len(self.bitmaps), words), np.int64)
+            for size in np.unique(self.words[self.words >= words]):
+                some = np.flatnonzero(self.words == size)
+                out[some] = np.bitwise_xor.reduce(np.stack([self.bitmaps[i] for i in some]).reshape(len(some), -1, words), axis=1)
+            self.folded[words] = out
+        return self.folded[words]
+
+    def differing(self, bitmap: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """In how many bits the bitmaps of these rows differ from this one."""
+        out = np.zeros(len(rows), np.int64)
+        words = np.minimum(self.words[rows], len(bitmap))
+        for size in np.unique(words):
+            some = words == size
+            own = np.bitwise_xor.reduce(bitmap.reshape(-1, size), axis=0)
+            out[some] = np.bitwise_count((self._of_size(int(size))[rows[some]] ^ own).view(np.uint64)).sum(1, dtype=np.int64)
+        return out
+
+
 @dataclass
 class Side:
     """The documents on one side of a cell, column by column."""
@@ -206,6 +247,7 @@ class Side:
     matches: np.ndarray
     prefix: np.ndarray
     shingles: np.ndarray
+    parities: np.ndarray
     component: np.ndarray
     row: np.ndarray
 
@@ -214,14 +256,21 @@ def likely_partners(left: Side, right: Side) -> Iterator[tuple[int, np.ndarray]]
     """Which documents on the right each one on the left may link to.
 
     Sizes must allow it, the prefixes must share as many shingles as the less
-    demanding of the two asks for, and no link may connect the two already
-    (the caller may join components on the way).
+    demanding of the two asks for, the parities (where there are any) must not
+    differ too much, and no link may connect the two already (the caller may
+    join components on the way).
     """
+    bitmaps = _Parities(list(right.parities))
     lists = _Lists([s[:p] for s, p in zip(right.shingles, right.prefix, strict=True)])
     for i, (n, m, p, s) in enumerate(zip(left.size, left.matches, left.prefix, left.shingles, strict=True)):
         likely = lists.shared(s[:p]) >= np.minimum(right.matches, m)
         if likely.any():
             likely &= (100 * np.minimum(right.size, n) >= SIMILARITY * np.maximum(right.size, n)) & (right.component != left.component[i])
+            rows = np.flatnonzero(likely)
+            if len(rows) and len(left.parities[i]):
+                # Of two sets that link, this share at most of all their shingles is in one of them only.
+                most = (right.size[rows] + n) * (100 - SIMILARITY) // (100 + SIMILARITY)
+                likely[rows[bitmaps.differing(left.parities[i], rows) > most]] = False
             if likely.any():
                 yield i, likely
 
@@ -253,7 +302,7 @@ def each_cell(rows: pd.DataFrame) -> Iterator[tuple[Side, Side]]:
     """The two sides of each cell that has both; ``row`` is the place in ``rows``."""
     order = np.lexsort((~rows["is_left"].to_numpy(), pd.factorize(rows["cell"])[0]))
     cell, is_left = rows["cell"].to_numpy()[order], rows["is_left"].to_numpy()[order]
-    columns = [rows[c].to_numpy()[order] for c in ("node", "size", "matches", "prefix", "shingles")]
+    columns = [rows[c].to_numpy()[order] for c in ("node", "size", "matches", "prefix", "shingles", "parities")]
     component = pd.factorize(rows["component"])[0][order]
     edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
     for a, b in zip(edges[:-1], edges[1:], strict=True):
@@ -306,7 +355,8 @@ def hub_members(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -
     sizes = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) * 1.25 / BLOCK).cast("int").alias("blocks"))
     members = members.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).drop("blocks")
     lists = listed.groupBy("node", "size", "matches").agg(F.collect_list("shingle").alias("shingles"))
-    return saved(members, "hub-members"), saved(lists.withColumn("prefix", F.size("shingles")), "prefix-lists")
+    lists = lists.withColumn("prefix", F.size("shingles")).join(prefixes.select("node", "parities"), "node")
+    return saved(members, "hub-members"), saved(lists, "prefix-lists")
 
 
 def links_of(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -326,6 +376,7 @@ def links_of(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> D
     close = members.where((F.col("node") != F.col("hub")) & (100 * F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size")))
     centres = side(close.select("hub", "block").distinct(), "hub", "hub", True, "block")
     stars = saved(centres.unionByName(side(close, "node", "node", False, "block")), "hub-cells")
+    stars = saved(by_cell(stars, lists, links=False), "likely-hub-cells")
     to_hubs = saved(by_cell(stars, sets(stars), links=True), "hub-links")
 
     # Those that no link connects with their hub, with all others around it.
