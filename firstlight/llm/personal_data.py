@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
+from ipaddress import ip_address
+from itertools import accumulate
 from random import Random
 
 import numpy as np
@@ -260,14 +263,45 @@ def model_spans(texts: Texts, crf: ShapeCrf) -> list[list[Span]]:
     return found
 
 
+_CARD_GROUPS = re.compile(r"[0-9]{12,19}|[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5}")
+_ADDRESS = re.compile(r"\S+ ?@ ?[^\s@]+\.[^\s@.]+")
+_PHONE_GROUPS = re.compile(r"(?:\+|00)?[0-9 ()-]+|[0-9]{3}\.[0-9]{3}\.[0-9]{4}")
+
+
+def possible(kind: int, text: str) -> bool:
+    """Whether a word or words that the model marked can be data of that kind.
+
+    The model sees shapes only. Numbers in a row look like a card number, and
+    times or names in code look like an address.
+    """
+    digits = sum(c.isdigit() for c in text)
+    if KINDS[kind] == "email":
+        return _ADDRESS.fullmatch(text) is not None
+    if KINDS[kind] == "ip":
+        try:
+            return bool(ip_address(text)) and digits > 1
+        except ValueError:
+            return False
+    if KINDS[kind] == "card":
+        groups = re.split("[ .-]", text)
+        return _CARD_GROUPS.fullmatch(text) is not None and not (len(groups) > 1 and all("1000" <= g < "3000" for g in groups))
+    return 9 <= digits <= 15 and _PHONE_GROUPS.fullmatch(text) is not None
+
+
+def apart_from(base: list[Span], extra: list[Span]) -> list[Span]:
+    """Those of ``extra`` that overlap none of ``base``, which is sorted."""
+    starts, ends = [b[0] for b in base], list(accumulate((b[2] for b in base), max))
+    return [s for s in extra if not (n := bisect_left(starts, s[2])) or ends[n - 1] <= s[0]]
+
+
 def all_spans(texts: Texts, crf: ShapeCrf) -> Iterator[tuple[str, list[Span], list[Span]]]:
     """Each text with the spans of its patterns and all spans; the model adds none that overlap those."""
     raw = texts.data.tobytes()
     for i, extra in enumerate(model_spans(texts, crf)):
         text = raw[texts.bounds[i] : texts.bounds[i + 1]].decode()
         base = pattern_spans(text)
-        more = [s for s in extra if all(s[2] <= b[0] or b[2] <= s[0] for b in base)] if base else extra
-        yield text, base, sorted(base + more)
+        more = [s for s in extra if possible(s[1], text[s[0] : s[2]])]
+        yield text, base, sorted(base + apart_from(base, more))
 
 
 # Forms of each kind, with those that the patterns miss, and of other words with digits or an @;
