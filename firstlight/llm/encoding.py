@@ -44,6 +44,10 @@ class ChunkEncoder:
         self.encode, self.space, self.largest_id = encode, space, largest_id
         self._forget()
 
+    def task_ends(self) -> None:
+        """Give the memory back: the worker may go on with tasks that don't encode."""
+        self._forget()
+
     def _forget(self) -> None:
         self.index: dict[str, int] = {}
         self.first: dict[str, int] = {}

@@ -66,6 +66,7 @@ def document_pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENCE
                     [b.column("doc_id").take(pa.array(doc + at)), *(pa.array(x, pa.int64()) for x in (start, n, crc, size[doc]))],
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
                 )
+        encode.task_ends()
 
     return documents.select("doc_id", "text").mapInArrow(cut, PIECES.format(id=dict(documents.dtypes)["doc_id"]))
 
