@@ -32,7 +32,9 @@ def with_heliocentric(df: DataFrame, ts: str = "ts", out: str = "helio") -> Data
     Newton's method; the sign comes back at the end. The start is the least of
     three upper bounds of E. There the curve is convex, so each step comes
     closer from above. Each step is a projection of its own: as one nested
-    expression it would double with every step.
+    expression it would triple with every step. Spark would build just that to
+    move a later filter on the result below the projections; it moves none
+    below an ``explode``, which therefore gives the result, one row for each.
     """
     closed = predicts_position()
     anomaly = F.radians(F.pmod(F.col("M") + F.col("n") * (julian_date(ts) - F.col("Epoch")), F.lit(360.0)))
@@ -48,7 +50,7 @@ def with_heliocentric(df: DataFrame, ts: str = "ts", out: str = "helio") -> Data
     to_perihelion, ahead = orbit_axes()
     x, y, z = (F.col("_p") * p + F.col("_q") * q for p, q in zip(to_perihelion, ahead, strict=True))
     position = F.when(F.col("_p").isNotNull(), F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
-    return df.withColumn(out, position).drop("_ecc", "_full", "_mean", "_anomaly", "_p", "_q")
+    return df.withColumn(out, F.explode(F.array(position))).drop("_ecc", "_full", "_mean", "_anomaly", "_p", "_q")
 
 
 def orbit_axes() -> tuple[Vector, Vector]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstlight.functions.catalog import catalog_key
@@ -12,11 +14,17 @@ from firstlight.functions.lines import UNNUMBERED, station_field
 from firstlight.functions.positions import has_position, valid_dec_degrees, valid_ra_degrees
 from firstlight.operators import ephemeris as eph
 from firstlight.operators import linking, orbits, profiles
+from firstlight.functions.times import utc_date
+from firstlight.operators.crosscheck import per_object, repeat_rows
 from firstlight.operators.decode import usable_lines
-from firstlight.sources.sinks import write_table
+from firstlight.sources.sinks import materialize, write_table
 from firstlight.sources.tables import ArchiveTables
 from firstlight.workspace import fresh_folder
 
+# A magnitude with one or two decimals in columns 66-70.
+MAGNITUDE_PATTERN = r"^[ 0-9][0-9][.][0-9][0-9 ]\z"
+LAST_FRAME = datetime.date(2027, 1, 1)
+
 
 def _positioned_lines(t: ArchiveTables) -> DataFrame:
     """Distinct decodable lines with a valid position: ``layout, value, packed_id, ts``."""
@@ -109,3 +117,57 @@ def linking_quality(tracklets: DataFrame, links: DataFrame) -> DataFrame:
     return both.select(
         "*", F.try_divide("found_true", "all_true").alias("share_found"), F.try_divide("found_true", "found").alias("share_true")
     )
+
+
+def absolute_magnitudes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's absolute magnitude as the median over its observed magnitudes.
+
+    The median is found in two steps, so that no task holds all magnitudes of
+    an object: counts of narrow classes tell in which class the middle lies,
+    and only that class is sorted.
+    """
+    t = ArchiveTables(spark, tables_dir)
+    field = F.substring("value", 66, 5)
+    lines = usable_lines(t.logs()).where(field.rlike(MAGNITUDE_PATTERN)).select("layout", "value", "packed_id", "ts").distinct()
+    lines = lines.select(decode_valid_id("packed_id").alias("id"), "ts", F.trim(field).cast("double").alias("magnitude"))
+    records = keyed_orbits(t.catalog(), "H", "G").where(eph.predicts_position())
+    records = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Records that repeat share one number.
+    records = materialize(records.withColumn("record", F.monotonically_increasing_id()), reliable=True)
+    seen = eph.with_geocentric(lines.join(records, "id"))
+    h = materialize(seen.select("record", eph.absolute_magnitude(F.col("magnitude"), F.col("G")).alias("h")), reliable=True)
+    middle = medians(h.where(F.col("h").isNotNull()), "record", "h").withColumnsRenamed({"n": "lines", "median": "H_observed"})
+    return repeat_rows(records.join(middle, "record").select("id", "H", "lines", "H_observed", "copies"), "copies")
+
+
+def medians(values: DataFrame, key: str, value: str, width: float = 0.001) -> DataFrame:
+    """``key, n, median`` over finite values; of an even number, the mean of the middle two."""
+    classed = values.withColumn("class", F.floor(F.col(value) / width))
+    upto = Window.partitionBy(key).orderBy("class")
+    classes = classed.groupBy(key, "class").agg(F.count(F.lit(1)).alias("held"))
+    classes = classes.withColumn("before", F.sum("held").over(upto) - F.col("held")).withColumn("n", F.sum("held").over(Window.partitionBy(key)))
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    holds_middle = (F.col("before") < high) & (F.col("before") + F.col("held") >= low)
+    ranked = classed.join(classes.where(holds_middle).drop("held"), [key, "class"])
+    place = F.col("before") + F.row_number().over(Window.partitionBy(key, "class").orderBy(value))
+    return ranked.withColumn("place", place).where(F.col("place").isin(low, high)).groupBy(key, "n").agg(F.avg(value).alias("median"))
+
+
+def discovery_animation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every object known by then stood at the start of each month, up to the start of 2027.
+
+    The table is written by year, with each frame's rows together, so a reader
+    of one frame opens few files.
+    """
+    t = ArchiveTables(spark, tables_dir)
+    first = per_object(usable_lines(t.logs()), F.min("ts").alias("first_ts"))
+    objects = first.join(keyed_orbits(t.catalog(), "Name", "H").where(eph.predicts_position()), "id")
+    month = F.trunc(utc_date("first_ts"), "month")
+    start = F.when(F.unix_date(month).cast("bigint") * 86400 >= F.col("first_ts"), month).otherwise(F.add_months(month, 1))
+    months = F.when(start <= F.lit(LAST_FRAME), F.sequence(start, F.lit(LAST_FRAME), F.expr("INTERVAL 1 MONTH")))
+    frames = objects.withColumn("frame", F.explode(months)).withColumn("ts", F.unix_date("frame").cast("bigint") * 86400)
+    days = F.floor((F.col("ts") - F.col("first_ts")) / 86400).cast("int").alias("days_known")
+    placed = eph.with_heliocentric(frames).select("frame", "id", "Name", "H", days, *eph.parts("helio"), F.year("frame").alias("year"))
+    path = fresh_folder(spark, "discovery-animation") + "/frames"
+    write_table(placed.hint("rebalance", "year").sortWithinPartitions("year", "frame"), path, partition_by=("year",))
+    return spark.read.schema(placed.schema).parquet(path).drop("year")

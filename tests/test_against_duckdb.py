@@ -68,6 +68,7 @@ CASES = {
     "last_obs_check": (crosscheck.last_obs_check, crosscheck.LAST_OBS_CHECK_SQL),
     "arc_start_check": (crosscheck.arc_start_check, crosscheck.ARC_START_CHECK_SQL),
     "first_obs_any_designation": (crosscheck.first_obs_any_designation, crosscheck.FIRST_OBS_ANY_DESIGNATION_SQL),
+    "opposition_coverage": (crosscheck.opposition_coverage, crosscheck.OPPOSITION_COVERAGE_SQL),
     "split_by_year": (archive.split_by_year, archive.SPLIT_BY_YEAR_SQL),
     "select_bucket": (archive.select_bucket, archive.SELECT_BUCKET_SQL),
     "decoded_archive": (archive.decoded_archive, archive.DECODED_ARCHIVE_SQL),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import itertools
 import math
 import os
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,3 +174,55 @@ def test_tracklets_of_one_object_are_linked(spark, sf001, sf0001):
         assert len(set(found)) == len(found) and {x[:3] for x in found} | {x[3:] for x in found} <= set(nights)
         assert all(1 <= (x[5] - x[2]).days <= 15 for x in found)
         assert len(true - set(found)) <= max(1, 0.05 * len(true)) and len(set(found) - true) <= max(1, 0.05 * len(found))
+
+
+def _records(folder):
+    """Records with a key that predict positions, as dictionaries, repeats kept."""
+    records = duck_for(folder).execute(f"WITH {CATALOG_KEYED} SELECT * FROM keyed WHERE id IS NOT NULL AND a > 0 AND e >= 0 AND e < 1 "
+                                       "AND i + Node + Peri + M + n + Epoch IS NOT NULL").df()
+    return records.astype(object).where(records.notna(), None).to_dict("records")
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_absolute_magnitudes_match_python(spark, snapshot):
+    folder = os.path.join(data_dir(), snapshot)
+    lines = {}
+    for obj, ts, m in duck_for(folder).execute(f"""
+            WITH {DECODED_LINES}, texts AS (SELECT DISTINCT layout, value, id, ts FROM usable)
+            SELECT id, ts, CAST(trim(substr(value, 66, 5)) AS DOUBLE) FROM texts
+            WHERE regexp_full_match(substr(value, 66, 5), '[ 0-9][0-9][.][0-9][0-9 ]')""").fetchall():
+        lines.setdefault(obj, []).append((ts, m))
+    expected = []
+    for r in _records(folder):
+        found = []
+        for ts, m in lines.get(r["id"], []):
+            helio = _helio(r, ts)
+            geo = [x + y for x, y in zip(helio, _sun(ts), strict=True)]
+            x, g = math.tan(math.radians(_angle(helio, geo) / 2)), 0.15 if r["G"] is None else r["G"]
+            phase = (1 - g) * math.exp(-3.33 * x**0.63) + g * math.exp(-1.87 * x**1.22)
+            found.append(m - 5 * math.log10(math.hypot(*helio) * math.hypot(*geo)) + 2.5 * math.log10(phase))
+        if found:
+            expected.append((r["id"], str(r["H"]), len(found), statistics.median(found)))
+    got = [(r[0], str(r[1]), r[2], r[3]) for r in ephemerides.absolute_magnitudes(spark, folder).collect()]
+    assert len(got) == len(expected) > 50
+    for g, x in zip(sorted(got), sorted(expected), strict=True):
+        assert g[:3] == x[:3] and g[3] == pytest.approx(x[3], abs=1e-6)
+
+
+def test_animation_frames_match_python(spark, sf0001):
+    firsts = duck_for(sf0001).execute(f"WITH {DECODED_LINES} SELECT layout, id, min(ts) FROM usable GROUP BY ALL").fetchall()
+    by_id = {}
+    for r in _records(sf0001):
+        by_id.setdefault(r["id"], []).append(r)
+    frames = [datetime.date(y, m, 1) for y in range(1880, 2027) for m in range(1, 13)] + [datetime.date(2027, 1, 1)]
+    expected = []
+    for _, obj, first in firsts:
+        for r in by_id.get(obj, []):
+            for frame in frames:
+                ts = (frame - datetime.date(1970, 1, 1)).days * 86400
+                if ts >= first:
+                    expected.append((frame, obj, str(r["Name"]), str(r["H"]), (ts - first) // 86400, *_helio(r, ts)))
+    got = sorted((r[0], r[1], str(r[2]), str(r[3]), *r[4:]) for r in ephemerides.discovery_animation(spark, sf0001).collect())
+    assert len(got) == len(expected) > 1000
+    for g, x in zip(got, sorted(expected), strict=True):
+        assert g[:5] == x[:5] and g[5:] == pytest.approx(x[5:], abs=1e-7)
