@@ -39,23 +39,23 @@ def duplicate_lines(logs: DataFrame) -> DataFrame:
 def delivery_report(logs: DataFrame) -> DataFrame:
     """Per delivery: size per log, distinct texts, exact repeats and undecodable rows.
 
-    Rows fold to distinct whole rows first (with their copy count and
-    quarantine flag), then to distinct texts, then to deliveries; every step
-    is a partial aggregate, so a large delivery never sits whole in one task
-    before its rows are counted down.
+    Rows fold to one per delivery and text, with the few times at which the
+    delivery arrived, then to deliveries. Both steps combine before they
+    shuffle, and texts are checked once each.
     """
-    flagged = with_reason(logs).withColumn("bad", F.col("reason").isNotNull().cast("long"))
-    whole = flagged.groupBy("batch_id", "layout", "value", "received_at", "bad").agg(F.count(F.lit(1)).alias("rows"))
-    texts = whole.groupBy("batch_id", "layout", "value", "bad").agg(
-        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("whole_rows"), F.min("received_at").alias("received_at")
+    texts = logs.groupBy("batch_id", "layout", "value").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set("received_at").alias("arrivals"),
+        F.max(F.col("received_at").isNull().cast("int")).alias("undated"),
     )
+    texts = with_reason(texts).withColumn("bad", F.col("reason").isNotNull().cast("long"))
     is_n = F.col("layout") == F.lit("numbered")
     return texts.groupBy("batch_id").agg(
-        F.min("received_at").alias("received_at"),
+        F.min(F.array_min("arrivals")).alias("received_at"),
         F.sum(F.when(is_n, F.col("rows")).otherwise(F.lit(0))).cast("long").alias("numbered_lines"),
         F.sum(F.when(~is_n, F.col("rows")).otherwise(F.lit(0))).cast("long").alias("unnumbered_lines"),
         F.count(F.lit(1)).alias("distinct_lines"),
-        (F.sum("rows") - F.sum("whole_rows")).cast("long").alias("repeated_rows"),
+        F.sum(F.col("rows") - F.size("arrivals") - F.col("undated")).cast("long").alias("repeated_rows"),
         F.sum(F.col("rows") * F.col("bad")).cast("long").alias("bad_lines"),
     )
 
@@ -63,14 +63,11 @@ def delivery_report(logs: DataFrame) -> DataFrame:
 def decoded_archive(logs: DataFrame) -> DataFrame:
     """Typed, de-duplicated rows of every usable line: one per layout and text.
 
-    Copies fold first (grouping carries the packed id and time, both
-    functions of the text), then each distinct text is decoded once.
+    Copies fold first, then each distinct text is decoded once. Spark moves
+    the test for usable lines below the grouping, so others aren't shuffled.
     """
-    usable = usable_lines(logs)
-    agg = usable.groupBy("layout", "value", "packed_id", "ts").agg(
-        F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("copies")
-    )
-    return agg.select(
+    texts = logs.groupBy("layout", "value").agg(F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("copies"))
+    return usable_lines(texts).select(
         "layout",
         "value",
         decode_packed_id("packed_id").alias("id"),

@@ -136,19 +136,13 @@ def discovery_depth_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_observation_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest line of each object, its station and when that text first arrived.
 
-    Two partial aggregations, no window: copies of one text are first folded
-    to ``(layout, value) -> least received_at`` (all copies share id and
-    time), then each object keeps the least ``(ts, value)`` pair.
+    Copies of a text share its object and time, so the least of (time, text,
+    receipt) holds all three. One aggregation finds it, combined before the
+    shuffle to a row per object and task. A known receipt comes before none.
     """
     t = ArchiveTables(spark, tables_dir)
-    per_text = (
-        usable_lines(t.logs())
-        .groupBy("layout", "value", "packed_id", "ts")
-        .agg(F.min("received_at").alias("first_received"))
-    )
-    best = per_text.groupBy("layout", "packed_id").agg(
-        F.min(F.struct("ts", "value", "first_received")).alias("best")
-    )
+    row = F.struct("ts", "value", F.col("received_at").isNull().alias("undated"), F.col("received_at").alias("first_received"))
+    best = usable_lines(t.logs()).groupBy("layout", "packed_id").agg(F.min(row).alias("best"))
     return best.select(
         "layout",
         decode_packed_id("packed_id").alias("id"),
