@@ -39,8 +39,10 @@ NOTICES = [
     Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 
-#: Share of a template's distinct words that a block must have.
+#: Share of a template's distinct words that a passage must have.
 CONTAINMENT = 0.9
+#: Length of such a passage, in lengths of the template: words scattered over a long text aren't a notice.
+STRETCH = 1.5
 
 
 def words(text: Column | str = "text") -> Column:
@@ -60,58 +62,79 @@ def word_counts(documents: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     return {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
 
 
+def rare_first(words: set[str], counts: dict[str, int]) -> list[str]:
+    """The one order of words that all templates and blocks share."""
+    return sorted(words, key=lambda w: (counts.get(w, 0), w))
+
+
+def passage_length(template: Template) -> int:
+    """How many consecutive words may hold the template's."""
+    n = len(template.text.split())
+    return n if template.phrase else math.ceil(STRETCH * n)
+
+
 def prefix_index(templates: list[Template], counts: dict[str, int], containment: float) -> list[tuple]:
     """A row for each template and each word of its prefix.
 
-    Words are in one order for all templates, rare ones first. A block with
-    enough words of a template has at least one of its first
-    ``size - needed + 1``, so only those are looked up.
+    A block with enough words of a template has at least one of its
+    ``size - needed + 1`` rarest, so only those are looked up.
     """
     rows = []
     for i, t in enumerate(templates):
-        order = sorted(set(t.text.split()), key=lambda w: (counts.get(w, 0), w))
+        order = rare_first(set(t.text.split()), counts)
         need = len(order) if t.phrase else math.ceil(containment * len(order) - 1e-9)
         prefix = order[: len(order) - need + 1]
-        rows += [(w, i, t.label, order, need, at, t.text.split() if t.phrase else None) for at, w in enumerate(prefix)]
+        rows += [(w, i, t.label, order, need, passage_length(t), t.text.split() if t.phrase else None) for w in prefix]
     return rows
 
 
 def matching_blocks(documents: DataFrame, templates: list[Template], containment: float = CONTAINMENT) -> DataFrame:
     """``doc_id, copy, start, template, label, score, places`` of every block that meets a template.
 
+    A block meets a phrase if the words stand in a row, and another template
+    if a passage of ``passage_length`` words has enough of its words; ``score``
+    is the greatest share in one passage. Only phrases and passages that start
+    in the first half of the block count, so each is found in one block.
     ``copy`` is a hash of the text, which tells apart rows that share an id;
-    ``start`` is the block's first word, ``places`` are the starts of a phrase
-    in the first half of the block (each place lies in one such half).
+    ``start`` is the block's first word, ``places`` are the starts of a phrase.
     """
-    if any(len(t.text.split()) > BLOCK_STEP for t in templates):
-        raise ValueError(f"templates can have {BLOCK_STEP} words at most")
-    vocabulary = sorted({w for t in templates for w in t.text.split()})
-    index = prefix_index(templates, word_counts(documents, vocabulary), containment)
+    if any(passage_length(t) > BLOCK_STEP + 1 for t in templates):
+        raise ValueError(f"the passage of a template can have {BLOCK_STEP + 1} words at most")
+    vocabulary = {w for t in templates for w in t.text.split()}
+    counts = word_counts(documents, sorted(vocabulary))
+    index = prefix_index(templates, counts, containment)
     rare = sorted({row[0] for row in index})
     table = documents.sparkSession.createDataFrame(
-        index, "word string, template int, label string, tokens array<string>, need int, at int, phrase array<string>"
+        index, "word string, template int, label string, tokens array<string>, need int, length int, phrase array<string>"
     )
     text = documents.select("doc_id", F.xxhash64("text").alias("copy"), words().alias("all")).where(F.arrays_overlap("all", _strings(rare)))
     starts = F.sequence(F.lit(0), F.size("all") - 1, F.lit(BLOCK_STEP))
     blocks = text.select(
         "doc_id", "copy", F.explode(F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice("all", s + 1, 2 * BLOCK_STEP).alias("words")))).alias("block")
     ).select("doc_id", "copy", "block.*")
+    # The block's words of any template, rare ones first.
+    known = F.array_intersect(_strings(rare_first(vocabulary, counts)), F.col("words"))
     candidates = (
-        blocks.withColumn("word", F.explode(F.array_intersect("words", _strings(rare))))
+        blocks.withColumn("known", known)
+        .withColumn("word", F.explode(F.array_intersect("known", _strings(rare))))
         .join(F.broadcast(table), "word")
-        # Length: the block has enough words of any template; position: enough of this one can still follow.
-        .withColumn("known", F.array_intersect("words", _strings(vocabulary)))
-        .where((F.size("known") >= F.col("need")) & (F.size("tokens") - F.col("at") >= F.col("need")))
+        # Position: this word and those after it in the common order must be enough.
+        .where(F.size("known") - F.array_position("known", F.col("word")) + 1 >= F.col("need"))
         .withColumn("shared", F.array_intersect("tokens", "known"))
         # A block that shares several words of the prefix counts at the first.
         .where((F.size("shared") >= F.col("need")) & (F.element_at("shared", 1) == F.col("word")))
     )
     offsets = F.sequence(F.lit(0), F.least(F.size("words"), F.lit(BLOCK_STEP)) - 1)
-    places = F.filter(offsets, lambda i: F.slice("words", i + 1, F.size("phrase")) == F.col("phrase"))
+    passage = lambda i: F.slice("words", i + 1, F.col("length"))
+    places = F.filter(offsets, lambda i: passage(i) == F.col("phrase"))
+    # The best passage starts with one of the template's words.
+    openings = F.filter(offsets, lambda i: F.array_contains("shared", F.element_at("words", i + 1)))
+    most = F.array_max(F.transform(openings, lambda i: F.size(F.array_intersect("shared", passage(i)))))
     return (
         candidates.withColumn("places", F.when(F.col("phrase").isNotNull(), F.transform(places, lambda i: i + F.col("start"))))
-        .where(F.col("places").isNull() | (F.size("places") > 0))
-        .select("doc_id", "copy", "start", "template", "label", (F.size("shared") / F.size("tokens")).alias("score"), "places")
+        .withColumn("most", F.when(F.col("phrase").isNull(), most).when(F.size("places") > 0, F.size("tokens")))
+        .where(F.col("most") >= F.col("need"))
+        .select("doc_id", "copy", "start", "template", "label", (F.col("most") / F.size("tokens")).alias("score"), "places")
     )
 
 
@@ -120,7 +143,7 @@ def scan_licenses(documents: DataFrame, phrases: list[Template] = PHRASES, notic
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` cover the
     phrases; ``labels`` has those of the notices too and ``score`` is the
-    greatest share of a template found in one block. Null texts count as empty.
+    greatest share of a template found in one passage. Null texts count as empty.
     """
     found = matching_blocks(documents, [*phrases, *notices]).distinct()
     labels = lambda c: F.array_join(F.sort_array(F.collect_set(c)), ",")

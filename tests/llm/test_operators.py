@@ -265,6 +265,45 @@ def test_license_phrases_and_notices(documents, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licenses_in_long_texts_equal_a_search_of_every_passage(spark):
+    # Texts made up from words of the notices, whole and damaged notices and other words, several blocks long.
+    draw = np.random.default_rng(11)
+    known = sorted({w for t in licenses.NOTICES for w in t.text.split()})
+    texts = ["MIT released a study of drivers under thirty who had lost the license to drive", ""]
+    for i in range(60):
+        parts = []
+        while len(parts) < 420:
+            kind = draw.integers(0, 12)
+            t = [*licenses.NOTICES, *licenses.PHRASES][draw.integers(0, 11)].text.split()
+            if kind == 0:
+                del t[draw.integers(0, len(t))]
+            if kind == 1:
+                t.insert(int(draw.integers(0, len(t))), "x")
+            parts += t if kind < 3 else draw.choice(known, 9).tolist() if kind < 4 else prose(int(draw.integers(0, 9**9)), 30).split()
+        texts.append(" ".join(parts))
+    got = by_id(licenses.scan_licenses(spark.createDataFrame([(i, t, None, None, None, "") for i, t in enumerate(texts)], SCHEMA)))
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        starts, labels, score = [], set(), 0.0
+        for t in licenses.PHRASES:
+            phrase = t.text.split()
+            at = [j for j in range(len(words)) if words[j : j + len(phrase)] == phrase]
+            starts += at
+            labels |= {t.label} if at else set()
+        base = ",".join(sorted(labels))
+        score = 1.0 if starts else 0.0
+        for t in licenses.NOTICES:
+            want, n = set(t.text.split()), -(-3 * len(t.text.split()) // 2)
+            share = max((len(want & set(words[j : j + n])) / len(want) for j in range(len(words))), default=0)
+            if share >= 0.9:
+                labels.add(t.label)
+                score = max(score, share)
+        assert tuple(got[i])[1:] == (
+            len(words), len(starts), min(starts, default=None), max(starts, default=None), base, ",".join(sorted(labels)), pytest.approx(score)
+        )
+    assert got[0]["labels"] == ""
+
+
 def shingle_set(text: str | None) -> frozenset:
     words = WORDS.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
