@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from firstlight.llm.text import (
     SPACES,
     Texts,
+    lookup,
     mix,
     saved,
     slices,
     small_side,
-    span_hash,
     totals,
     unused_name,
     window_hashes,
@@ -53,8 +53,8 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     n = np.diff(words.bounds)
     out = {
         "n_words": n,
-        "word_chars": totals(_CODE_POINTS[data] & ~SPACES[data], texts.bounds),
-        "n_symbols": totals(_SYMBOLS[data], texts.bounds),
+        "word_chars": totals(lookup(_CODE_POINTS & ~SPACES, data), texts.bounds),
+        "n_symbols": totals(lookup(_SYMBOLS, data), texts.bounds),
     }
 
     breaks = np.flatnonzero(data == 10)
@@ -64,7 +64,7 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     has_word = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends = starts[has_word], ends[has_word]
     owner = np.searchsorted(texts.bounds, starts, "right") - 1
-    lines = span_hash(texts.prefix_hash(), starts, ends)
+    lines = texts.hashes(starts, ends)
     later = _repeats(mix(lines + owner.astype(np.uint64)))[1]
     out["n_dup_lines"] = np.bincount(owner[later], minlength=len(texts))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from firstlight.workspace import fresh_folder
 
-#: Bytes of text handled at once; numpy temporaries take about forty times as much.
+#: Bytes of text handled at once, longer texts piece by piece; numpy temporaries take about forty times as much.
 SLICE_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
@@ -66,26 +66,37 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def prefix_hash(self, lower: bool = False) -> np.ndarray:
-        """Running polynomial hash over the bytes, from which ``span_hash`` reads any span."""
-        n = len(self.data)
-        size = max(SLICE_BYTES, 1 << max(n, 1).bit_length())
-        out = np.zeros(n + 1, np.uint64)
-        codes = np.take(_LOWER_CODES if lower else _CODES, self.data)
-        np.cumsum(codes * _powers(size)[0][:n], out=out[1:])
-        return out
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+        """Hashes of byte spans; equal bytes give equal hashes wherever they stand.
+
+        The spans are in ascending order and don't overlap. A piece of the
+        bytes adds its share to each span that it touches.
+        """
+        powers, inverse = _powers(SLICE_BYTES)
+        out = np.zeros(len(starts), np.uint64)
+        for at in range(0, len(self.data), SLICE_BYTES):
+            piece = self.data[at : at + SLICE_BYTES]
+            prefix = np.zeros(len(piece) + 1, np.uint64)
+            np.cumsum((_LOWER_CODES if lower else _CODES)[piece] * powers[: len(piece)], out=prefix[1:])
+            touched = slice(np.searchsorted(ends, at, "right"), np.searchsorted(starts, at + len(piece)))
+            first, end = starts[touched] - at, np.minimum(ends[touched] - at, len(piece))
+            inside = np.maximum(first, 0)
+            shift = inverse[inside]
+            if len(first) and first[0] < 0:  # begun in an earlier piece
+                shift[0] = pow(_BASE, -int(first[0]), 1 << 64)
+            out[touched] += (prefix[end] - prefix[inside]) * shift
+        return mix(out)
 
     def words(self, lower: bool = False) -> Words:
         """All words of all texts with their hashes; ``lower`` ignores ASCII case."""
-        inside = ~SPACES[self.data]
+        inside = ~lookup(SPACES, self.data)
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.bounds] = True
         before = np.concatenate(([False], inside[:-1])) if len(inside) else inside
         after = np.concatenate((inside[1:], [False])) if len(inside) else inside
         starts = np.flatnonzero(inside & (~before | edge[:-1]))
         ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-        hashes = span_hash(self.prefix_hash(lower), starts, ends)
-        return Words(starts, ends, hashes, np.searchsorted(starts, self.bounds))
+        return Words(starts, ends, self.hashes(starts, ends, lower), np.searchsorted(starts, self.bounds))
 
 
 @dataclass
@@ -102,10 +113,12 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of byte spans; equal bytes give equal hashes wherever they stand."""
-    size = max(SLICE_BYTES, 1 << max(len(prefix) - 1, 1).bit_length())
-    return mix((prefix[ends] - prefix[starts]) * _powers(size)[1][starts])
+def lookup(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[data]`` of bytes, piece by piece, since numpy widens them to eight bytes each."""
+    out = np.empty(len(data), table.dtype)
+    for at in range(0, len(data), SLICE_BYTES):
+        out[at : at + SLICE_BYTES] = table[data[at : at + SLICE_BYTES]]
+    return out
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -137,7 +150,11 @@ def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, Texts]]:
 
 def totals(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``flags`` between consecutive bounds."""
-    return np.diff(np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))[bounds])
+    before = np.zeros(len(bounds), np.int64)
+    for at in range(0, len(flags), SLICE_BYTES):
+        counted = np.concatenate(([0], np.cumsum(flags[at : at + SLICE_BYTES], dtype=np.int64)))
+        before += counted[np.clip(bounds - at, 0, len(counted) - 1)]
+    return np.diff(before)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -27,7 +27,7 @@ from firstlight.llm import (
     url_filter,
 )
 from firstlight.llm.queries import tokenizer_file
-from firstlight.llm.text import saved
+from firstlight.llm.text import Texts, saved
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, digest string"
 WORDS = re.compile("[^\x20\x09-\x0D]+")
@@ -98,6 +98,17 @@ def test_quality_measures(documents, empty):
     assert quality.judge_documents(empty).count() == 0 and quality.keep_good_documents(empty).count() == 0
 
 
+def test_long_texts_are_hashed_in_pieces(monkeypatch):
+    # Made-up bytes with words and lines longer than several pieces.
+    raw = np.frombuffer(("é word " * 9 + "x" * 50 + "\n" + "a line that comes again and again\n" * 3 + "é word").encode(), np.uint8)
+    texts = Texts(raw, np.array([0, 20, 20, len(raw)]))
+    whole, measured = texts.words(), quality.measure(texts)
+    monkeypatch.setattr("firstlight.llm.text.SLICE_BYTES", 7)
+    pieces_, again = texts.words(), quality.measure(texts)
+    assert (whole.hashes == pieces_.hashes).all() and (whole.starts == pieces_.starts).all()
+    assert all((measured[m] == again[m]).all() for m in quality.MEASURES) and measured["n_dup_lines"].tolist() == [0, 0, 2]
+
+
 def test_a_bad_host_takes_its_documents_with_it(spark):
     rows = [(i, "x" if i % 10 else BASE, None, "bad", 1, "") for i in range(100)] + [(100 + i, BASE, None, f"h{i}", 1, "") for i in range(30)]
     kept = quality.keep_good_documents(spark.createDataFrame(rows, SCHEMA))
