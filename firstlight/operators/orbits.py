@@ -198,25 +198,35 @@ def similar_orbits(catalog: DataFrame, limit: float = SIMILAR_ORBITS) -> DataFra
     """``id_a, id_b, distance`` of all pairs of objects with records at most ``limit`` apart.
 
     The six-dimensional space is cut into cells twice as wide as the limit.
-    One orbit of a pair stands in its own cell only; the other also in each
-    neighbouring cell that reaches within the limit, at most two along an
-    axis. Each pair therefore meets exactly once, in an equi-join on the cell,
-    whose full cells adaptive execution splits over several tasks.
+    Each orbit stands in its own cell, and once more in each cell that reaches
+    within the limit and comes after its own in cell order. Each pair therefore
+    meets exactly once, in an equi-join on the cell. The second side has many
+    more rows than the catalog, which no estimate foresees; both sides are
+    sorted and merged, so neither has to fit in memory, and adaptive execution
+    splits full cells over several tasks.
     """
     points = orbit_vectors(catalog)
 
     def cell(c: Column) -> Column:
         return F.floor(c / (2 * limit)).cast("int")
 
-    home = points.withColumn("cell", F.xxhash64(*(cell(F.col(n)) for n in _CELL_AXES)))
+    own = F.array(*(cell(F.col(n)) for n in _CELL_AXES))
+    home = points.withColumn("cell", F.xxhash64(own))
     reach = points
     for n in _CELL_AXES:
         low, high = cell(F.col(n) - limit), cell(F.col(n) + limit)
         reach = reach.withColumn(f"c_{n}", F.explode(F.array_distinct(F.array(low, high))))
-    reach = reach.select(
-        F.xxhash64(*(F.col(f"c_{n}") for n in _CELL_AXES)).alias("cell"), F.col("id").alias("id_a"), *(F.col(n).alias(f"a_{n}") for n in _ORBIT_VECTORS)
+    reached = F.array(*(F.col(f"c_{n}") for n in _CELL_AXES))
+    reach = reach.where(reached >= own).select(
+        F.xxhash64(reached).alias("cell"),
+        (reached == own).alias("at_home"),
+        F.col("id").alias("other"),
+        *(F.col(n).alias(f"a_{n}") for n in _ORBIT_VECTORS),
     )
     squares = [(F.col(n) - F.col(f"a_{n}")) * (F.col(n) - F.col(f"a_{n}")) for n in _ORBIT_VECTORS]
     distance = F.sqrt(sum(squares[1:], squares[0]))
-    near = reach.join(home, (reach["cell"] == home["cell"]) & (F.col("id_a") < F.col("id")) & (distance <= limit))
-    return near.groupBy("id_a", F.col("id").alias("id_b")).agg(F.min(distance).alias("distance"))
+    # Two orbits of one cell would meet twice.
+    once = F.when(F.col("at_home"), F.col("other") < F.col("id")).otherwise(F.col("other") != F.col("id"))
+    near = reach.join(home.hint("merge"), (reach["cell"] == home["cell"]) & once & (distance <= limit))
+    pair = F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b")
+    return near.groupBy(*pair).agg(F.min(distance).alias("distance"))

@@ -156,6 +156,14 @@ def test_similar_orbits_match_all_pairs(spark):
     assert len(got) > 50 and got == pytest.approx(expected)
 
 
+def test_similar_orbits_broadcast_no_side(spark):
+    """Orbits are copied into neighbouring cells, so even a small catalog gives a side too large for one process."""
+    rows = [_orbit(f"({k})", 2.4 + 0.001 * k, 0.1, 3.0, 80.0, 100.0) for k in range(1, 4)]
+    found = similar_orbits(spark.createDataFrame(rows, CATALOG_SCHEMA))
+    assert [(r["id_a"], r["id_b"]) for r in found.sort("id_a", "id_b").collect()] == [("1", "2"), ("1", "3"), ("2", "3")]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tracklets_of_one_object_are_linked(spark, sf001, sf0001):
     for folder in (sf001, sf0001):
         links = ephemerides.tracklet_linking(spark, folder).collect()
