@@ -100,3 +100,23 @@ def test_reliability_ranks_stations_by_their_share_of_faulty_lines(spark, archiv
         ("501", None, 2, 0, 0, 0, 0, 0.0, 1),
         ("502", None, 5, 0, 2, 3, 3, 0.6, 3),
     ]
+
+
+def _join_rows(plan) -> int:
+    """The most rows that any join of a plan gave when it ran."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _join_rows(plan.executedPlan())
+    if "QueryStage" in name:
+        return _join_rows(plan.plan())
+    own = plan.metrics().apply("numOutputRows").value() if "Join" in name else 0
+    return max([own, *(_join_rows(plan.children().apply(k)) for k in range(plan.children().size()))])
+
+
+def test_reliability_folds_lines_before_its_joins(spark, archive):
+    """Most lines name their station and no designation, so these would meet in one task of a join."""
+    lines = [("00001", f"2000 01 01.{k:05}", "500") for k in range(1000)]
+    pq.write_table(_log(lines), f"{archive}/numbered_obs.parquet")
+    found = crosscheck.station_reliability(spark, archive)
+    assert sorted((r["station"], r["lines"], r["faulty"]) for r in found.collect()) == [("500", 1000, 0), ("502", 4, 3)]
+    assert 0 < _join_rows(found._jdf.queryExecution().executedPlan()) < 20
