@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 
 #: Distinct chunks remembered by one Python worker; with this many, it takes about 200 MB.
 MAX_CHUNKS = 1_000_000
 
-_IRREGULAR = re.compile(r"(?:^|\s) | \Z")
+#: A space after white space; it begins with the space, which is searched for much faster than any white space.
+_SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
 #: An underscore is one of the marks, and marks in a row are encoded together.
 _WORD_AND_MARKS = re.compile(r"([^\W_]+)([^\w\s]+)")
@@ -28,7 +30,20 @@ Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 def chunks(text: str) -> list[str]:
     """A text cut before each space that follows a non-space character and isn't the last; the space is left out."""
-    return _CUT.split(text) if _IRREGULAR.search(text) else text.split(" ")
+    irregular = text[:1] == " " or text[-1:] == " " or _SPACE_AFTER_SPACE.search(text)
+    return _CUT.split(text) if irregular else text.split(" ")
+
+
+class _ChunkNumbers(dict):
+    """The number of each chunk; an unknown one takes the next number and is put into ``new``, after ``space``."""
+
+    def __init__(self, numbers: Iterator[int], new: list[str], space: str):
+        self.numbers, self.new, self.space = numbers, new, space
+
+    def __missing__(self, chunk: str) -> int:
+        number = self[chunk] = next(self.numbers)
+        self.new.append(self.space + chunk)
+        return number
 
 
 class ChunkEncoder:
@@ -49,19 +64,21 @@ class ChunkEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.first: dict[str, int] = {}
+        self.new: list[str] = []
+        numbers = count()
+        self.index = _ChunkNumbers(numbers, self.new, self.space)
+        self.first = _ChunkNumbers(numbers, self.new, "")
         self.ids, self.used = np.zeros(1 << 16, np.uint16), 0
         self.starts = np.zeros(1 << 16, np.int64)
         self.lengths = np.zeros(1 << 16, np.int32)
         self.known = 0
 
-    def _learn(self, new: list[str]) -> int:
-        """Encode new chunks; returns the number of the first."""
-        ids, lengths = self.encode(new)
+    def _learn(self) -> None:
+        """Encode the new chunks."""
+        ids, lengths = self.encode(self.new)
         if len(ids) and ids.max() > np.iinfo(self.ids.dtype).max:
             self.ids = self.ids.astype(np.uint32)
-        first, self.known = self.known, self.known + len(new)
+        first, self.known = self.known, self.known + len(self.new)
         while self.known > len(self.starts):
             self.starts = np.concatenate((self.starts, np.zeros_like(self.starts)))
             self.lengths = np.concatenate((self.lengths, np.zeros_like(self.lengths)))
@@ -71,33 +88,23 @@ class ChunkEncoder:
         self.lengths[first : self.known] = lengths
         self.starts[first : self.known] = self.used + np.cumsum(lengths) - lengths
         self.used += len(ids)
-        return first
+        self.new.clear()
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row and the number of ids of each text."""
         if self.known > MAX_CHUNKS:
             self._forget()
-        new: list[str] = []
         at, counts = [], np.zeros(len(texts), np.int64)
-        index, first, known = self.index, self.first, self.known
+        number = self.index.__getitem__
         for t, text in enumerate(texts):
             if not text:
                 continue
             head, *rest = chunks(text)
-            i = first.get(head)
-            if i is None:
-                i = first[head] = known + len(new)
-                new.append(head)
-            at.append(i)
-            for c in rest:
-                i = index.get(c)
-                if i is None:
-                    i = index[c] = known + len(new)
-                    new.append(self.space + c)
-                at.append(i)
+            at.append(self.first[head])
+            at.extend(map(number, rest))
             counts[t] = 1 + len(rest)
-        if new:
-            self._learn(new)
+        if self.new:
+            self._learn()
         chunk = np.array(at, np.int64)
         lengths = self.lengths[chunk].astype(np.int64)
         ends = np.cumsum(lengths)

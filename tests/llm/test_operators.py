@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -378,3 +379,10 @@ def test_pipeline(spark, documents, empty, scratch):
             docs = after
         packed = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
         assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_texts_are_cut_only_at_spaces_after_other_characters():
+    for size in range(6):
+        for text in map("".join, itertools.product("a \n\u00a0", repeat=size)):
+            cuts = [k for k in range(1, size - 1) if text[k] == " " and not text[k - 1].isspace()]
+            assert encoding.chunks(text) == [text[i:j] for i, j in zip([0, *(k + 1 for k in cuts)], [*cuts, size], strict=True)]
