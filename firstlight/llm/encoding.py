@@ -12,12 +12,14 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import compress, count
 
 import numpy as np
 
 #: Distinct chunks remembered by one Python worker; with this many, it takes about 200 MB.
 MAX_CHUNKS = 1_000_000
+#: Chunks that the library is given as one text.
+RUN_CHUNKS = 500
 
 #: A space after white space; it begins with the space, which is searched for much faster than any white space.
 _SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")
@@ -34,6 +36,13 @@ def chunks(text: str) -> list[str]:
     return _CUT.split(text) if irregular else text.split(" ")
 
 
+def gathered(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The slices of ``ids`` with these starts and lengths, in a row."""
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return ids[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
+
+
 class _ChunkNumbers(dict):
     """The number of each chunk; an unknown one takes the next number and is put into ``new``, after ``space``."""
 
@@ -107,11 +116,8 @@ class ChunkEncoder:
             self._learn()
         chunk = np.array(at, np.int64)
         lengths = self.lengths[chunk].astype(np.int64)
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.arange(total) + np.repeat(self.starts[chunk] - (ends - lengths), lengths)]
-        bounds = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))]
-        return ids, np.diff(bounds)
+        bounds = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(counts)))]
+        return gathered(self.ids, self.starts[chunk], lengths), np.diff(bounds)
 
 
 def encoded_apart(tokenizer) -> Encode:
@@ -124,6 +130,38 @@ def encoded_apart(tokenizer) -> Encode:
     return encode
 
 
+def encoded_together(tokenizer, mark: str, apart: Encode, space: str = "") -> Encode:
+    """Encode many chunks as one text, which takes the library less time than each on its own.
+
+    ``space`` is put between chunks, unless they begin with one. ``mark`` is how
+    the vocabulary writes a space, so a token that begins with it begins a chunk.
+    Chunks that this doesn't hold for, such as those with more spaces, are left to ``apart``.
+    """
+    vocabulary = tokenizer.get_vocab()
+    begins = np.zeros(max(vocabulary.values()) + 1, bool)
+    begins[[i for token, i in vocabulary.items() if token.startswith(mark)]] = True
+    last_space = -1 if space else 0
+
+    def encode(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = np.array([c.rfind(" ") == last_space for c in new], bool)
+        chosen, others = list(compress(new, plain)), list(compress(new, ~plain))
+        runs = [chosen[i : i + RUN_CHUNKS] for i in range(0, len(chosen), RUN_CHUNKS)]
+        found = [apart(others)] if others else []
+        for run, out in zip(runs, tokenizer.encode_batch_fast([space.join(r) for r in runs], add_special_tokens=False), strict=True):
+            ids = np.array(out.ids, np.int64)
+            first = np.flatnonzero(begins[ids])
+            found.append((ids, np.diff(first, append=len(ids))) if len(first) == len(run) else apart(run))
+        ids, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+        if not others:
+            return ids, counts
+        order = np.argsort(plain, kind="stable")
+        starts, lengths = np.zeros_like(counts), np.zeros_like(counts)
+        starts[order], lengths[order] = np.cumsum(counts) - counts, counts
+        return gathered(ids, starts, lengths), lengths
+
+    return encode
+
+
 @lru_cache(maxsize=2)
 def byte_level_encoder(path: str) -> ChunkEncoder:
     """The encoder of a byte-level BPE file (``tokenizer.json``); one for each Python worker.

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from firstlight.llm.encoding import ChunkEncoder
+from firstlight.llm.encoding import ChunkEncoder, encoded_together
 from firstlight.llm.packing import text_runs
 
 SPACE = "▁"
@@ -48,8 +48,9 @@ def rebuild(path: str):
     steps += [normalizers.Prepend(SPACE)] * rules.add_dummy_prefix + [normalizers.Replace(" ", SPACE)]
     tokenizer.normalizer = normalizers.Sequence(steps)
     ends = [decoders.Strip(" ", 1, 0)] if rules.add_dummy_prefix else []
-    tokenizer.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *ends])
-    apart = not any(SPACE in p.piece.lstrip(SPACE) for p in pieces) and rules.add_dummy_prefix and not rules.remove_extra_whitespaces
+    tokenizer.decoder = decoders.Sequence([decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(SPACE, " "), *ends])
+    plain = rules.add_dummy_prefix and not rules.remove_extra_whitespaces and not rules.precompiled_charsmap
+    apart = plain and not any(SPACE in p.piece.lstrip(SPACE) for p in pieces)
     return tokenizer, apart
 
 
@@ -67,9 +68,13 @@ class PieceCodec:
         self.tokenizer, self.apart = rebuild(path)
         self.original = SentencePieceProcessor(model_file=path)
         self.threads = threads
+        self.together = encoded_together(self.tokenizer, SPACE, self._encode_each, space=" ")
         self.encoder = ChunkEncoder(self._encode, space="")
 
     def _encode(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self.together(new) if self.apart else self._encode_each(new)
+
+    def _encode_each(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         return np.array([i for x in ids for i in x], np.int64), np.array([len(x) for x in ids], np.int64)
 

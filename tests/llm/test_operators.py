@@ -204,6 +204,41 @@ def test_pieces_are_the_same_with_more_threads(documents):
     assert sorted(one, key=str) == sorted(two, key=str)
 
 
+class CountedTexts:
+    """A tokenizer that remembers how many texts or words it was given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.given = tokenizer, 0
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+    def encode(self, text, **how):
+        self.given += len(text)
+        return self.tokenizer.encode(text, **how)
+
+    def encode_batch_fast(self, texts, **how):
+        self.given += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **how)
+
+
+#: Made-up words, among them some with marks that vocabularies use for a space, and odd white space.
+MANY_WORDS = [" ".join(f"w{i}x{i * i}" for i in range(3000)), "a  b \u2581c d\u2581e \u0120f g\n h\n\ni \u00a0 j ", " k\tl", "m\n", " "]
+
+
+def test_new_words_are_given_to_the_piece_library_together(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    path, rebuild = tokenizer_file("piece_bpe_32k.model"), pieces.rebuild
+    monkeypatch.setattr(pieces, "rebuild", lambda path: (CountedTexts(rebuild(path)[0]), rebuild(path)[1]))
+    codec = pieces.PieceCodec(path)
+    ids, counts = codec.encode(MANY_WORDS[:1])
+    assert codec.tokenizer.given < 30
+    assert ids.tolist() == SentencePieceProcessor(model_file=path).encode(MANY_WORDS[0])
+    ids, counts = codec.encode(MANY_WORDS)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == codec.original_ids(MANY_WORDS)
+
+
 def test_every_text_with_other_ids_than_the_original_is_told(spark, monkeypatch):
     path = tokenizer_file("piece_bpe_32k.model")
     encode = pieces.PieceCodec._encode
