@@ -24,8 +24,8 @@ RUN_CHUNKS = 500
 #: A space after white space; it begins with the space, which is searched for much faster than any white space.
 _SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
-#: An underscore is one of the marks, and marks in a row are encoded together.
-_WORD_AND_MARKS = re.compile(r"([^\W_]+)([^\w\s]+)")
+#: Common marks at the end of a word.
+_MARKS = ".,;:!?"
 
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
@@ -174,23 +174,22 @@ def byte_level_encoder(path: str) -> ChunkEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    whole = encoded_apart(tokenizer)
+    whole = encoded_together(tokenizer, "Ġ", encoded_apart(tokenizer))
     parts: dict[str, int] = {}
 
     def encode(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts.clear()
         first, second = [], []
         for c in new:
-            found = _WORD_AND_MARKS.fullmatch(c, 1) if c[:1] == " " else None
-            word, marks = (" " + found[1], found[2]) if found else (c, "")
-            first.append(parts.setdefault(word, len(parts)))
+            word = c.rstrip(_MARKS)
+            marks = c[len(word) :] if word[-1:].isalnum() else ""
+            first.append(parts.setdefault(word if marks else c, len(parts)))
             second.append(parts.setdefault(marks, len(parts)) if marks else -1)
         ids, lengths = whole(list(parts))
         starts = np.append(np.cumsum(lengths) - lengths, 0)
         lengths = np.append(lengths, 0)
         both = np.array([first, second]).T.ravel()
         n = lengths[both]
-        ends = np.cumsum(n)
-        return ids[np.arange(ends[-1]) + np.repeat(starts[both] - (ends - n), n)], n.reshape(-1, 2).sum(axis=1)
+        return gathered(ids, starts[both], n), n.reshape(-1, 2).sum(axis=1)
 
     return ChunkEncoder(encode, largest_id=max(tokenizer.get_vocab().values()))

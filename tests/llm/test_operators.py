@@ -239,6 +239,22 @@ def test_new_words_are_given_to_the_piece_library_together(monkeypatch):
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == codec.original_ids(MANY_WORDS)
 
 
+def test_new_words_are_given_to_the_byte_level_library_together(monkeypatch):
+    import tokenizers
+
+    path = tokenizer_file()
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    counted = CountedTexts(tokenizer)
+    monkeypatch.setattr(tokenizers.Tokenizer, "from_file", lambda path: counted, raising=False)
+    encode = encoding.byte_level_encoder.__wrapped__(path)
+    texts = [*MANY_WORDS, "word. word, word.\u00e9 x\u00b2. 5.; it's! _a_. \u4e00, <|endoftext|>. b<|endoftext|> c"]
+    ids, counts = encode(texts[:1])
+    assert counted.given < 30
+    ids, counts = encode(texts)
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
+
+
 def test_every_text_with_other_ids_than_the_original_is_told(spark, monkeypatch):
     path = tokenizer_file("piece_bpe_32k.model")
     encode = pieces.PieceCodec._encode
