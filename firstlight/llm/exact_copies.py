@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ def heavy_groups(digests: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     Each task sends one row a candidate. All groups returned fit in a broadcast.
     """
     found = digests.stat.freqItems(["digest"], share).first()[0] or []
-    candidates = digests.sparkSession.createDataFrame([(d,) for d in found], "digest string")
+    # As an Arrow table, since rows given as a list need Python workers of their own in every executor.
+    candidates = digests.sparkSession.createDataFrame(pa.table({"digest": pa.array(found, pa.string())}))
     least = share * digests.count()
     exact = _groups(digests.join(F.broadcast(candidates), "digest", "left_semi"))
     return saved(exact.where(F.col("group_size") > least), "heavy-copies")

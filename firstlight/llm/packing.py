@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlight.llm.encoding import byte_level_encoder
-from firstlight.llm.text import SLICE_BYTES, saved
+from firstlight.llm.text import RUN_BYTES, saved
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
@@ -23,7 +23,7 @@ GROUP_PIECES = 20_000
 PIECES = "doc_id {id}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
-def text_runs(column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[str]]]:
+def text_runs(column: pa.Array, most_bytes: int = RUN_BYTES) -> Iterator[tuple[int, list[str]]]:
     """Texts of a column in runs of about ``most_bytes``; null counts as empty."""
     at, run, size = 0, [], 0
     for i, text in enumerate(column):

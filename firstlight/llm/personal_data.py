@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstlight.llm.text import Texts, Words, slices
+from firstlight.llm.text import Texts, Words, lookup, running_count, slices
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -97,7 +97,7 @@ def shape_codes(texts: Texts, words: Words) -> np.ndarray:
         if name == "zero":
             n = (texts.data[words.starts] == ord("0")).astype(np.int64)
         else:
-            run = np.concatenate(([0], np.cumsum(_CLASSES[name][texts.data], dtype=np.int32)))
+            run = running_count(lookup(_CLASSES[name], texts.data))
             n = run[words.ends - (name in ("dots", "colons"))] - run[words.starts]
         code = code * size + (_DIGITS[np.minimum(n, len(_DIGITS) - 1)] if name == "digits" else np.minimum(n, size - 1))
     return code
@@ -241,7 +241,7 @@ def model_spans(texts: Texts, crf: ShapeCrf) -> list[list[Span]]:
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     codes, owner = shape_codes(texts, words), words.text_of()
     starts, ends = stretches(codes, owner)
-    points = np.concatenate(([0], np.cumsum((texts.data & 0xC0) != 0x80)))
+    points = running_count((texts.data & 0xC0) != 0x80)
     for part in batches_by_length(ends - starts):
         labels = crf.decode(padded(codes, starts[part], ends[part]))
         for row, t in np.argwhere(labels % 2 == 1):

@@ -152,15 +152,16 @@ def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
 
 def keep_good_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``documents`` that pass, with all their columns."""
-    text = unused_name(documents, "text")
+    names = documents.columns
+    # Spark may find the column under another case.
+    text = names.index("text") if "text" in names else [c.lower() for c in names].index("text")
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for at, texts in slices(b.column(text)):
-                part = b.slice(at, len(texts)).filter(pa.array(~fails(measure(texts))))
-                yield part.select([c for c in part.schema.names if c != text])
+                yield b.slice(at, len(texts)).filter(pa.array(~fails(measure(texts))))
 
     rates = host_rates(saved(measured(documents, host).select("host", "base_failed"), "quality"))
     bad = rates.where(F.col("host_failure_rate") > MAX_HOST_FAILURE_RATE).select(F.col("host").alias(unused_name(documents, "host")))
-    good = documents.withColumn(text, F.col("text")).mapInArrow(passing, documents.schema)
+    good = documents.mapInArrow(passing, documents.schema)
     return good.join(small_side(bad), good[host].cast("string").eqNullSafe(bad[bad.columns[0]]), "left_anti")

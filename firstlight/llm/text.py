@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from firstlight.workspace import fresh_folder
 
-#: Bytes of text handled at once, longer texts piece by piece; numpy temporaries take about forty times as much.
-SLICE_BYTES = 1 << 21
+#: Bytes of text handled at once; a longer text is handled alone.
+RUN_BYTES = 1 << 21
+#: Bytes hashed, looked up or counted at once; numpy temporaries take about forty times as much.
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -76,8 +78,10 @@ class Texts:
         out = np.zeros(len(starts), np.uint64)
         for at in range(0, len(self.data), SLICE_BYTES):
             piece = self.data[at : at + SLICE_BYTES]
+            codes = (_LOWER_CODES if lower else _CODES)[piece]
+            codes *= powers[: len(piece)]
             prefix = np.zeros(len(piece) + 1, np.uint64)
-            np.cumsum((_LOWER_CODES if lower else _CODES)[piece] * powers[: len(piece)], out=prefix[1:])
+            np.cumsum(codes, out=prefix[1:])
             touched = slice(np.searchsorted(ends, at, "right"), np.searchsorted(starts, at + len(piece)))
             first, end = starts[touched] - at, np.minimum(ends[touched] - at, len(piece))
             inside = np.maximum(first, 0)
@@ -121,6 +125,13 @@ def lookup(table: np.ndarray, data: np.ndarray) -> np.ndarray:
     return out
 
 
+def running_count(flags: np.ndarray) -> np.ndarray:
+    """How many of the flags before each place are set, and of all at the end."""
+    out = np.zeros(len(flags) + 1, np.int32)
+    np.cumsum(flags, dtype=np.int32, out=out[1:])
+    return out
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` consecutive words."""
     n = max(0, len(hashes) - width + 1)
@@ -131,7 +142,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, Texts]]:
-    """A string column as runs of texts of about ``SLICE_BYTES``, each with its first row.
+    """A string column as runs of texts of about ``RUN_BYTES``, each with its first row.
 
     Nulls count as empty. A longer text makes a run of its own.
     """
@@ -143,7 +154,7 @@ def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, Texts]]:
     data = np.frombuffer(column.buffers()[2], np.uint8) if column.buffers()[2] else np.zeros(0, np.uint8)
     i = 0
     while i < n:
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + RUN_BYTES, "right")) - 1)
         yield i, Texts(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
         i = j
 

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -24,6 +25,7 @@ from firstlight.llm import (
     pieces,
     quality,
     repeated_passages,
+    text,
     token_files,
     url_filter,
 )
@@ -110,6 +112,24 @@ def test_long_texts_are_hashed_in_pieces(monkeypatch):
     assert all((measured[m] == again[m]).all() for m in quality.MEASURES) and measured["n_dup_lines"].tolist() == [0, 0, 2]
 
 
+def test_measuring_takes_little_memory():
+    raw = np.frombuffer(prose(4, 300_000).encode(), np.uint8)
+    text._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        quality.measure(Texts(raw, np.array([0, len(raw)])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * len(raw)
+
+
+def test_good_documents_are_found_by_a_column_in_capitals(spark):
+    rows = spark.createDataFrame([(1, BASE, "h"), (2, "x", "h"), (3, BASE, "h")], "doc_id bigint, TEXT string, source string")
+    kept = quality.keep_good_documents(rows)
+    assert kept.columns == rows.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_a_bad_host_takes_its_documents_with_it(spark):
     rows = [(i, "x" if i % 10 else BASE, None, "bad", 1, "") for i in range(100)] + [(100 + i, BASE, None, f"h{i}", 1, "") for i in range(30)]
     kept = quality.keep_good_documents(spark.createDataFrame(rows, SCHEMA))
