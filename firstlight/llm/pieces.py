@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -15,6 +16,7 @@ from firstlight.llm.encoding import ChunkEncoder, encoded_together
 from firstlight.llm.packing import text_runs
 
 SPACE = "▁"
+NO_SPACE = re.compile(r"[^ ]*")
 
 
 def rebuild(path: str):
@@ -68,7 +70,7 @@ class PieceCodec:
         self.tokenizer, self.apart = rebuild(path)
         self.original = SentencePieceProcessor(model_file=path)
         self.threads = threads
-        self.together = encoded_together(self.tokenizer, SPACE, self._encode_each, space=" ")
+        self.together = encoded_together(self.tokenizer, SPACE, self._encode_each, NO_SPACE, space=" ")
         self.encoder = ChunkEncoder(self._encode, space="")
 
     def _encode(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:

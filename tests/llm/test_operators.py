@@ -275,6 +275,21 @@ def test_new_words_are_given_to_the_byte_level_library_together(monkeypatch):
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
 
 
+def test_words_are_encoded_once_whatever_mark_or_line_break_follows():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file()
+    encode = encoding.byte_level_encoder.__wrapped__(path)
+    words = [f"w{i}\u00e9" for i in range(300)]
+    # Made-up texts: each word before every mark and before a line break, then white space of all kinds.
+    texts = [f" {w}{m} x\nx" for w in words for m in (".", ",", "***", ")", "\n\n")]
+    texts += [f"a{s}{t}{u}" for s in " \n\t\u00a0\u2003\u3000" for t in " \n\u2028" for u in ("b", " <|endoftext|>", "\u201cb", " ", "")]
+    ids, counts = encode(texts)
+    assert encode.known < 2 * len(words)
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
+
+
 def test_every_text_with_other_ids_than_the_original_is_told(spark, monkeypatch):
     path = tokenizer_file("piece_bpe_32k.model")
     encode = pieces.PieceCodec._encode
