@@ -31,8 +31,12 @@ MORE_FREQUENT = 2
 END_LETTERS = SHORTEST // 2
 #: Words in one index.
 INDEXED_WORDS = 200_000
+#: Words searched for at once; the letters tried for each of them take memory.
+SEARCHED_WORDS = 10_000
 #: Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 1_000_000
+#: Counts of runs of texts that are held at least before equal words are added up.
+HELD_COUNTS = 250_000
 
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[ord("A") : ord("Z") + 1] += 32
@@ -54,10 +58,11 @@ def word_counts(documents: DataFrame) -> DataFrame:
     """``word, n``: how often each run of letters occurs in all texts, with A-Z in lower case."""
 
     def together(parts: list[pa.Table]) -> pa.Table:
-        return pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+        return pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
+        most = HELD_COUNTS
         for batch in batches:
             for _, texts in slices(batch.column("text")):
                 letter, starts, ends = letter_runs(texts)
@@ -65,12 +70,15 @@ def word_counts(documents: DataFrame) -> DataFrame:
                 words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(_UPPER[texts.data[letter]])])
                 found = pc.value_counts(words)
                 held.append(pa.table({"word": found.field("values"), "n": found.field("counts")}))
-            if sum(map(len, held)) > 2 * COUNTED_WORDS:
-                held = [together(held)]
-                if len(held[0]) > COUNTED_WORDS:
-                    yield from out(held.pop())
+                if sum(map(len, held)) > most:
+                    held = [together(held)]
+                    if len(held[0]) > COUNTED_WORDS:
+                        yield from out(held.pop())
+                    most = max(HELD_COUNTS, 2 * sum(map(len, held)))
         if held:
             yield from out(together(held))
+        held.clear()
+        pa.default_memory_pool().release_unused()  # the worker may go on with other tasks
 
     def out(table: pa.Table) -> list[pa.RecordBatch]:
         return table.set_column(0, "word", table["word"].cast(pa.large_string()).cast(pa.string())).to_batches(100_000)
@@ -137,14 +145,13 @@ class Index:
         return item[some], letter[some], low[some], high[some]
 
 
-def one_error(index: Index, queries: Words, exact: np.ndarray, may_drop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of the index that match each query but for one letter before its last ``exact`` ones.
+def one_error(index: Index, queries: Words, query: np.ndarray, exact: np.ndarray, may_drop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of the index that match each ``query`` but for one letter before its last ``exact`` ones.
 
     The letter is replaced or, where ``may_drop`` allows, missing in the
     indexed word. Returns the query, the word and whether a letter is missing.
     """
-    query = np.arange(len(queries.ends))
-    place = queries.ends - 1  # of the next letter, from the end
+    place = queries.ends[query] - 1  # of the next letter, from the end
     border = queries.ends - exact
     low, high = np.zeros(len(query), np.int64), np.full(len(query), index.count)
     kind = np.zeros(len(query), np.int8)  # 0: no error yet, 1: replaced, 2: missing
@@ -192,7 +199,9 @@ def near_words(words: np.ndarray, indexed: np.ndarray, backwards: bool) -> tuple
     may_drop = queries.letters != np.roll(queries.letters, -near)
     half = queries.lengths // 2
     exact = half if backwards else queries.lengths - half
-    query, word, missing = one_error(Index([turned[i] for i in order]), queries, exact, may_drop)
+    index, rows = Index([turned[i] for i in order]), np.arange(len(words))
+    found = [one_error(index, queries, rows[i : i + SEARCHED_WORDS], exact, may_drop) for i in range(0, len(rows), SEARCHED_WORDS)]
+    query, word, missing = map(np.concatenate, zip(*found, strict=True))
     word = order[word]
     return np.concatenate((query, word[missing])), np.concatenate((word, query[missing]))
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+
 from firstlight.llm.conversations import judge_conversations, repaired_turns
-from firstlight.llm.spelling import spelling_variants
+from firstlight.llm.spelling import near_words, spelling_variants
 
 TURNS = "conv_id bigint, turn int, role string, text string, fault string"
 
@@ -81,3 +85,14 @@ def test_variants_follow_to_the_root_and_ties(spark):
     assert {w: v[1] for w, v in got.items() if w[0] == "a"} == dict.fromkeys(["aaaaab", "aaaabb", "aaabbb", "aabbbb"], "aabbbb")
     assert got["ccccc"] == ("ccccb", "ccccb", 3, 2, 8)
     assert _variants(spark, []) == {}
+
+
+def test_many_words_are_searched_for_in_little_memory():
+    letters = np.random.default_rng(5).integers(97, 105, (40_000, 7), np.uint8)
+    words = np.array(sorted({"of" + row.tobytes().decode() for row in letters}), object)
+    tracemalloc.start()
+    one, two = near_words(words, np.ones(len(words), bool), True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(one) and (one != two).all()
+    assert peak < 50 << 20
